@@ -34,29 +34,33 @@ FINDING_COLUMNS = [
 ]
 
 
-def previous_card_balance(tx: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def previous_card_balance(
+    tx: DataFrame, keep: list[str] | None = None, carry: list[str] | None = None
+) -> DataFrame:
     """Each card row with ``prev_new_value``, the new balance of the row before it.
 
     Rows with a NULL card are left out; a card's first row gets NULL.
+    ``keep`` passes extra columns through; ``carry`` also returns the
+    previous row's value of each named column as ``prev_<name>``.
     """
-    cols = [
-        "transaction_nr",
-        "card_id",
-        "transaction_ts",
-        "card_old_value",
-        "amount",
-        "card_new_value",
-    ] + [c for c in (keep or []) if c not in ("transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value")]
+    base = ["transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value"]
+    cols = base + [c for c in (keep or []) if c not in base]
+    carried = list(carry or [])
     cards = tx.filter(F.col("card_id").isNotNull()).select(*cols)
     ordered = with_sequence(cards, by_card_order(), name="_seq")
     before = ordered.select(
         (F.col("_seq") + 1).alias("_seq"),
         F.col("card_id").alias("_prev_card"),
         F.col("card_new_value").alias("_prev_new"),
+        *[F.col(c).alias(f"_prev_{c}") for c in carried],
     )
     joined = ordered.join(before, "_seq", "left")
-    prev = F.when(F.col("_prev_card") == F.col("card_id"), F.col("_prev_new"))
-    return joined.select(*cols, prev.cast(MONEY).alias("prev_new_value"))
+    same_card = F.col("_prev_card") == F.col("card_id")
+    return joined.select(
+        *cols,
+        F.when(same_card, F.col("_prev_new")).cast(MONEY).alias("prev_new_value"),
+        *[F.when(same_card, F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in carried],
+    )
 
 
 def _checked(compat: bool):

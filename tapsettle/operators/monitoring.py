@@ -12,14 +12,16 @@ from tapsettle.operators.attribution import distinct_owners, settlement_owners,
 from tapsettle.operators.reconcile import _ranked
 from tapsettle.sources.schemas import MONEY
 
-_ZERO = F.lit(0).cast(MONEY)
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def terminal_daily_takings(tx: DataFrame) -> DataFrame:
     """Rows, amount and distinct cards per terminal and tap date."""
     return tx.groupBy("terminal_id", F.to_date("transaction_ts").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("amount"), _ZERO).cast(MONEY).alias("amount_total"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("amount_total"),
         F.count_distinct("card_id").alias("cards"),
     )
 
@@ -57,7 +59,7 @@ def merchant_monthly_statement(tx: DataFrame, terminals: DataFrame) -> DataFrame
         .groupBy("merchant_id", "month")
         .agg(
             F.sum("rows").cast("long").alias("rows"),
-            *[F.coalesce(F.sum(c), _ZERO).cast(MONEY).alias(c) for c in ("takings", "stamped", "open")],
+            *[F.coalesce(F.sum(c), _zero()).cast(MONEY).alias(c) for c in ("takings", "stamped", "open")],
         )
     )
 
@@ -91,9 +93,9 @@ def error_status_summary(tx: DataFrame) -> DataFrame:
     settled = F.col("lodge_ref").isNotNull()
     return tx.groupBy("status", "error_code").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("amount"), _ZERO).cast(MONEY).alias("amount_total"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("amount_total"),
         F.count(F.when(settled, 1)).alias("settled_rows"),
-        F.coalesce(F.sum(F.when(settled, F.col("amount"))), _ZERO).cast(MONEY).alias("settled_amount"),
+        F.coalesce(F.sum(F.when(settled, F.col("amount"))), _zero()).cast(MONEY).alias("settled_amount"),
     )
 
 

@@ -23,7 +23,6 @@ from tapsettle.operators import settle as settle_ops
 from tapsettle.plans import pipelines
 from tapsettle.session import configure, new_work_folder
 from tapsettle.sources.files import write_text_file
-from tapsettle.sources.schemas import SETTLEMENTS
 from tapsettle.sources.store import SettlementStore
 from tapsettle.sources.tables import Tables
 
@@ -482,18 +481,48 @@ def deskbank_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY)
     return reports.deskbank_details(_day_payments(_tables(spark, root), day))
 
 
+# Number text as printed: no trailing fractional zeros, no leading zero.
+_DAY_PAYMENTS = """(SELECT s.merchant_id, s.lodge_ref, s.total_amount, m.last_name, m.account_title, m.bank_bsb, m.bank_account
+   FROM settlement_history s JOIN merchants m ON s.merchant_id = m.merchant_id
+   WHERE s.settle_date = DATE '2025-03-14')"""
+
+DESKBANK_DETAILS_SQL = f"""
+SELECT merchant_id, lodge_ref,
+       concat('1', substr(bank_bsb, 1, 3), '-', substr(bank_bsb, 3, 3), bank_account, ' 13',
+              lpad(regexp_replace(regexp_replace((total_amount * 100)::VARCHAR, '\\.?0+$', ''), '^(-?)0\\.', '\\1.'), 10, '0'),
+              rpad(account_title, 32, ' '), rpad('F', 3, ' '), rpad(lodge_ref, 15, ' '),
+              '032-797', '   ', '001005SMARTCARD TRANS', '   ', '00000000') AS line
+FROM {_DAY_PAYMENTS}
+"""
+
+
 def deskbank_header_footer(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     return reports.deskbank_header_footer(_day_payments(_tables(spark, root), day), day)
 
 
+DESKBANK_HEADER_FOOTER_SQL = f"""
+SELECT 'header' AS record,
+       '0' || repeat(' ', 17) || '01WBC' || repeat(' ', 7) || rpad('S/CARD BUS PAYMENTS', 26, ' ') || '038759'
+       || rpad('INVOICES', 12, ' ') || '140325' AS line
+UNION ALL
+SELECT 'footer', '7999-999' || repeat(' ', 12) || repeat('0', 10)
+       || lpad(regexp_replace(regexp_replace((coalesce(sum(total_amount), 0))::VARCHAR, '\\.?0+$', ''), '^(-?)0\\.', '\\1.'), 10, '0') || lpad(regexp_replace(regexp_replace((coalesce(sum(total_amount), 0))::VARCHAR, '\\.?0+$', ''), '^(-?)0\\.', '\\1.'), 10, '0')
+       || repeat(' ', 24) || lpad(count(*)::VARCHAR, 6, '0')
+FROM {_DAY_PAYMENTS}
+"""
+
+
 def summary_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
     return reports.summary_details(_day_payments(_tables(spark, root), day))
 
 
-def _write_named(spark: SparkSession, lines: DataFrame, name: str, folder: str | None) -> DataFrame:
-    out = folder or new_work_folder(spark, "files")
-    path = write_text_file(reports.ordered_lines(lines), f"{out}/{name}")
-    return spark.read.option("lineSep", "\n").text(path)
+SUMMARY_DETAILS_SQL = f"""
+SELECT merchant_id, lodge_ref,
+       concat(rpad(merchant_id::VARCHAR, 13, ' '), ' ', rpad(last_name, 31, ' '), ' ',
+              rpad(concat(substr(bank_bsb, 1, 3), '-', substr(bank_bsb, 3, 3), bank_account), 16, ' '),
+              repeat(' ', 11), lpad(regexp_replace(regexp_replace((total_amount)::VARCHAR, '\\.?0+$', ''), '^(-?)0\\.', '\\1.'), 10, ' ')) AS line
+FROM {_DAY_PAYMENTS}
+"""
 
 
 def deskbank_file(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:
@@ -916,5 +945,131 @@ def approx_amount_quantiles_per_merchant(spark: SparkSession, root: str) -> Data
     return approx_ops.approx_amount_quantiles_per_merchant(t.loaded_txns, t.terminals)
 
 
-def empty_settlements(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SETTLEMENTS)
+# -- SQL of the runs that write: the rows each run must produce -------------------
+
+_NEW_ROWS = f"({FEED_INGEST_SQL})"
+_RUN_TX = f"(SELECT * FROM loaded_txns UNION ALL SELECT * FROM {_NEW_ROWS})"
+_HIGHEST = """(SELECT coalesce(max(substr(lodge_ref, 9)::BIGINT), 0) FROM settlement_history
+   WHERE regexp_full_match(substr(lodge_ref, 9), '[0-9]+'))"""
+
+DAILY_SETTLEMENT_SQL = f"""
+WITH due AS (
+  SELECT o.merchant_id, o.last_name, sum(x.amount) AS total
+  FROM {_RUN_TX} x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
+  WHERE x.lodge_ref IS NULL
+  GROUP BY o.merchant_id, o.last_name
+  HAVING sum(x.amount) > {_DMIN})
+SELECT DATE '2025-04-08' AS settle_date, merchant_id, last_name AS merchant_name,
+       '04082025' || lpad(({_HIGHEST} + row_number() OVER (ORDER BY merchant_id NULLS LAST, last_name NULLS LAST))::VARCHAR, 7, '0')
+         AS lodge_ref,
+       total::DECIMAL(18,2) AS total_amount
+FROM due
+WHERE NOT EXISTS (SELECT 1 FROM run_ledger WHERE outcome = 'SUCCESS' AND run_end::DATE = DATE '2025-04-08')
+"""
+
+MONTH_TO_DATE_SETTLEMENT_SQL = f"""
+WITH due AS (
+  SELECT o.merchant_id, o.last_name, sum(x.amount) AS total
+  FROM {_RUN_TX} x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
+  WHERE x.lodge_ref IS NULL AND x.transaction_ts >= TIMESTAMP '2025-04-01 00:00:00'
+  GROUP BY o.merchant_id, o.last_name
+  HAVING sum(x.amount) > 7.75)
+SELECT DATE '2025-04-08' AS settle_date, merchant_id, last_name AS merchant_name,
+       '04082025' || lpad(((SELECT coalesce(max(substr(lodge_ref, 9)::BIGINT % 10000000), 0) FROM settlement_history
+                             WHERE regexp_full_match(substr(lodge_ref, 9), '[0-9]+'))
+                           + row_number() OVER (ORDER BY merchant_id NULLS LAST, last_name NULLS LAST))::VARCHAR, 10, '0')
+         AS lodge_ref,
+       total::DECIMAL(18,2) AS total_amount
+FROM due
+"""
+
+MERCHANT_DAY_SUMMARY_SQL = f"""
+WITH totals AS (
+  SELECT o.merchant_id, sum(x.amount) AS day_total
+  FROM {_RUN_TX} x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
+  WHERE x.transaction_ts >= TIMESTAMP '2025-03-14' AND x.transaction_ts < TIMESTAMP '2025-03-15'
+  GROUP BY o.merchant_id)
+SELECT a.merchant_id, a.account_title, t.day_total::DECIMAL(18,2) AS day_total
+FROM ({ACTIVE_MERCHANTS_SQL}) a LEFT JOIN totals t ON a.merchant_id = t.merchant_id
+"""
+
+FEED_VALIDATION_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN transaction_nr IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY transaction_nr) END AS copies
+  FROM txn_feed)
+SELECT * EXCLUDE (copies) FROM (
+  SELECT transaction_nr, download_ts, terminal_id, card_id, transaction_ts, card_old_value, amount, card_new_value,
+         status, error_code, copies,
+         list_sort(list_filter([
+           CASE WHEN transaction_nr IS NULL THEN 'null_number' END,
+           CASE WHEN copies >= 2 THEN 'repeated_number' END,
+           CASE WHEN terminal_id IS NULL OR terminal_id NOT IN (SELECT terminal_id FROM terminals WHERE terminal_id IS NOT NULL)
+                THEN 'unknown_terminal' END,
+           CASE WHEN card_id IS NULL OR NOT regexp_full_match(card_id, '[0-9]{17}') THEN 'bad_card' END,
+           CASE WHEN transaction_ts IS NULL OR download_ts IS NULL THEN 'null_time' END,
+           CASE WHEN card_old_value IS NULL OR amount IS NULL OR card_new_value IS NULL THEN 'null_money' END,
+           CASE WHEN status IS NULL OR status NOT IN ('C', 'E') THEN 'bad_status' END
+         ], lambda r: r IS NOT NULL)) AS reasons
+  FROM f)
+WHERE len(reasons) > 0
+"""
+
+MERCHANT_MASTER_ISSUES_SQL = """
+SELECT merchant_id, last_name, reasons AS issues FROM (
+  SELECT merchant_id, last_name,
+         list_sort(list_filter([
+           CASE WHEN merchant_id IS NOT NULL AND count(*) OVER (PARTITION BY merchant_id) >= 2 THEN 'repeated_id' END,
+           CASE WHEN merchant_id IS NULL THEN 'null_id' END,
+           CASE WHEN last_name IS NULL THEN 'null_name' END,
+           CASE WHEN regexp_matches(last_name, '^\\s|\\s$') THEN 'untrimmed_name' END,
+           CASE WHEN length(last_name) > 31 THEN 'long_name' END,
+           CASE WHEN account_title IS NULL OR length(account_title) > 32 THEN 'long_title' END,
+           CASE WHEN bank_bsb IS NULL OR NOT regexp_full_match(bank_bsb, '[0-9]{6}') THEN 'bad_bsb' END,
+           CASE WHEN bank_account IS NULL OR NOT regexp_full_match(bank_account, '[0-9]{1,9}') THEN 'bad_account' END
+         ], lambda r: r IS NOT NULL)) AS reasons
+  FROM merchants)
+WHERE len(reasons) > 0
+"""
+
+TERMINAL_MASTER_ISSUES_SQL = """
+SELECT terminal_id, rows, issues FROM (
+  SELECT terminal_id, count(*) AS rows,
+         list_sort(list_filter([
+           CASE WHEN count(*) >= 2 THEN 'repeated' END,
+           CASE WHEN count(*) FILTER (WHERE merchant_id IS NULL) > 0 THEN 'null_merchant' END,
+           CASE WHEN count(*) FILTER (WHERE merchant_id IS NOT NULL
+                    AND merchant_id NOT IN (SELECT merchant_id FROM merchants WHERE merchant_id IS NOT NULL)) > 0
+                THEN 'unknown_merchant' END,
+           CASE WHEN count(DISTINCT merchant_id) >= 2 THEN 'conflicting_merchants' END
+         ], lambda r: r IS NOT NULL)) AS issues
+  FROM terminals GROUP BY terminal_id)
+WHERE len(issues) > 0
+"""
+
+REPLAY_SETTLEMENTS_SQL = f"""
+WITH RECURSIVE
+days AS (
+  SELECT d::DATE AS d, row_number() OVER (ORDER BY d) AS i,
+         CASE WHEN d::DATE = last_day(d::DATE) THEN 0.00 ELSE {_DMIN} END AS m
+  FROM range(DATE '2025-02-02', DATE '2025-04-01', INTERVAL 1 DAY) r(d)),
+daily AS (
+  SELECT o.merchant_id, o.last_name, x.download_ts::DATE AS d, coalesce(sum(x.amount), 0) AS t
+  FROM loaded_txns x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
+  WHERE x.download_ts::DATE BETWEEN DATE '2025-02-02' AND DATE '2025-03-31'
+  GROUP BY 1, 2, 3),
+grp AS (SELECT DISTINCT merchant_id, last_name FROM daily),
+walk(merchant_id, last_name, i, bal, paid) AS (
+  SELECT merchant_id, last_name, 0::BIGINT, 0::DECIMAL(28,2), NULL::DECIMAL(28,2) FROM grp
+  UNION ALL
+  SELECT w.merchant_id, w.last_name, w.i + 1,
+         CASE WHEN w.bal + coalesce(dl.t, 0) > dy.m THEN 0 ELSE w.bal + coalesce(dl.t, 0) END,
+         CASE WHEN w.bal + coalesce(dl.t, 0) > dy.m THEN w.bal + coalesce(dl.t, 0) END
+  FROM walk w JOIN days dy ON dy.i = w.i + 1
+  LEFT JOIN daily dl ON dl.merchant_id = w.merchant_id AND dl.last_name IS NOT DISTINCT FROM w.last_name AND dl.d = dy.d)
+SELECT dy.d AS settle_date, w.merchant_id, w.last_name AS merchant_name,
+       strftime(dy.d, '%m%d%Y') || lpad(row_number() OVER (ORDER BY dy.d, w.merchant_id NULLS LAST, w.last_name NULLS LAST)::VARCHAR, 7, '0')
+         AS lodge_ref,
+       w.paid::DECIMAL(18,2) AS total_amount
+FROM walk w JOIN days dy ON dy.i = w.i
+WHERE w.paid IS NOT NULL
+"""
