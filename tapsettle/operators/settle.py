@@ -41,6 +41,13 @@ def minimum_for(run_date: dt.date | str, dmin: Decimal | None) -> Decimal | None
     return Decimal("0.00") if is_month_end(run_date) else dmin
 
 
+def run_minimum(params: DataFrame, run_date: dt.date | str) -> Decimal:
+    """The threshold of a run: 0 on a month's last day, where ``DMIN`` is not read."""
+    if is_month_end(run_date):
+        return Decimal("0.00")
+    return daily_minimum(params)
+
+
 def settlement_minimum(params: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """The threshold a run on each date from ``first`` to ``last`` applies.
 

@@ -23,6 +23,7 @@ from tapsettle.operators import settle as settle_ops
 from tapsettle.plans import pipelines
 from tapsettle.session import configure, new_work_folder
 from tapsettle.sources.files import write_text_file
+from tapsettle.sources.schemas import SETTLEMENTS
 from tapsettle.sources.store import SettlementStore
 from tapsettle.sources.tables import Tables
 
@@ -281,8 +282,7 @@ def replay_settlements(
 ) -> DataFrame:
     t = _tables(spark, root)
     dmin = _dmin_or_none(t)
-    out = replay_ops.replay_settlements(t.loaded_txns, t.terminals, t.merchants, dmin, first, last)
-    return out if dmin is not None else out.limit(0)
+    return replay_ops.replay_settlements(t.loaded_txns, t.terminals, t.merchants, dmin, first, last)
 
 
 # -- run ledger ----------------------------------------------------------------
@@ -398,7 +398,7 @@ def double_payment_check(spark: SparkSession, root: str) -> DataFrame:
 
 DOUBLE_PAYMENT_CHECK_SQL = """
 SELECT merchant_id, settle_date, count(*) AS payments, sum(total_amount)::DECIMAL(18,2) AS paid_total,
-       list_sort(list(lodge_ref) FILTER (WHERE lodge_ref IS NOT NULL)) AS lodge_refs
+       coalesce(list_sort(list(lodge_ref) FILTER (WHERE lodge_ref IS NOT NULL)), []) AS lodge_refs
 FROM settlement_history WHERE settle_date IS NOT NULL AND merchant_id IS NOT NULL
 GROUP BY merchant_id, settle_date HAVING count(*) >= 2
 """
@@ -777,21 +777,31 @@ WHERE transaction_ts IS NOT NULL AND download_ts IS NOT NULL AND download_ts::DA
 
 
 def daily_settlement(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """The payments of one nightly run; none when the run fails on its settings."""
     configure(spark)
-    return pipelines.daily_settlement(SettlementStore.fresh(spark, root), now).payments
+    try:
+        return pipelines.daily_settlement(SettlementStore.fresh(spark, root), now).payments
+    except settle_ops.SettlementConfigError:
+        return spark.createDataFrame([], SETTLEMENTS)
 
 
 def record_run(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
     """The ledger entry a settlement attempt leaves, read back from the store."""
     configure(spark)
     store = SettlementStore.fresh(spark, root)
-    entry = pipelines.daily_settlement(store, now).ledger_entry
+    try:
+        entry = pipelines.daily_settlement(store, now).ledger_entry
+    except settle_ops.SettlementConfigError:
+        return store.run_ledger().limit(0)
     return store.run_ledger().filter(F.col("run_id") == F.lit(entry["run_id"]))
 
 
 def settlement_rerun_after_stop(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
     configure(spark)
-    return pipelines.settle_with_restart(SettlementStore.fresh(spark, root), now)
+    try:
+        return pipelines.settle_with_restart(SettlementStore.fresh(spark, root), now)
+    except settle_ops.SettlementConfigError:
+        return spark.createDataFrame([], SETTLEMENTS)
 
 
 def month_to_date_settlement(spark: SparkSession, root: str, run_date: dt.date = RUN_CLOCK.date()) -> DataFrame:
@@ -854,7 +864,8 @@ SELECT x.terminal_id, count(*) AS rows, sum(x.amount)::DECIMAL(18,2) AS amount_t
        upper(trim(x.terminal_id)) IN (SELECT upper(trim(terminal_id)) FROM terminals WHERE terminal_id IS NOT NULL)
          IS TRUE AS case_variant
 FROM loaded_txns x
-WHERE x.terminal_id IS NULL OR x.terminal_id NOT IN (SELECT terminal_id FROM {_OWNERS})
+WHERE x.terminal_id IS NULL
+   OR x.terminal_id NOT IN (SELECT terminal_id FROM {_OWNERS} WHERE terminal_id IS NOT NULL)
 GROUP BY x.terminal_id
 """
 

@@ -21,10 +21,10 @@ from tapsettle.operators import ledger
 from tapsettle.operators.ingest import new_feed_rows, new_feed_rows_for_date
 from tapsettle.operators.settle import (
     COUNTER_WIDTH,
+    SettlementConfigError,
     assign_lodge_refs,
-    daily_minimum,
     highest_counter,
-    minimum_for,
+    run_minimum,
     settle_merchants,
     stamp_map,
     stamp_transactions,
@@ -121,7 +121,12 @@ def daily_settlement(
         return RunResult(entry, empty, ingested)
 
     inputs = store.inputs
-    minimum = minimum_for(run_date, daily_minimum(inputs.settle_params))
+    try:
+        minimum = run_minimum(inputs.settle_params, run_date)
+    except SettlementConfigError:
+        # The rows taken in stay taken in, as when a run stops on its settings.
+        store.publish(attempt, writes_open=False)
+        raise
     open_rows = store.open_transactions().unionByName(ingested)
     due = settle_merchants(open_rows, inputs.terminals, inputs.merchants, minimum)
     payments = assign_lodge_refs(due, run_date, highest_counter(store.settlements()))
