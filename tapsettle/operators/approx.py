@@ -1,9 +1,10 @@
 """Approximate counts and quantiles: sketches that merge across tasks.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
-(Greenwald-Khanna summaries) keep a fixed-size sketch per group, merged
-partially on every task, so a busy merchant or day costs the same as a
-quiet one.
+Distinct cards use HyperLogLog sketches (``hll_sketch_agg``: one compact
+binary buffer per group, exact while a group is small, mergeable with
+``hll_union_agg``); quantiles use ``percentile_approx`` summaries. Each keeps
+a bounded sketch per group, merged partially on every task, so a busy
+merchant or day costs the same as a quiet one.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from tapsettle.operators.attribution import distinct_owners
 from tapsettle.sources.schemas import MONEY
 
-#: Relative standard deviation of the distinct-count sketches: about a
-#: third of the error each estimate is allowed (2% per day, 5% per merchant-day).
-DAILY_CARDS_RSD = 0.006
-MERCHANT_CARDS_RSD = 0.015
+#: log2 of the HLL sketch size: relative error about 1.04 / sqrt(2**k),
+#: 0.4% per day (2% allowed) and 1.1% per merchant-day (5% allowed).
+DAILY_CARDS_LG_K = 16
+MERCHANT_CARDS_LG_K = 13
 #: Quantile accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,24 +27,25 @@ def approx_daily_active_cards(feed: DataFrame) -> DataFrame:
     return (
         feed.filter(F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull())
         .groupBy(F.to_date("transaction_ts").alias("tx_date"))
-        .agg(F.approx_count_distinct("card_id", DAILY_CARDS_RSD).cast("double").alias("cards_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_id", DAILY_CARDS_LG_K)).cast("double").alias("cards_estimate"))
     )
 
 
 def approx_distinct_cards_per_merchant(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     """Distinct cards per merchant and tap date, sketched per terminal first.
 
-    Sketches cannot be summed, so rows are joined to their owners before
-    aggregating; the join sees only (terminal, card, date) triples.
+    One sketch per terminal and date is built next to the data; only those
+    sketches meet the owners table, and a merchant's sketches are unioned.
     """
-    triples = (
+    per_terminal = (
         tx.filter(F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull())
-        .select("terminal_id", "card_id", F.to_date("transaction_ts").alias("tx_date"))
+        .groupBy("terminal_id", F.to_date("transaction_ts").alias("tx_date"))
+        .agg(F.hll_sketch_agg("card_id", MERCHANT_CARDS_LG_K).alias("_cards"))
     )
     return (
-        triples.join(distinct_owners(terminals), "terminal_id")
+        per_terminal.join(distinct_owners(terminals), "terminal_id")
         .groupBy("merchant_id", "tx_date")
-        .agg(F.approx_count_distinct("card_id", MERCHANT_CARDS_RSD).cast("double").alias("cards_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("_cards")).cast("double").alias("cards_estimate"))
     )
 
 

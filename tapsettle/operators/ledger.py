@@ -47,11 +47,19 @@ def next_run_id(runs: DataFrame) -> int:
     return int(runs.agg(F.max("run_id")).collect()[0][0] or 0) + 1
 
 
+def guard_and_next_id(runs: DataFrame, run_date: dt.date | str) -> tuple[int, int]:
+    """Successful runs that ended on ``run_date`` and the next run id, in one pass."""
+    row = runs.agg(
+        F.count(F.when((F.col("outcome") == SUCCESS) & on_day(F.col("run_end"), run_date), 1)).alias("ok"),
+        F.max("run_id").alias("last"),
+    ).collect()[0]
+    return int(row["ok"]), int(row["last"] or 0) + 1
+
+
 def ledger_entry(
-    runs: DataFrame, now: dt.datetime, finished: dt.datetime | None, blocked: bool
+    run_id: int, now: dt.datetime, finished: dt.datetime | None, blocked: bool
 ) -> dict:
     """The row a settlement attempt leaves in the ledger once it has finished."""
-    run_id = next_run_id(runs)
     if blocked:
         return {"run_id": run_id, "run_start": now, "run_end": now, "outcome": FAIL, "remarks": BLOCKED_REMARK}
     return {

@@ -113,9 +113,9 @@ def daily_settlement(
     ingested = ingest(store, attempt)
     on_stage("ingested")
 
-    runs = store.run_ledger()
-    if ledger.successes_on(runs, run_date) >= 1:
-        entry = ledger.ledger_entry(runs, now, None, blocked=True)
+    successes, run_id = ledger.guard_and_next_id(store.run_ledger(), run_date)
+    if successes >= 1:
+        entry = ledger.ledger_entry(run_id, now, None, blocked=True)
         store.publish(attempt, writes_open=False, ledger=entry)
         empty = store.spark.createDataFrame([], SETTLEMENTS)
         return RunResult(entry, empty, ingested)
@@ -138,7 +138,7 @@ def daily_settlement(
     on_stage("stamped")
 
     finished = now + dt.timedelta(seconds=int(time.monotonic() - started) + 1)
-    entry = ledger.ledger_entry(runs, now, finished, blocked=False)
+    entry = ledger.ledger_entry(run_id, now, finished, blocked=False)
     store.publish(attempt, writes_open=True, ledger=entry)
     return RunResult(entry, payments, ingested)
 

@@ -59,6 +59,7 @@ class SettlementStore:
         self.inputs = Tables(spark, input_root)
         self.work_root = work_root
         self._commits_path = os.path.join(work_root, "commits")
+        self._log_cache: list | None = None
         self._ensure_commit_log()
 
     @classmethod
@@ -75,9 +76,14 @@ class SettlementStore:
             self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self._commits_path)
 
     def commit_log(self) -> list:
-        """Published attempts in commit order (one small row per run)."""
-        rows = self.spark.read.schema(COMMITS).parquet(self._commits_path).collect()
-        return sorted(rows, key=lambda r: r["commit_seq"])
+        """Published attempts in commit order (one small row per run).
+
+        Cached between this store's own commits; the store has one writer.
+        """
+        if self._log_cache is None:
+            rows = self.spark.read.schema(COMMITS).parquet(self._commits_path).collect()
+            self._log_cache = sorted(rows, key=lambda r: r["commit_seq"])
+        return self._log_cache
 
     def new_attempt(self, kind: str) -> Attempt:
         attempt_id = uuid.uuid4().hex
@@ -105,9 +111,11 @@ class SettlementStore:
             "remarks": None,
         }
         row.update(ledger or {})
+        self._log_cache = None
         self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append").parquet(
             self._commits_path
         )
+        self._log_cache = None
 
     # -- writing stages -------------------------------------------------
 
