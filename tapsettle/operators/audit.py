@@ -46,7 +46,8 @@ def previous_card_balance(
     base = ["transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value"]
     cols = base + [c for c in (keep or []) if c not in base]
     carried = list(carry or [])
-    cards = tx.filter(F.col("card_id").isNotNull()).select(*cols)
+    order_only = [c for c in ("terminal_id", "download_ts") if c not in cols]
+    cards = tx.filter(F.col("card_id").isNotNull()).select(*cols, *order_only)
     ordered = with_sequence(cards, by_card_order(), name="_seq")
     before = ordered.select(
         (F.col("_seq") + 1).alias("_seq"),

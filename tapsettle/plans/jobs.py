@@ -49,7 +49,7 @@ def _dmin_or_none(t: Tables):
 _OWNERS = "(SELECT t.terminal_id, m.merchant_id, m.last_name FROM terminals t JOIN merchants m ON t.merchant_id = m.merchant_id)"
 _CARD_ORDER = (
     "transaction_ts NULLS LAST, transaction_nr NULLS LAST, card_old_value DESC NULLS LAST, "
-    "card_new_value DESC NULLS LAST, amount NULLS LAST"
+    "card_new_value DESC NULLS LAST, amount NULLS LAST, terminal_id NULLS LAST, download_ts NULLS LAST"
 )
 _DMIN = "(SELECT CASE WHEN count(*) = 1 THEN max(value) END FROM settle_params WHERE parameter_id = 'DMIN')"
 

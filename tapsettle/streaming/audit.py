@@ -43,7 +43,7 @@ OUTPUT_SCHEMA = StructType(
     ]
 )
 
-_FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value"]
+_FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value", "terminal_id", "download_ts"]
 
 
 def _money(v) -> str | None:
@@ -51,7 +51,7 @@ def _money(v) -> str | None:
 
 
 def _history_key(row: list) -> tuple:
-    nr, ts, old, amount, new = row
+    nr, ts, old, amount, new, terminal, downloaded = row
 
     def d(v):
         return Decimal(v) if v is not None else Decimal(0)
@@ -62,6 +62,8 @@ def _history_key(row: list) -> tuple:
         old is None, -d(old),
         new is None, -d(new),
         amount is None, d(amount),
+        terminal is None, terminal or "",
+        downloaded is None, downloaded or "",
     )
 
 
@@ -70,7 +72,7 @@ def card_findings(history: list[list]) -> list[tuple[str, list]]:
     found = []
     prev = None
     for i, row in enumerate(history):
-        nr, ts, old, amount, new = row
+        nr, ts, old, amount, new = row[:5]
         if i > 0 and prev is not None and Decimal(prev) != NO_BALANCE:
             if old is not None and Decimal(old) != Decimal(prev):
                 found.append(("continuity", row))
@@ -89,7 +91,7 @@ def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     else:
         history, version = [], 1
     for pdf in batches:
-        for nr, ts, old, amount, new in pdf[_FIELDS].itertuples(index=False, name=None):
+        for nr, ts, old, amount, new, terminal, downloaded in pdf[_FIELDS].itertuples(index=False, name=None):
             history.append(
                 [
                     None if pd.isna(nr) else int(nr),
@@ -97,6 +99,8 @@ def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                     _money(old),
                     _money(amount),
                     _money(new),
+                    None if terminal is None or (isinstance(terminal, float) and pd.isna(terminal)) else str(terminal),
+                    None if pd.isna(downloaded) else pd.Timestamp(downloaded).isoformat(),
                 ]
             )
     history.sort(key=_history_key)
@@ -105,7 +109,7 @@ def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         (card_id, version, kind, nr, None if ts is None else pd.Timestamp(ts),
          None if old is None else Decimal(old), None if amount is None else Decimal(amount),
          None if new is None else Decimal(new))
-        for kind, (nr, ts, old, amount, new) in card_findings(history)
+        for kind, (nr, ts, old, amount, new, _terminal, _downloaded) in card_findings(history)
     ]
     if not rows:
         rows = [(card_id, version, None, None, None, None, None, None)]
