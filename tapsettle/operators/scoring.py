@@ -84,12 +84,22 @@ def transaction_features(tx: DataFrame) -> DataFrame:
 
 
 def fit_and_score(features: DataFrame) -> DataFrame:
-    """Train on non-held-out cards and score every row."""
+    """Train on non-held-out cards and score every row.
+
+    The scaled training rows are cached for the optimiser's passes and
+    released once the model is fitted.
+    """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    model_spec = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label", featuresCol="features")
-    model = Pipeline(stages=[assembler, scaler, model_spec]).fit(features.filter(~F.col("holdout")))
-    scored = model.transform(features)
+    prepared = Pipeline(stages=[assembler, scaler]).fit(features.filter(~F.col("holdout")))
+    training = prepared.transform(features.filter(~F.col("holdout"))).select("features", "label").persist()
+    try:
+        model = LogisticRegression(
+            maxIter=30, regParam=0.01, tol=1e-5, labelCol="label", featuresCol="features"
+        ).fit(training)
+    finally:
+        training.unpersist()
+    scored = model.transform(prepared.transform(features))
     return scored.select(
         "transaction_nr",
         "card_id",

@@ -618,12 +618,12 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00
 def _write_abnormal(spark: SparkSession, findings: DataFrame, folder: str | None) -> None:
     accounts, transactions = audit.abnormal_tables(findings)
     out = folder or new_work_folder(spark, "audit")
-    accounts.write.mode("overwrite").parquet(f"{out}/abnormal_accounts")
-    transactions.write.mode("overwrite").parquet(f"{out}/abnormal_transactions")
+    accounts.write.mode("errorifexists").parquet(f"{out}/abnormal_accounts")
+    transactions.write.mode("errorifexists").parquet(f"{out}/abnormal_transactions")
 
 
 def fraud_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Both balance checks; the findings tables are rewritten, then read back."""
+    """Both balance checks; each audit writes fresh findings tables (never appending)."""
     t = _tables(spark, root)
     findings = audit.fraud_report(t.loaded_txns, compat=True).checkpoint(eager=True)
     _write_abnormal(spark, findings, out_dir)

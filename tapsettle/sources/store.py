@@ -120,7 +120,8 @@ class SettlementStore:
     # -- writing stages -------------------------------------------------
 
     def write_stage(self, attempt: Attempt, part: str, df: DataFrame, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        """Write one stage into the attempt's own, new folder (never over anything)."""
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(attempt.path(part))

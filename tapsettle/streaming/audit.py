@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tapsettle.session import configure, new_work_folder
+from tapsettle.sources.once import write_batch_once
 from tapsettle.sources.schemas import MONEY
 from tapsettle.streaming.sources import read_stream, run_to_end
 
@@ -128,7 +129,7 @@ def audit_stream(transactions: DataFrame) -> DataFrame:
 
 def current_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every card's findings, tombstones dropped."""
-    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(folder)
+    rows = spark.read.parquet(folder).select(*[f.name for f in OUTPUT_SCHEMA.fields])
     latest = rows.groupBy("card_id").agg(F.max("version").alias("version"))
     return (
         rows.join(latest, ["card_id", "version"])
@@ -144,7 +145,7 @@ def streaming_balance_audit(spark: SparkSession, root: str, work: str | None = N
     out = os.path.join(work, "versions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+        write_batch_once(batch, out, batch_id)
 
     writer = audit_stream(read_stream(spark, root, "loaded_txns")).writeStream.outputMode("update").foreachBatch(write)
     run_to_end(writer, os.path.join(work, "checkpoint"))

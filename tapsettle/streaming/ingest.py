@@ -14,6 +14,7 @@ restart from the checkpoint never appends a batch twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +43,26 @@ def first_day_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.unionByName(unnumbered).withColumn("lodge_ref", F.lit(None).cast("string")).select(*TRANSACTION_COLUMNS)
 
 
-def _attempt(store: SettlementStore, batch_id: int) -> Attempt:
-    attempt_id = f"stream-{batch_id:012d}"
+def _batch_prefix(batch_id: int) -> str:
+    return f"stream-{batch_id:012d}-"
+
+
+def _attempt(store: SettlementStore, attempt_id: str) -> Attempt:
     return Attempt(attempt_id, os.path.join(store.work_root, "attempts", attempt_id), KIND)
 
 
 def ingest_batches(store: SettlementStore):
-    """A ``foreachBatch`` function appending each micro-batch to ``store``."""
+    """A ``foreachBatch`` function appending each micro-batch to ``store``.
+
+    Every execution of a batch writes into a new attempt folder; a batch whose
+    commit row already exists is skipped.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        attempt = _attempt(store, batch_id)
-        if any(r["attempt_id"] == attempt.attempt_id for r in store.commit_log()):
+        prefix = _batch_prefix(batch_id)
+        if any(r["attempt_id"].startswith(prefix) for r in store.commit_log()):
             return
+        attempt = _attempt(store, prefix + uuid.uuid4().hex)
         rows = first_day_rows(batch, store.transactions())
         store.write_stage(attempt, "ingested", rows)
         store.publish(attempt, writes_open=False)
@@ -63,7 +72,7 @@ def ingest_batches(store: SettlementStore):
 
 def streamed_rows(store: SettlementStore) -> DataFrame:
     """Every row the stream has appended so far."""
-    parts = [store.read_ingested(_attempt(store, int(r["attempt_id"].split("-")[1]))) for r in store.commit_log() if r["kind"] == KIND]
+    parts = [store.read_ingested(_attempt(store, r["attempt_id"])) for r in store.commit_log() if r["kind"] == KIND]
     if not parts:
         return store.spark.createDataFrame([], store.inputs.loaded_txns.schema)
     return _union_all(parts)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapsettle.operators.attribution import settlement_owners
 from tapsettle.session import configure, new_work_folder
+from tapsettle.sources.once import write_batch_once
 from tapsettle.sources.schemas import MONEY
 from tapsettle.sources.tables import Tables
 from tapsettle.streaming.sources import read_stream, run_to_end
@@ -23,16 +24,14 @@ from tapsettle.streaming.sources import read_stream, run_to_end
 
 def _versioned_sink(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(folder, f"batch={batch_id:012d}")
-        )
+        write_batch_once(batch.withColumn("_version", F.lit(batch_id).cast("long")), folder, batch_id)
 
     return write
 
 
 def latest_versions(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
     """The newest emitted value of each group across all written batches."""
-    rows = spark.read.parquet(folder)
+    rows = spark.read.parquet(folder).drop("batch", "attempt")
     newest = F.max_by(F.struct(*values), F.col("_version"))
     return rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
