@@ -183,3 +183,29 @@ def fraud_findings_by_merchant(tx: DataFrame, terminals: DataFrame) -> DataFrame
         F.count(F.when(F.col("finding") == "arithmetic", 1)).alias("arithmetic_findings"),
         F.count(F.lit(1)).alias("findings"),
     )
+
+
+def card_topups(tx: DataFrame) -> DataFrame:
+    """Per card: balance rises between taps (top-ups) and falls (money gone missing).
+
+    A rise is an old balance above the previous new balance; a fall is the
+    opposite. Cards with neither are left out. The -1.00 "no balance" marker
+    is not treated as a balance.
+    """
+    prev = previous_card_balance(tx)
+    gap = F.col("card_old_value") - F.col("prev_new_value")
+    checked = prev.filter(
+        F.col("prev_new_value").isNotNull()
+        & (F.col("prev_new_value") != F.lit(NO_BALANCE))
+        & F.col("card_old_value").isNotNull()
+        & (gap != 0)
+    )
+    return (
+        checked.groupBy("card_id")
+        .agg(
+            F.count(F.when(gap > 0, 1)).alias("topups"),
+            F.coalesce(F.sum(F.when(gap > 0, gap)), F.lit(0)).cast(MONEY).alias("topped_up"),
+            F.count(F.when(gap < 0, 1)).alias("shortfalls"),
+            F.coalesce(F.sum(F.when(gap < 0, -gap)), F.lit(0)).cast(MONEY).alias("short_amount"),
+        )
+    )

@@ -448,6 +448,42 @@ ORDER BY rank LIMIT 10
 """
 
 
+def daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reconcile.daily_reconciliation(t.settlement_history, t.loaded_txns)
+
+
+DAILY_RECONCILIATION_SQL = """
+WITH stamped AS (
+  SELECT lodge_ref, sum(amount) AS lodged_total, count(*) AS n
+  FROM loaded_txns WHERE lodge_ref IS NOT NULL GROUP BY lodge_ref)
+SELECT s.settle_date, count(*) AS payments, coalesce(sum(s.total_amount), 0)::DECIMAL(18,2) AS paid_total,
+       coalesce(sum(st.n), 0)::BIGINT AS stamped_rows, coalesce(sum(st.lodged_total), 0)::DECIMAL(18,2) AS stamped_total,
+       (coalesce(sum(s.total_amount), 0) - coalesce(sum(st.lodged_total), 0))::DECIMAL(18,2) AS difference
+FROM settlement_history s LEFT JOIN stamped st ON s.lodge_ref = st.lodge_ref
+WHERE s.settle_date IS NOT NULL GROUP BY s.settle_date
+"""
+
+
+def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reconcile.settlement_lag(t.settlement_history, t.loaded_txns, t.terminals)
+
+
+SETTLEMENT_LAG_SQL = """
+WITH paid_on AS (
+  SELECT lodge_ref, min(settle_date) AS settle_date FROM settlement_history
+  WHERE lodge_ref IS NOT NULL AND settle_date IS NOT NULL GROUP BY lodge_ref),
+owners AS (SELECT DISTINCT terminal_id, merchant_id FROM terminals WHERE merchant_id IS NOT NULL),
+lag AS (
+  SELECT o.merchant_id, p.settle_date - x.transaction_ts::DATE AS days
+  FROM loaded_txns x JOIN paid_on p ON x.lodge_ref = p.lodge_ref JOIN owners o ON x.terminal_id = o.terminal_id
+  WHERE x.transaction_ts IS NOT NULL)
+SELECT merchant_id, count(*) AS paid_rows, round(sum(days) / count(*), 2)::DOUBLE AS avg_days, max(days)::INTEGER AS max_days
+FROM lag GROUP BY merchant_id
+"""
+
+
 # -- statements and files --------------------------------------------------------
 
 
@@ -615,6 +651,23 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00
 """
 
 
+def card_topups(spark: SparkSession, root: str) -> DataFrame:
+    return audit.card_topups(_tables(spark, root).loaded_txns)
+
+
+CARD_TOPUPS_SQL = f"""
+WITH h AS ({PREVIOUS_CARD_BALANCE_SQL}),
+g AS (SELECT card_id, card_old_value - prev_new_value AS gap FROM h
+      WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00 AND card_old_value IS NOT NULL
+        AND card_old_value <> prev_new_value)
+SELECT card_id, count(*) FILTER (WHERE gap > 0) AS topups,
+       coalesce(sum(gap) FILTER (WHERE gap > 0), 0)::DECIMAL(18,2) AS topped_up,
+       count(*) FILTER (WHERE gap < 0) AS shortfalls,
+       coalesce(sum(-gap) FILTER (WHERE gap < 0), 0)::DECIMAL(18,2) AS short_amount
+FROM g GROUP BY card_id
+"""
+
+
 def _write_abnormal(spark: SparkSession, findings: DataFrame, folder: str | None) -> None:
     accounts, transactions = audit.abnormal_tables(findings)
     out = folder or new_work_folder(spark, "audit")
