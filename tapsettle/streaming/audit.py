@@ -29,7 +29,9 @@ from tapsettle.streaming.sources import read_stream, run_to_end
 
 NO_BALANCE = Decimal("-1.00")
 
-STATE_SCHEMA = StructType([StructField("history", StringType()), StructField("version", LongType())])
+STATE_SCHEMA = StructType(
+    [StructField("history", StringType()), StructField("version", LongType()), StructField("findings", LongType())]
+)
 
 OUTPUT_SCHEMA = StructType(
     [
@@ -83,38 +85,63 @@ def card_findings(history: list[list]) -> list[tuple[str, list]]:
     return found
 
 
+def _text(value) -> str | None:
+    """Stored form of a timestamp or string: ISO-like text that sorts in time order."""
+    if value is None or value is pd.NaT or (isinstance(value, float) and pd.isna(value)):
+        return None
+    return str(value)
+
+
 def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (card_id,) = key
     if state.exists:
-        history_text, version = state.get
+        history_text, version, before = state.get
         history = json.loads(history_text)
-        version += 1
     else:
-        history, version = [], 1
+        history, version, before = [], 0, 0
     for pdf in batches:
-        for nr, ts, old, amount, new, terminal, downloaded in pdf[_FIELDS].itertuples(index=False, name=None):
+        nrs = pdf["transaction_nr"].tolist()
+        taps = pdf["transaction_ts"].tolist()
+        olds = pdf["card_old_value"].tolist()
+        amounts = pdf["amount"].tolist()
+        news = pdf["card_new_value"].tolist()
+        terminals = pdf["terminal_id"].tolist()
+        downloads = pdf["download_ts"].tolist()
+        for nr, ts, old, amount, new, terminal, downloaded in zip(nrs, taps, olds, amounts, news, terminals, downloads):
             history.append(
                 [
-                    None if pd.isna(nr) else int(nr),
-                    None if pd.isna(ts) else pd.Timestamp(ts).isoformat(),
+                    None if nr is None or pd.isna(nr) else int(nr),
+                    _text(ts),
                     _money(old),
                     _money(amount),
                     _money(new),
-                    None if terminal is None or (isinstance(terminal, float) and pd.isna(terminal)) else str(terminal),
-                    None if pd.isna(downloaded) else pd.Timestamp(downloaded).isoformat(),
+                    _text(terminal),
+                    _text(downloaded),
                 ]
             )
     history.sort(key=_history_key)
-    state.update((json.dumps(history), version))
-    rows = [
-        (card_id, version, kind, nr, None if ts is None else pd.Timestamp(ts),
-         None if old is None else Decimal(old), None if amount is None else Decimal(amount),
-         None if new is None else Decimal(new))
-        for kind, (nr, ts, old, amount, new, _terminal, _downloaded) in card_findings(history)
-    ]
-    if not rows:
-        rows = [(card_id, version, None, None, None, None, None, None)]
-    yield pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+    found = card_findings(history)
+    version += 1
+    state.update((json.dumps(history), version, len(found)))
+    if not found and not before:
+        return
+    if found:
+        columns = {
+            "card_id": [card_id] * len(found),
+            "version": [version] * len(found),
+            "finding": [kind for kind, _ in found],
+            "transaction_nr": [row[0] for _, row in found],
+            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, row in found],
+            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, row in found],
+            "amount": [None if row[3] is None else Decimal(row[3]) for _, row in found],
+            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, row in found],
+        }
+    else:
+        # The card's earlier findings no longer hold: an empty version replaces them.
+        columns = {f.name: [None] for f in OUTPUT_SCHEMA.fields}
+        columns["card_id"] = [card_id]
+        columns["version"] = [version]
+    yield pd.DataFrame(columns)
 
 
 def audit_stream(transactions: DataFrame) -> DataFrame:
