@@ -2,10 +2,14 @@
 
 Rows arrive in download order, so a late row can land anywhere in its card's
 history and change the finding of the row after it. State is kept per card
-(``applyInPandasWithState``): the card's history, kept sorted. Each time a
-card receives rows its findings are recomputed and emitted whole as a new
-version of that card (an empty version when none remain), so the current
-findings are the latest version of every card. Only cards touched by a
+and calendar month of the tap (``applyInPandasWithState``), so a very busy
+card's history is split over many state entries: each entry holds that
+month's rows, kept sorted. Each time a card-month receives rows, its findings
+are recomputed and emitted whole as a new version, together with a summary of
+its first row and its last new balance. The current findings are the latest
+version of every card-month, plus the checks of each month's first row
+against the last balance of the card's previous month, made when reading
+(a window over one summary row per card-month). Only card-months touched by a
 micro-batch are loaded from the state store.
 """
 
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -29,13 +33,12 @@ from tapsettle.streaming.sources import read_stream, run_to_end
 
 NO_BALANCE = Decimal("-1.00")
 
-STATE_SCHEMA = StructType(
-    [StructField("history", StringType()), StructField("version", LongType()), StructField("findings", LongType())]
-)
+STATE_SCHEMA = StructType([StructField("history", StringType()), StructField("version", LongType())])
 
 OUTPUT_SCHEMA = StructType(
     [
         StructField("card_id", StringType()),
+        StructField("bucket", StringType()),
         StructField("version", LongType()),
         StructField("finding", StringType()),
         StructField("transaction_nr", LongType()),
@@ -43,9 +46,14 @@ OUTPUT_SCHEMA = StructType(
         StructField("card_old_value", MONEY),
         StructField("amount", MONEY),
         StructField("card_new_value", MONEY),
+        StructField("last_new_value", MONEY),
     ]
 )
 
+#: Bucket of rows without a tap time: they sort after every dated row.
+UNDATED_BUCKET = "9999-12"
+SUMMARY = "_summary"
+
 _FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value", "terminal_id", "download_ts"]
 
 
@@ -71,7 +79,7 @@ def _history_key(row: list) -> tuple:
 
 
 def card_findings(history: list[list]) -> list[tuple[str, list]]:
-    """Findings of one sorted card history under the established rules."""
+    """Findings of one sorted history under the established rules (first row unchecked)."""
     found = []
     prev = None
     for i, row in enumerate(history):
@@ -92,13 +100,13 @@ def _text(value) -> str | None:
     return str(value)
 
 
-def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (card_id,) = key
+def _audit_card_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    card_id, bucket = key
     if state.exists:
-        history_text, version, before = state.get
+        history_text, version = state.get
         history = json.loads(history_text)
     else:
-        history, version, before = [], 0, 0
+        history, version = [], 0
     for pdf in batches:
         nrs = pdf["transaction_nr"].tolist()
         taps = pdf["transaction_ts"].tolist()
@@ -120,49 +128,63 @@ def _audit_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                 ]
             )
     history.sort(key=_history_key)
-    found = card_findings(history)
     version += 1
-    state.update((json.dumps(history), version, len(found)))
-    if not found and not before:
-        return
-    if found:
-        columns = {
-            "card_id": [card_id] * len(found),
-            "version": [version] * len(found),
-            "finding": [kind for kind, _ in found],
-            "transaction_nr": [row[0] for _, row in found],
-            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, row in found],
-            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, row in found],
-            "amount": [None if row[3] is None else Decimal(row[3]) for _, row in found],
-            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, row in found],
+    state.update((json.dumps(history), version))
+    first = history[0]
+    rows = [(SUMMARY, first)] + card_findings(history)
+    yield pd.DataFrame(
+        {
+            "card_id": [card_id] * len(rows),
+            "bucket": [bucket] * len(rows),
+            "version": [version] * len(rows),
+            "finding": [kind for kind, _ in rows],
+            "transaction_nr": [row[0] for _, row in rows],
+            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, row in rows],
+            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, row in rows],
+            "amount": [None if row[3] is None else Decimal(row[3]) for _, row in rows],
+            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, row in rows],
+            "last_new_value": [None if history[-1][4] is None else Decimal(history[-1][4])] + [None] * (len(rows) - 1),
         }
-    else:
-        # The card's earlier findings no longer hold: an empty version replaces them.
-        columns = {f.name: [None] for f in OUTPUT_SCHEMA.fields}
-        columns["card_id"] = [card_id]
-        columns["version"] = [version]
-    yield pd.DataFrame(columns)
+    )
 
 
 def audit_stream(transactions: DataFrame) -> DataFrame:
-    """Per-card findings versions from a stream of transaction rows."""
+    """Per card-month findings versions from a stream of transaction rows."""
+    month = F.coalesce(F.date_format("transaction_ts", "yyyy-MM"), F.lit(UNDATED_BUCKET))
     return (
         transactions.filter(F.col("card_id").isNotNull())
-        .select("card_id", *_FIELDS)
-        .groupBy("card_id")
-        .applyInPandasWithState(_audit_card, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .select("card_id", month.alias("bucket"), *_FIELDS)
+        .groupBy("card_id", "bucket")
+        .applyInPandasWithState(
+            _audit_card_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
     )
 
 
 def current_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every card's findings, tombstones dropped."""
+    """Findings of the latest version of every card-month, plus month-boundary checks."""
     rows = spark.read.parquet(folder).select(*[f.name for f in OUTPUT_SCHEMA.fields])
-    latest = rows.groupBy("card_id").agg(F.max("version").alias("version"))
-    return (
-        rows.join(latest, ["card_id", "version"])
-        .filter(F.col("finding").isNotNull())
-        .select("finding", "transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value")
+    latest = rows.groupBy("card_id", "bucket").agg(F.max("version").alias("version"))
+    current = rows.join(latest, ["card_id", "bucket", "version"])
+    inner = current.filter(F.col("finding") != SUMMARY)
+    months = Window.partitionBy("card_id").orderBy("bucket")
+    firsts = current.filter(F.col("finding") == SUMMARY).withColumn(
+        "prev", F.lag("last_new_value").over(months)
+    )
+    checked = F.col("prev").isNotNull() & (F.col("prev") != F.lit(NO_BALANCE))
+    kinds = F.array(
+        F.when(checked & F.col("card_old_value").isNotNull() & (F.col("card_old_value") != F.col("prev")), F.lit("continuity")),
+        F.when(
+            checked & F.coalesce((F.col("card_old_value") - F.col("amount")) != F.col("card_new_value"), F.lit(False)),
+            F.lit("arithmetic"),
+        ),
+    )
+    boundary = firsts.select(
+        F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("finding"),
+        "transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value",
     )
+    columns = ["finding", "transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value"]
+    return inner.select(*columns).unionByName(boundary.select(*columns))
 
 
 def streaming_balance_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
