@@ -43,10 +43,6 @@ def run_guard(runs: DataFrame, first: dt.date | str, last: dt.date | str) -> Dat
     )
 
 
-def next_run_id(runs: DataFrame) -> int:
-    return int(runs.agg(F.max("run_id")).collect()[0][0] or 0) + 1
-
-
 def guard_and_next_id(runs: DataFrame, run_date: dt.date | str) -> tuple[int, int]:
     """Successful runs that ended on ``run_date`` and the next run id, in one pass."""
     row = runs.agg(

@@ -158,7 +158,7 @@ class SettlementStore:
             later = log
         for r in later:
             parts.append(self.read_ingested(self._attempt(r)))
-        return _union_all(parts)
+        return union_all(parts)
 
     def open_transactions(self) -> DataFrame:
         """Unsettled rows only, read without scanning stamped history."""
@@ -173,7 +173,7 @@ class SettlementStore:
             later = log
         for r in later:
             parts.append(self.read_ingested(self._attempt(r)))
-        return _union_all(parts)
+        return union_all(parts)
 
     def settlements(self) -> DataFrame:
         """Settlement history plus the payments of every published attempt."""
@@ -181,7 +181,7 @@ class SettlementStore:
         for r in self.commit_log():
             if r["writes_open"]:
                 parts.append(self.read_settlements(self._attempt(r)))
-        return _union_all(parts)
+        return union_all(parts)
 
     def run_ledger(self) -> DataFrame:
         """The input run ledger plus the entries of published runs."""
@@ -196,7 +196,7 @@ class SettlementStore:
         return base.unionByName(self.spark.createDataFrame(entries, RUN_LEDGER))
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

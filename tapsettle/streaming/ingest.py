@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tapsettle.session import configure
 from tapsettle.sources.schemas import FEED_COLUMNS, TRANSACTION_COLUMNS
-from tapsettle.sources.store import Attempt, SettlementStore, _union_all
+from tapsettle.sources.store import Attempt, SettlementStore, union_all
 from tapsettle.streaming.sources import read_stream, run_to_end
 
 KIND = "stream_ingest"
@@ -75,7 +75,7 @@ def streamed_rows(store: SettlementStore) -> DataFrame:
     parts = [store.read_ingested(_attempt(store, r["attempt_id"])) for r in store.commit_log() if r["kind"] == KIND]
     if not parts:
         return store.spark.createDataFrame([], store.inputs.loaded_txns.schema)
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def streaming_feed_ingest(spark: SparkSession, root: str, store: SettlementStore | None = None) -> DataFrame:
