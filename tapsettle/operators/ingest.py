@@ -20,7 +20,9 @@ def new_feed_rows(feed: DataFrame, tx: DataFrame) -> DataFrame:
     content is ignored. NULL-number rows bypass the anti join, so they never
     pile into the one shuffle partition that NULL keys hash to.
     """
-    loaded = tx.select("transaction_nr").filter(F.col("transaction_nr").isNotNull())
+    # Repeated stored numbers collapse before the join (partial aggregation on
+    # every task), so a heavily repeated number cannot swell one join partition.
+    loaded = tx.select("transaction_nr").filter(F.col("transaction_nr").isNotNull()).distinct()
     numbered = feed.filter(F.col("transaction_nr").isNotNull()).join(
         loaded, "transaction_nr", "left_anti"
     )
@@ -71,14 +73,14 @@ def changed_resends(feed: DataFrame, tx: DataFrame) -> DataFrame:
     loaded row exactly; a semi join on the number keeps those whose number
     is loaded.
     """
-    loaded = tx.select(*FEED_COLUMNS)
+    loaded = tx.select(*FEED_COLUMNS).filter(F.col("transaction_nr").isNotNull()).dropDuplicates()
     numbered = feed.filter(F.col("transaction_nr").isNotNull()).select(*FEED_COLUMNS)
     same = [numbered[c].eqNullSafe(loaded[c]) for c in FEED_COLUMNS]
     cond = same[0]
     for c in same[1:]:
         cond = cond & c
     differing = numbered.join(loaded, cond, "left_anti")
-    loaded_numbers = tx.select("transaction_nr").filter(F.col("transaction_nr").isNotNull())
+    loaded_numbers = tx.select("transaction_nr").filter(F.col("transaction_nr").isNotNull()).distinct()
     return differing.join(loaded_numbers, "transaction_nr", "left_semi").select(*FEED_COLUMNS)
 
 

@@ -92,6 +92,11 @@ def deskbank_detail_line(compat: bool = True, layout: BankFileLayout = DEFAULT_L
     """The type-1 payment record of a joined settlement row; amount in cents."""
     cents = number_text(F.col("total_amount") * F.lit(100))
     code = layout.debit_code if compat else layout.credit_code
+
+    def field(name: str) -> Column:
+        # Corrected files keep a NULL field's width instead of dropping it.
+        return F.col(name) if compat else F.coalesce(F.col(name), F.lit(""))
+
     return join_fields(
         "1",
         branch_code(F.col("bank_bsb"), compat),
@@ -99,9 +104,9 @@ def deskbank_detail_line(compat: bool = True, layout: BankFileLayout = DEFAULT_L
         " ",
         code,
         zero_pad(cents, 10),
-        right_pad(F.col("account_title"), 32),
+        right_pad(field("account_title"), 32),
         right_pad(F.lit(layout.indicator), 3),
-        right_pad(F.col("lodge_ref"), 15),
+        right_pad(field("lodge_ref"), 15),
         layout.trace_bsb,
         "   ",
         layout.trace_account,

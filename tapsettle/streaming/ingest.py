@@ -32,7 +32,7 @@ def first_day_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     day = F.coalesce(F.to_date("download_ts"), F.lit("9999-12-31").cast("date"))
     numbered = batch.filter(F.col("transaction_nr").isNotNull()).withColumn("_day", day)
     first = numbered.groupBy("transaction_nr").agg(F.min("_day").alias("_first"))
-    loaded = stored.select("transaction_nr").filter(F.col("transaction_nr").isNotNull())
+    loaded = stored.select("transaction_nr").filter(F.col("transaction_nr").isNotNull()).distinct()
     fresh = (
         numbered.join(loaded, "transaction_nr", "left_anti")
         .join(first, "transaction_nr")

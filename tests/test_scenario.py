@@ -122,3 +122,15 @@ def test_audit_findings(spark, store):
     accounts, transactions = audit.abnormal_tables(audit.fraud_report(tx, compat=True))
     (row,) = transactions.collect()
     assert row.transaction_nr == 5 and row.terminal_id is None and row.status is None and row.card_id == "B"
+
+
+def test_corrected_bank_file_layout(spark, store):
+    day = dt.date(2018, 4, 4)
+    pipelines.daily_settlement(store, dt.datetime(2018, 4, 4, 20, 0, 0))
+    payments = reports.settlements_for_date(store.settlements(), store.inputs.merchants, day)
+    lines = [r.line for r in reports.ordered_lines(reports.deskbank_file_lines(payments, day, compat=False)).orderBy("line_no").collect()]
+    assert lines[1] == (
+        "1062-001123456789 500000001250" + "ADAMS CAFE".ljust(32) + "F  " + "040420180000001"
+        + "032-797   001005SMARTCARD TRANS   00000000"
+    )
+    assert lines[2] == "7999-999" + " " * 12 + "0" * 10 + "0000001250" * 2 + " " * 24 + "000001"
