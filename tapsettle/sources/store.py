@@ -54,26 +54,33 @@ class Attempt:
 class SettlementStore:
     """Input tables under ``input_root`` plus published attempts under ``work_root``."""
 
-    def __init__(self, spark: SparkSession, input_root: str, work_root: str):
+    def __init__(self, spark: SparkSession, input_root: str, work_root: str, *, new: bool = False):
         self.spark = spark
         self.inputs = Tables(spark, input_root)
         self.work_root = work_root
         self._commits_path = os.path.join(work_root, "commits")
         self._log_cache: list | None = None
-        self._ensure_commit_log()
+        if new:
+            self._start_commit_log()
+        else:
+            self._ensure_commit_log()
 
     @classmethod
     def fresh(cls, spark: SparkSession, input_root: str) -> "SettlementStore":
         """A new, empty store over ``input_root`` in the shared work folder."""
-        return cls(spark, input_root, new_work_folder(spark, "store"))
+        return cls(spark, input_root, new_work_folder(spark, "store"), new=True)
 
     # -- commit log -----------------------------------------------------
 
+    def _start_commit_log(self) -> None:
+        self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self._commits_path)
+        self._log_cache = []
+
     def _ensure_commit_log(self) -> None:
         try:
             self.spark.read.schema(COMMITS).parquet(self._commits_path).limit(1).collect()
         except Exception:
-            self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self._commits_path)
+            self._start_commit_log()
 
     def commit_log(self) -> list:
         """Published attempts in commit order (one small row per run).
