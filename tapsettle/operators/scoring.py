@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,14 @@ def fit_and_score(features: DataFrame) -> DataFrame:
     )
 
 
+def holdout_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of the scores on held-out cards, against the rule labels."""
+    held = scored.filter(F.col("holdout")).select(
+        F.col("score").alias("rawPrediction"), F.col("rule_finding").cast("double").alias("label")
+    )
+    return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
+
+
 def learned_fraud_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every card transaction of ``loaded_txns`` for likely tampering."""
     configure(spark)

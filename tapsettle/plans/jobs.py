@@ -598,10 +598,10 @@ def daily_banking_summary(
     try:
         names = reports.report_file_names(day)
         folder = out_dir or new_work_folder(spark, "files")
+        # Numbered lines are already materialised once; the files and the
+        # returned rows are read from that, not recomputed from the tables.
         bank = reports.ordered_lines(reports.deskbank_file_lines(payments, day))
         report = reports.ordered_lines(reports.summary_report_lines(payments, t.payer_org, day, dispatch or day))
-        bank = bank.checkpoint(eager=True)
-        report = report.checkpoint(eager=True)
         write_text_file(bank, f"{folder}/{names['bank_file']}")
         write_text_file(report, f"{folder}/{names['report']}")
     finally:

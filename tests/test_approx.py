@@ -65,3 +65,6 @@ def test_learned_scores_cover_every_card_row(spark, sf001):
     flagged = [r.score for r in held if r.rule_finding]
     clean = [r.score for r in held if not r.rule_finding]
     assert flagged and clean and sum(flagged) / len(flagged) > sum(clean) / len(clean)
+    from tapsettle.operators.scoring import holdout_auc
+
+    assert holdout_auc(scored) > 0.6
