@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,16 +32,22 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written stages.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``; every
-    executor must see it, so a machine-local folder is never assumed.
+    executor must see it, so on a cluster a machine-local folder is never
+    assumed. Only a local-mode session without the setting gets a fresh
+    scratch folder of its own.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a folder every executor can reach"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: name a folder every executor can reach"
+                )
+            # One machine runs every task in local mode, so a scratch folder
+            # of this run is shared by all of them.
+            configured = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(configured)
         found = sc.getCheckpointDir()
     return found
