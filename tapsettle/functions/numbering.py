@@ -21,10 +21,6 @@ from tapsettle.session import shared_work_dir
 _PARTITION_BITS = 33
 
 
-def _target_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def with_sequence(
     df: DataFrame,
     order: list[Column],
@@ -36,12 +32,16 @@ def with_sequence(
 
     Rows equal in every ordering column take their numbers in an arbitrary
     but fixed order. ``start`` may be a column of a one-row-per-row value
-    (such as a broadcast high-water mark).
+    (such as a broadcast high-water mark). Without ``partitions`` adaptive
+    execution sizes the range partitions to the data (merging neighbours
+    keeps them in order).
     """
     shared_work_dir(df.sparkSession)
-    n = partitions or _target_partitions(df)
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    )
+    ranged = (
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_row_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
