@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsettle.functions.dates import as_date
@@ -129,3 +129,45 @@ def unknown_terminal_transactions(tx: DataFrame, terminals: DataFrame, merchants
             F.coalesce(F.col("_hit"), F.lit(False)).alias("case_variant"),
         )
     )
+
+
+#: Days without a download after which a terminal counts as silent.
+SILENT_DAYS = 3
+
+
+def terminal_activity_gaps(
+    feed: DataFrame, terminals: DataFrame, settlements: DataFrame, min_days: int = SILENT_DAYS
+) -> DataFrame:
+    """Terminals that stopped downloading for a while although their merchant was still paid.
+
+    Download days are made distinct per terminal first, so the window that
+    finds each silent stretch sees at most one row per terminal and day, never
+    one per transaction. A stretch counts when more than ``min_days`` calendar
+    days pass between two download days; payments to the terminal's merchant
+    dated strictly inside the stretch are counted.
+    """
+    days = (
+        feed.filter(F.col("terminal_id").isNotNull() & F.col("download_ts").isNotNull())
+        .select("terminal_id", F.to_date("download_ts").alias("day"))
+        .distinct()
+    )
+    per_terminal = Window.partitionBy("terminal_id").orderBy("day")
+    gaps = (
+        days.withColumn("gap_start", F.lag("day").over(per_terminal))
+        .withColumn("gap_days", F.datediff(F.col("day"), F.col("gap_start")))
+        .filter(F.col("gap_days") > min_days)
+        .select("terminal_id", "gap_start", F.col("day").alias("gap_end"), F.col("gap_days").cast("int").alias("gap_days"))
+    )
+    paid = (
+        settlements.filter(F.col("settle_date").isNotNull() & F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id", "settle_date")
+        .agg(F.count(F.lit(1)).alias("_payments"))
+    )
+    owned = gaps.join(distinct_owners(terminals), "terminal_id")
+    inside = (F.col("settle_date") > F.col("gap_start")) & (F.col("settle_date") < F.col("gap_end"))
+    return (
+        owned.join(paid, (owned["merchant_id"] == paid["merchant_id"]) & inside, "left")
+        .groupBy("terminal_id", owned["merchant_id"], "gap_start", "gap_end", "gap_days")
+        .agg(F.coalesce(F.sum("_payments"), F.lit(0)).cast("long").alias("payments_during_gap"))
+        .filter(F.col("payments_during_gap") > 0)
+    )

@@ -992,6 +992,25 @@ GROUP BY 1, 2
 """
 
 
+def terminal_activity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return monitoring.terminal_activity_gaps(t.txn_feed, t.terminals, t.settlement_history)
+
+
+TERMINAL_ACTIVITY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT terminal_id, download_ts::DATE AS day FROM txn_feed
+           WHERE terminal_id IS NOT NULL AND download_ts IS NOT NULL),
+g AS (SELECT terminal_id, lag(day) OVER (PARTITION BY terminal_id ORDER BY day) AS gap_start, day AS gap_end FROM d),
+gaps AS (SELECT terminal_id, gap_start, gap_end, (gap_end - gap_start)::INTEGER AS gap_days FROM g
+         WHERE gap_end - gap_start > 3),
+owners AS (SELECT DISTINCT terminal_id, merchant_id FROM terminals WHERE merchant_id IS NOT NULL)
+SELECT x.terminal_id, o.merchant_id, x.gap_start, x.gap_end, x.gap_days, count(*) AS payments_during_gap
+FROM gaps x JOIN owners o ON x.terminal_id = o.terminal_id
+JOIN settlement_history s ON s.merchant_id = o.merchant_id AND s.settle_date > x.gap_start AND s.settle_date < x.gap_end
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 # -- approximate ------------------------------------------------------------------------
 
 
