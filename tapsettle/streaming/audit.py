@@ -1,16 +1,17 @@
 """The card balance audit as a stream over the transactions table.
 
 Rows arrive in download order, so a late row can land anywhere in its card's
-history and change the finding of the row after it. State is kept per card
-and calendar month of the tap (``applyInPandasWithState``), so a very busy
-card's history is split over many state entries: each entry holds that
-month's rows, kept sorted. Each time a card-month receives rows, its findings
-are recomputed and emitted whole as a new version, together with a summary of
-its first row and its last new balance. The current findings are the latest
-version of every card-month, plus the checks of each month's first row
-against the last balance of the card's previous month, made when reading
-(a window over one summary row per card-month). Only card-months touched by a
-micro-batch are loaded from the state store.
+history and change the finding of the row after it. State is kept per
+*card group and calendar month of the tap* (``applyInPandasWithState``): a
+card group is a hash bucket of card ids, sized so that a few cards share an
+entry, and a very busy card's history is split over months. Each entry holds
+the sorted month histories of its cards. Each time an entry receives rows,
+the findings of its cards are recomputed and emitted whole as a new version,
+together with a summary of each card-month's first row and last new balance.
+The current findings are the latest version of every entry, plus the checks
+of each month's first row against the last balance of the card's previous
+month, made when reading (a window over one summary row per card-month).
+Only entries touched by a micro-batch are loaded from the state store.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tapsettle.session import configure, new_work_folder
 from tapsettle.sources.once import write_batch_once
 from tapsettle.sources.schemas import MONEY
+from tapsettle.sources.tables import table_path
 from tapsettle.streaming.sources import read_stream, run_to_end
 
 NO_BALANCE = Decimal("-1.00")
@@ -37,9 +39,10 @@ STATE_SCHEMA = StructType([StructField("history", StringType()), StructField("ve
 
 OUTPUT_SCHEMA = StructType(
     [
-        StructField("card_id", StringType()),
+        StructField("card_group", LongType()),
         StructField("bucket", StringType()),
         StructField("version", LongType()),
+        StructField("card_id", StringType()),
         StructField("finding", StringType()),
         StructField("transaction_nr", LongType()),
         StructField("transaction_ts", TimestampNTZType()),
@@ -53,6 +56,8 @@ OUTPUT_SCHEMA = StructType(
 #: Bucket of rows without a tap time: they sort after every dated row.
 UNDATED_BUCKET = "9999-12"
 SUMMARY = "_summary"
+#: Cards per state entry the group count aims for.
+CARDS_PER_GROUP = 8
 
 _FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value", "terminal_id", "download_ts"]
 
@@ -100,63 +105,69 @@ def _text(value) -> str | None:
     return str(value)
 
 
-def _audit_card_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    card_id, bucket = key
+def _row(nr, ts, old, amount, new, terminal, downloaded) -> list:
+    return [
+        None if nr is None or pd.isna(nr) else int(nr),
+        _text(ts),
+        _money(old),
+        _money(amount),
+        _money(new),
+        _text(terminal),
+        _text(downloaded),
+    ]
+
+
+def _audit_group_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    group, bucket = key
     if state.exists:
-        history_text, version = state.get
-        history = json.loads(history_text)
+        histories_text, version = state.get
+        histories = json.loads(histories_text)
     else:
-        history, version = [], 0
+        histories, version = {}, 0
+    touched = set()
     for pdf in batches:
-        nrs = pdf["transaction_nr"].tolist()
-        taps = pdf["transaction_ts"].tolist()
-        olds = pdf["card_old_value"].tolist()
-        amounts = pdf["amount"].tolist()
-        news = pdf["card_new_value"].tolist()
-        terminals = pdf["terminal_id"].tolist()
-        downloads = pdf["download_ts"].tolist()
-        for nr, ts, old, amount, new, terminal, downloaded in zip(nrs, taps, olds, amounts, news, terminals, downloads):
-            history.append(
-                [
-                    None if nr is None or pd.isna(nr) else int(nr),
-                    _text(ts),
-                    _money(old),
-                    _money(amount),
-                    _money(new),
-                    _text(terminal),
-                    _text(downloaded),
-                ]
-            )
-    history.sort(key=_history_key)
+        columns = [pdf[c].tolist() for c in ["card_id", *_FIELDS]]
+        for card, *fields in zip(*columns):
+            histories.setdefault(card, []).append(_row(*fields))
+            touched.add(card)
+    for card in touched:
+        histories[card].sort(key=_history_key)
     version += 1
-    state.update((json.dumps(history), version))
-    first = history[0]
-    rows = [(SUMMARY, first)] + card_findings(history)
+    state.update((json.dumps(histories), version))
+    out = []
+    for card, history in histories.items():
+        out.append((card, SUMMARY, history[0], history[-1][4]))
+        out.extend((card, kind, row, None) for kind, row in card_findings(history))
     yield pd.DataFrame(
         {
-            "card_id": [card_id] * len(rows),
-            "bucket": [bucket] * len(rows),
-            "version": [version] * len(rows),
-            "finding": [kind for kind, _ in rows],
-            "transaction_nr": [row[0] for _, row in rows],
-            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, row in rows],
-            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, row in rows],
-            "amount": [None if row[3] is None else Decimal(row[3]) for _, row in rows],
-            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, row in rows],
-            "last_new_value": [None if history[-1][4] is None else Decimal(history[-1][4])] + [None] * (len(rows) - 1),
+            "card_group": [group] * len(out),
+            "bucket": [bucket] * len(out),
+            "version": [version] * len(out),
+            "card_id": [card for card, _, _, _ in out],
+            "finding": [kind for _, kind, _, _ in out],
+            "transaction_nr": [row[0] for _, _, row, _ in out],
+            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, _, row, _ in out],
+            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, _, row, _ in out],
+            "amount": [None if row[3] is None else Decimal(row[3]) for _, _, row, _ in out],
+            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, _, row, _ in out],
+            "last_new_value": [None if last is None else Decimal(last) for _, _, _, last in out],
         }
     )
 
 
-def audit_stream(transactions: DataFrame) -> DataFrame:
-    """Per card-month findings versions from a stream of transaction rows."""
+def audit_stream(transactions: DataFrame, card_groups: int) -> DataFrame:
+    """Per (card group, month) findings versions from a stream of transaction rows.
+
+    ``card_groups`` must stay the same for the life of a checkpoint.
+    """
     month = F.coalesce(F.date_format("transaction_ts", "yyyy-MM"), F.lit(UNDATED_BUCKET))
+    group = F.pmod(F.xxhash64("card_id"), F.lit(card_groups))
     return (
         transactions.filter(F.col("card_id").isNotNull())
-        .select("card_id", month.alias("bucket"), *_FIELDS)
-        .groupBy("card_id", "bucket")
+        .select(group.alias("card_group"), month.alias("bucket"), "card_id", *_FIELDS)
+        .groupBy("card_group", "bucket")
         .applyInPandasWithState(
-            _audit_card_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+            _audit_group_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
         )
     )
 
@@ -164,8 +175,8 @@ def audit_stream(transactions: DataFrame) -> DataFrame:
 def current_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the latest version of every card-month, plus month-boundary checks."""
     rows = spark.read.parquet(folder).select(*[f.name for f in OUTPUT_SCHEMA.fields])
-    latest = rows.groupBy("card_id", "bucket").agg(F.max("version").alias("version"))
-    current = rows.join(latest, ["card_id", "bucket", "version"])
+    latest = rows.groupBy("card_group", "bucket").agg(F.max("version").alias("version"))
+    current = rows.join(latest, ["card_group", "bucket", "version"])
     inner = current.filter(F.col("finding") != SUMMARY)
     months = Window.partitionBy("card_id").orderBy("bucket")
     firsts = current.filter(F.col("finding") == SUMMARY).withColumn(
@@ -187,8 +198,15 @@ def current_findings(spark: SparkSession, folder: str) -> DataFrame:
     return inner.select(*columns).unionByName(boundary.select(*columns))
 
 
-def streaming_balance_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Audit ``loaded_txns`` as a stream; returns the findings over the whole stream."""
+def streaming_balance_audit(
+    spark: SparkSession, root: str, work: str | None = None, card_groups: int | None = None
+) -> DataFrame:
+    """Audit ``loaded_txns`` as a stream; returns the findings over the whole stream.
+
+    The state layout is sized from the cards stored when the stream starts
+    (about eight cards per entry) unless ``card_groups`` is given; a restart
+    from an existing checkpoint must use the same number.
+    """
     configure(spark)
     work = work or new_work_folder(spark, "balance-audit")
     out = os.path.join(work, "versions")
@@ -196,6 +214,12 @@ def streaming_balance_audit(spark: SparkSession, root: str, work: str | None = N
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out, batch_id)
 
-    writer = audit_stream(read_stream(spark, root, "loaded_txns")).writeStream.outputMode("update").foreachBatch(write)
+    cards = spark.read.parquet(table_path(root, "loaded_txns")).agg(F.approx_count_distinct("card_id")).collect()[0][0]
+    groups = card_groups or max(1, int(cards or 0) // CARDS_PER_GROUP)
+    writer = (
+        audit_stream(read_stream(spark, root, "loaded_txns"), groups)
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
+    )
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return current_findings(spark, out)

@@ -93,3 +93,19 @@ def test_hourly_takings_count_late_rows(spark, scratch):
     merchants = takings.streaming_merchant_takings(spark, root, os.path.join(scratch, "merchant"))
     by_day = {(r.merchant_id, r.tx_date): r.rows for r in merchants.collect()}
     assert by_day[(7, dt.date(2025, 2, 28))] == 3
+
+
+def test_stream_audit_resumes_from_its_checkpoint(spark, scratch):
+    table = os.path.join(scratch, "tx", "loaded_txns.parquet")
+    work = os.path.join(scratch, "audit")
+    loaded = []
+    for rows in [DAY1, DAY2]:
+        spark.createDataFrame([r + (None,) for r in rows], TABLES["loaded_txns"]).coalesce(1).write.mode("append").parquet(table)
+        loaded += [r + (None,) for r in rows]
+    stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work, card_groups=2).collect()
+    # The stream stops; a late download lands; the same checkpoint resumes.
+    spark.createDataFrame([r + (None,) for r in DAY3], TABLES["loaded_txns"]).coalesce(1).write.mode("append").parquet(table)
+    loaded += [r + (None,) for r in DAY3]
+    resumed = stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work, card_groups=2)
+    batch = audit.fraud_report(spark.createDataFrame(loaded, TABLES["loaded_txns"]))
+    assert bag(resumed.collect()) == bag(batch.collect())
