@@ -18,10 +18,9 @@ jobs over the whole table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,20 +86,19 @@ def transaction_features(tx: DataFrame) -> DataFrame:
 def fit_and_score(features: DataFrame) -> DataFrame:
     """Train on non-held-out cards and score every row.
 
-    The scaled training rows are cached for the optimiser's passes and
-    released once the model is fitted.
+    The regression standardises the features itself. The assembled training
+    rows are cached for the optimiser's passes and released once the model
+    is fitted.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    prepared = Pipeline(stages=[assembler, scaler]).fit(features.filter(~F.col("holdout")))
-    training = prepared.transform(features.filter(~F.col("holdout"))).select("features", "label").persist()
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    training = assembler.transform(features.filter(~F.col("holdout"))).select("features", "label").persist()
     try:
         model = LogisticRegression(
-            maxIter=30, regParam=0.01, tol=1e-5, labelCol="label", featuresCol="features"
+            maxIter=30, regParam=0.01, tol=1e-5, standardization=True, labelCol="label", featuresCol="features"
         ).fit(training)
     finally:
         training.unpersist()
-    scored = model.transform(prepared.transform(features))
+    scored = model.transform(assembler.transform(features))
     return scored.select(
         "transaction_nr",
         "card_id",
