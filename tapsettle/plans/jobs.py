@@ -513,8 +513,8 @@ WHERE s.settle_date = DATE '2025-03-14'
 """
 
 
-def deskbank_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return reports.deskbank_details(_day_payments(_tables(spark, root), day))
+def deskbank_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    return reports.deskbank_details(_day_payments(_tables(spark, root), day), compat)
 
 
 # Number text as printed: no trailing fractional zeros, no leading zero.
@@ -532,8 +532,8 @@ FROM {_DAY_PAYMENTS}
 """
 
 
-def deskbank_header_footer(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return reports.deskbank_header_footer(_day_payments(_tables(spark, root), day), day)
+def deskbank_header_footer(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    return reports.deskbank_header_footer(_day_payments(_tables(spark, root), day), day, compat)
 
 
 DESKBANK_HEADER_FOOTER_SQL = f"""
@@ -548,8 +548,8 @@ FROM {_DAY_PAYMENTS}
 """
 
 
-def summary_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
-    return reports.summary_details(_day_payments(_tables(spark, root), day))
+def summary_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    return reports.summary_details(_day_payments(_tables(spark, root), day), compat)
 
 
 SUMMARY_DETAILS_SQL = f"""
@@ -561,10 +561,15 @@ FROM {_DAY_PAYMENTS}
 """
 
 
-def deskbank_file(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, out_dir: str | None = None) -> DataFrame:
-    """Write the day's bank payment file; returns ``(line_no, line)`` of what was written."""
+def deskbank_file(
+    spark: SparkSession, root: str, day: dt.date = REPORT_DAY, out_dir: str | None = None, compat: bool = True
+) -> DataFrame:
+    """Write the day's bank payment file; returns ``(line_no, line)`` of what was written.
+
+    ``compat=False`` writes the corrected layout a bank can process.
+    """
     t = _tables(spark, root)
-    lines = reports.ordered_lines(reports.deskbank_file_lines(_day_payments(t, day), day))
+    lines = reports.ordered_lines(reports.deskbank_file_lines(_day_payments(t, day), day, compat))
     name = reports.report_file_names(day)["bank_file"]
     folder = out_dir or new_work_folder(spark, "files")
     write_text_file(lines, f"{folder}/{name}")
@@ -572,12 +577,17 @@ def deskbank_file(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, out
 
 
 def summary_report(
-    spark: SparkSession, root: str, day: dt.date = REPORT_DAY, dispatch: dt.date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    day: dt.date = REPORT_DAY,
+    dispatch: dt.date | None = None,
+    out_dir: str | None = None,
+    compat: bool = True,
 ) -> DataFrame:
     """Write the day's printed summary; returns ``(line_no, line)`` of what was written."""
     t = _tables(spark, root)
     lines = reports.ordered_lines(
-        reports.summary_report_lines(_day_payments(t, day), t.payer_org, day, dispatch or day)
+        reports.summary_report_lines(_day_payments(t, day), t.payer_org, day, dispatch or day, compat)
     )
     name = reports.report_file_names(day)["report"]
     folder = out_dir or new_work_folder(spark, "files")
@@ -586,7 +596,12 @@ def summary_report(
 
 
 def daily_banking_summary(
-    spark: SparkSession, root: str, day: dt.date = REPORT_DAY, dispatch: dt.date | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    day: dt.date = REPORT_DAY,
+    dispatch: dt.date | None = None,
+    out_dir: str | None = None,
+    compat: bool = True,
 ) -> DataFrame:
     """Write both files for one settlement date, changing no table.
 
@@ -600,8 +615,8 @@ def daily_banking_summary(
         folder = out_dir or new_work_folder(spark, "files")
         # Numbered lines are already materialised once; the files and the
         # returned rows are read from that, not recomputed from the tables.
-        bank = reports.ordered_lines(reports.deskbank_file_lines(payments, day))
-        report = reports.ordered_lines(reports.summary_report_lines(payments, t.payer_org, day, dispatch or day))
+        bank = reports.ordered_lines(reports.deskbank_file_lines(payments, day, compat))
+        report = reports.ordered_lines(reports.summary_report_lines(payments, t.payer_org, day, dispatch or day, compat))
         write_text_file(bank, f"{folder}/{names['bank_file']}")
         write_text_file(report, f"{folder}/{names['report']}")
     finally:
