@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 
 def as_date(day: dt.date | str) -> dt.date:
-    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+    """A date from a date, an ISO text (``2025-03-14``) or ``DD-MON-YYYY`` (``14-MAR-2025``)."""
+    if isinstance(day, dt.datetime):
+        return day.date()
+    if isinstance(day, dt.date):
+        return day
+    try:
+        return dt.date.fromisoformat(day)
+    except ValueError:
+        return dt.datetime.strptime(day.strip().title(), "%d-%b-%Y").date()
 
 
 def ntz(value: dt.datetime) -> Column:

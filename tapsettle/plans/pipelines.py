@@ -197,3 +197,32 @@ def settle_with_restart(
     daily_settlement(store, now)
     return published_payments(store, now.date())
 
+
+
+def banking_files(
+    store: SettlementStore,
+    out_dir: str,
+    day: dt.date | str,
+    dispatch: dt.date | str | None = None,
+    compat: bool = True,
+) -> dict[str, str]:
+    """Write the bank payment file and the printed summary for one settlement date.
+
+    Reads the store's published payments and changes no table. The joined
+    payments are materialised once and shared by both files. Returns the
+    paths written.
+    """
+    from tapsettle.operators import reports
+    from tapsettle.sources.files import write_text_file
+
+    d = as_date(day)
+    payments = reports.settlements_for_date(store.settlements(), store.inputs.merchants, d).checkpoint(eager=True)
+    names = reports.report_file_names(d)
+    bank = reports.ordered_lines(reports.deskbank_file_lines(payments, d, compat))
+    report = reports.ordered_lines(
+        reports.summary_report_lines(payments, store.inputs.payer_org, d, as_date(dispatch or d), compat)
+    )
+    return {
+        "bank_file": write_text_file(bank, f"{out_dir}/{names['bank_file']}"),
+        "report": write_text_file(report, f"{out_dir}/{names['report']}"),
+    }

@@ -134,3 +134,21 @@ def test_corrected_bank_file_layout(spark, store):
         + "032-797   001005SMARTCARD TRANS   00000000"
     )
     assert lines[2] == "7999-999" + " " * 12 + "0" * 10 + "0000001250" * 2 + " " * 24 + "000001"
+
+
+def test_banking_files_from_the_store(spark, store, scratch):
+    pipelines.daily_settlement(store, dt.datetime(2018, 4, 4, 20, 0, 0))
+    paths = pipelines.banking_files(store, os.path.join(scratch, "outbox"), "04-APR-2018")
+    with open(paths["bank_file"], encoding="utf-8") as fh:
+        assert fh.read() == scenario.BANK_FILE_0404
+    with open(paths["report"], encoding="utf-8") as fh:
+        assert fh.read() == scenario.REPORT_0404
+
+
+def test_single_merchant_day_total_is_null_without_takings(spark, store):
+    from tapsettle.operators.inspect import merchant_total_on
+
+    pipelines.feed_ingest(store)
+    tx, t, m = store.transactions(), store.inputs.terminals, store.inputs.merchants
+    assert merchant_total_on(tx, t, m, "03-Apr-2018", 1).collect()[0][0] == Decimal("12.50")
+    assert merchant_total_on(tx, t, m, "03-APR-2018", 4).collect()[0][0] is None
