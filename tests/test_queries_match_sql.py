@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what DuckDB returns for it."""
+"""Every query with a SQL statement of its result returns exactly what DuckDB returns for that SQL."""
 
 from __future__ import annotations
 

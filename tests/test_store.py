@@ -57,6 +57,7 @@ def test_counter_overflow_stops_the_run(spark, scratch):
 
     from tapsettle.sources.schemas import SETTLEMENTS
 
+    # A made-up earlier payment whose counter is already at the last seven-digit value.
     history = [(dt.date(2018, 4, 1), 9, "Old", "040120189999999", Decimal("1.00"))]
     spark.createDataFrame(history, SETTLEMENTS).write.mode("overwrite").parquet(os.path.join(root, "settlement_history.parquet"))
     store = SettlementStore(spark, root, os.path.join(scratch, "work"))
