@@ -58,6 +58,7 @@ _DMIN = "(SELECT CASE WHEN count(*) = 1 THEN max(value) END FROM settle_params W
 
 
 def unsettled_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored transaction no payment has stamped yet, of any age or status."""
     return settle_ops.unsettled(_tables(spark, root).loaded_txns)
 
 
@@ -65,6 +66,7 @@ UNSETTLED_TRANSACTIONS_SQL = "SELECT * FROM loaded_txns WHERE lodge_ref IS NULL"
 
 
 def month_to_date_transactions(spark: SparkSession, root: str, run_date: dt.date = dt.date(2025, 3, 20)) -> DataFrame:
+    """Transactions tapped on or after the first day of the run date's month (no upper bound)."""
     return inspect.month_to_date_transactions(_tables(spark, root).loaded_txns, run_date)
 
 
@@ -72,6 +74,7 @@ MONTH_TO_DATE_TRANSACTIONS_SQL = "SELECT * FROM loaded_txns WHERE transaction_ts
 
 
 def pending_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that were totalled but never given a lodgement reference."""
     return inspect.pending_settlements(_tables(spark, root).settlement_history)
 
 
@@ -79,6 +82,7 @@ PENDING_SETTLEMENTS_SQL = "SELECT * FROM settlement_history WHERE lodge_ref IS N
 
 
 def attribute_to_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction joined to every merchant that owns its terminal, as settlement counts it."""
     t = _tables(spark, root)
     return attribution.attribute_to_merchant(t.loaded_txns, t.terminals, t.merchants)
 
@@ -91,6 +95,7 @@ FROM loaded_txns x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
 
 
 def merchant_transactions(spark: SparkSession, root: str, merchant_ids: tuple[int, ...] = (900001,)) -> DataFrame:
+    """Transactions taken on any terminal of the given merchants, each listed once."""
     t = _tables(spark, root)
     return attribution.merchant_transactions(t.loaded_txns, t.terminals, t.merchants, list(merchant_ids))
 
@@ -103,6 +108,7 @@ SELECT * FROM loaded_txns WHERE terminal_id IN (
 
 
 def card_history(spark: SparkSession, root: str, card_id: str = "30000000008800321") -> DataFrame:
+    """One card's transactions, numbered oldest first."""
     return inspect.card_history(_tables(spark, root).loaded_txns, card_id)
 
 
@@ -113,6 +119,7 @@ FROM loaded_txns WHERE card_id = '30000000008800321'
 
 
 def transactions_by_card(spark: SparkSession, root: str) -> DataFrame:
+    """The whole transactions table numbered by card, then history order, for audit listings."""
     return inspect.transactions_by_card(_tables(spark, root).loaded_txns)
 
 
@@ -124,6 +131,7 @@ FROM loaded_txns
 
 
 def distinct_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every card id in the transactions table once (NULL included)."""
     return inspect.distinct_cards(_tables(spark, root).loaded_txns)
 
 
@@ -131,6 +139,7 @@ DISTINCT_CARDS_SQL = "SELECT DISTINCT card_id FROM loaded_txns"
 
 
 def distinct_card_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of different card ids used."""
     return inspect.distinct_card_count(_tables(spark, root).loaded_txns)
 
 
@@ -138,6 +147,7 @@ DISTINCT_CARD_COUNT_SQL = "SELECT count(DISTINCT card_id) AS cards FROM loaded_t
 
 
 def card_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per card: transactions, spend, refunds, first and last tap, terminals used and the latest balance."""
     return inspect.card_summary(_tables(spark, root).loaded_txns)
 
 
@@ -153,6 +163,7 @@ FROM loaded_txns WHERE card_id IS NOT NULL GROUP BY card_id
 
 
 def lodgement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Amount and number of transactions stamped with each lodgement reference."""
     return inspect.lodgement_totals(_tables(spark, root).loaded_txns)
 
 
@@ -163,6 +174,7 @@ FROM loaded_txns WHERE lodge_ref IS NOT NULL GROUP BY lodge_ref
 
 
 def merchant_daily_total(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Each merchant's takings on one tap date, settled or not."""
     t = _tables(spark, root)
     return inspect.merchant_daily_total(t.loaded_txns, t.terminals, t.merchants, day)
 
@@ -176,6 +188,7 @@ GROUP BY o.merchant_id
 
 
 def active_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants (id and account title) with at least one row in the source feed."""
     t = _tables(spark, root)
     return inspect.active_merchants(t.txn_feed, t.terminals, t.merchants)
 
@@ -193,6 +206,7 @@ WHERE m.merchant_id IN (SELECT t.merchant_id FROM terminals t
 def settlement_minimum(
     spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 2), last: dt.date = dt.date(2025, 4, 30)
 ) -> DataFrame:
+    """The payout threshold a run applies on each date: 0 on a month's last day, else the daily minimum."""
     return settle_ops.settlement_minimum(_tables(spark, root).settle_params, first, last)
 
 
@@ -205,6 +219,7 @@ WHERE (SELECT count(*) FROM settle_params WHERE parameter_id = 'DMIN') = 1
 
 
 def settle_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Preview of a run's payouts: unsettled totals per merchant strictly above the daily minimum."""
     t = _tables(spark, root)
     return settle_ops.settle_merchants(t.loaded_txns, t.terminals, t.merchants, _dmin_or_none(t))
 
@@ -219,6 +234,7 @@ HAVING sum(x.amount) > {_DMIN}
 
 
 def held_back_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants whose unsettled total stays at or below the minimum and carries forward."""
     t = _tables(spark, root)
     return settle_ops.held_back_merchants(t.loaded_txns, t.terminals, t.merchants, _dmin_or_none(t))
 
@@ -234,6 +250,7 @@ HAVING sum(x.amount) <= {_DMIN}
 
 
 def settle_month_end(spark: SparkSession, root: str, run_date: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """Month-end sweep: every merchant with a positive unsettled total is paid."""
     t = _tables(spark, root)
     minimum = settle_ops.minimum_for(run_date, _dmin_or_none(t))
     due = settle_ops.settle_merchants(t.loaded_txns, t.terminals, t.merchants, minimum)
@@ -250,6 +267,7 @@ GROUP BY o.merchant_id, o.last_name HAVING sum(x.amount) > 0
 
 
 def settle_by_download_date(spark: SparkSession, root: str) -> DataFrame:
+    """Unsettled totals per merchant and download day, above the daily minimum."""
     t = _tables(spark, root)
     return settle_ops.settle_by_download_date(t.loaded_txns, t.terminals, t.merchants, _dmin_or_none(t))
 
@@ -265,6 +283,7 @@ HAVING sum(x.amount) > {_DMIN}
 
 
 def settle_prior_months(spark: SparkSession, root: str, run_date: dt.date = RUN_CLOCK.date()) -> DataFrame:
+    """Sweep of unsettled rows tapped before the run's month, paying every positive total."""
     t = _tables(spark, root)
     return settle_ops.settle_prior_months(t.loaded_txns, t.terminals, t.merchants, run_date)
 
@@ -280,6 +299,7 @@ GROUP BY o.merchant_id, o.last_name HAVING sum(x.amount) > 0
 def replay_settlements(
     spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 2), last: dt.date = dt.date(2025, 3, 31)
 ) -> DataFrame:
+    """Backfill: the payments one daily run per day over a date range makes, balances carrying forward."""
     t = _tables(spark, root)
     dmin = _dmin_or_none(t)
     return replay_ops.replay_settlements(t.loaded_txns, t.terminals, t.merchants, dmin, first, last)
@@ -291,6 +311,7 @@ def replay_settlements(
 def run_guard(
     spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 1), last: dt.date = RUN_CLOCK.date()
 ) -> DataFrame:
+    """Per date, the successful runs that ended that day and whether settlement is blocked."""
     return ledger.run_guard(_tables(spark, root).run_ledger, first, last)
 
 
@@ -303,6 +324,7 @@ GROUP BY d
 
 
 def last_run_end(spark: SparkSession, root: str) -> DataFrame:
+    """Latest end time of any run."""
     return ledger.last_run_end(_tables(spark, root).run_ledger)
 
 
@@ -310,6 +332,7 @@ LAST_RUN_END_SQL = "SELECT max(run_end) AS last_end FROM run_ledger"
 
 
 def open_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that started and never finished."""
     return ledger.open_runs(_tables(spark, root).run_ledger)
 
 
@@ -317,6 +340,7 @@ OPEN_RUNS_SQL = "SELECT run_id, run_start, outcome, remarks FROM run_ledger WHER
 
 
 def run_history_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of run start: attempts, successes, failures, open runs, first start and last end."""
     return ledger.run_history_by_day(_tables(spark, root).run_ledger)
 
 
@@ -333,6 +357,7 @@ FROM run_ledger GROUP BY run_start::DATE
 def missed_settlement_days(
     spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 2), last: dt.date = RUN_CLOCK.date()
 ) -> DataFrame:
+    """Days on which no run succeeded, with the attempts started that day."""
     return ledger.missed_settlement_days(_tables(spark, root).run_ledger, first, last)
 
 
@@ -348,6 +373,7 @@ WHERE NOT EXISTS (SELECT 1 FROM run_ledger r WHERE r.outcome = 'SUCCESS' AND r.r
 
 
 def lodgement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each referenced payment against the transactions stamped with it, plus orphan references."""
     t = _tables(spark, root)
     return reconcile.lodgement_reconciliation(t.settlement_history, t.loaded_txns)
 
@@ -369,6 +395,7 @@ FROM lodged l WHERE l.lodge_ref NOT IN (SELECT lodge_ref FROM settlement_history
 
 
 def merchant_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: paid, pending, stamped and still unsettled amounts."""
     t = _tables(spark, root)
     return reconcile.merchant_position(t.settlement_history, t.loaded_txns, t.terminals)
 
@@ -393,6 +420,7 @@ FROM paid p FULL JOIN owned w ON p.merchant_id = w.merchant_id
 
 
 def double_payment_check(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants paid more than once on one settlement date, with the references used."""
     return reconcile.double_payment_check(_tables(spark, root).settlement_history)
 
 
@@ -405,6 +433,7 @@ GROUP BY merchant_id, settle_date HAVING count(*) >= 2
 
 
 def lodge_ref_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """References given to more than one payment."""
     return reconcile.lodge_ref_collisions(_tables(spark, root).settlement_history)
 
 
@@ -415,6 +444,7 @@ FROM settlement_history WHERE lodge_ref IS NOT NULL GROUP BY lodge_ref HAVING co
 
 
 def next_lodge_counter(spark: SparkSession, root: str) -> DataFrame:
+    """Highest lodgement counter in use, the next one and the headroom before seven digits overflow."""
     return reconcile.next_lodge_counter(_tables(spark, root).settlement_history)
 
 
@@ -426,6 +456,7 @@ SELECT highest, highest + 1 AS next_counter, 9999999 - highest AS headroom FROM
 
 
 def daily_payout_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per settlement date: payments, merchants paid and amount."""
     return reconcile.daily_payout_totals(_tables(spark, root).settlement_history)
 
 
@@ -437,6 +468,7 @@ FROM settlement_history WHERE settle_date IS NOT NULL GROUP BY settle_date
 
 
 def top_merchants_by_paid_amount(spark: SparkSession, root: str) -> DataFrame:
+    """The ten merchants paid the most under issued references."""
     return reconcile.top_merchants_by_paid_amount(_tables(spark, root).settlement_history)
 
 
@@ -449,6 +481,7 @@ ORDER BY rank LIMIT 10
 
 
 def daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per settlement date: amount paid against the amount its references stamped."""
     t = _tables(spark, root)
     return reconcile.daily_reconciliation(t.settlement_history, t.loaded_txns)
 
@@ -466,6 +499,7 @@ WHERE s.settle_date IS NOT NULL GROUP BY s.settle_date
 
 
 def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: stamped transactions paid and the average and longest days from tap to payment."""
     t = _tables(spark, root)
     return reconcile.settlement_lag(t.settlement_history, t.loaded_txns, t.terminals)
 
@@ -492,6 +526,7 @@ def _day_payments(t: Tables, day: dt.date) -> DataFrame:
 
 
 def settlements_for_date(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """One day's payments with each merchant's current name and bank details."""
     return _day_payments(_tables(spark, root), day)
 
 
@@ -503,6 +538,7 @@ WHERE s.settle_date = DATE '2025-03-14'
 
 
 def control_totals(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Count and sum of one day's payments, the control figures of both files."""
     return reports.control_totals(_day_payments(_tables(spark, root), day))
 
 
@@ -514,6 +550,7 @@ WHERE s.settle_date = DATE '2025-03-14'
 
 
 def deskbank_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    """The payment records of one day's bank file, one fixed-width line per payment."""
     return reports.deskbank_details(_day_payments(_tables(spark, root), day), compat)
 
 
@@ -533,6 +570,7 @@ FROM {_DAY_PAYMENTS}
 
 
 def deskbank_header_footer(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    """The header and control footer records of one day's bank file."""
     return reports.deskbank_header_footer(_day_payments(_tables(spark, root), day), day, compat)
 
 
@@ -549,6 +587,7 @@ FROM {_DAY_PAYMENTS}
 
 
 def summary_details(spark: SparkSession, root: str, day: dt.date = REPORT_DAY, compat: bool = True) -> DataFrame:
+    """The merchant lines of one day's printed summary."""
     return reports.summary_details(_day_payments(_tables(spark, root), day), compat)
 
 
@@ -630,6 +669,7 @@ def daily_banking_summary(
 
 
 def previous_card_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each card transaction with the new balance of the card's previous transaction."""
     return audit.previous_card_balance(_tables(spark, root).loaded_txns)
 
 
@@ -641,6 +681,7 @@ FROM loaded_txns WHERE card_id IS NOT NULL
 
 
 def balance_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose old balance differs from the card's previous new balance."""
     return audit.balance_continuity_breaks(_tables(spark, root).loaded_txns)
 
 
@@ -654,6 +695,7 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00
 
 
 def balance_arithmetic_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose old balance minus amount is not the new balance."""
     return audit.balance_arithmetic_errors(_tables(spark, root).loaded_txns)
 
 
@@ -667,6 +709,7 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00
 
 
 def card_topups(spark: SparkSession, root: str) -> DataFrame:
+    """Per card: balance rises (top-ups) and falls (missing money) between taps."""
     return audit.card_topups(_tables(spark, root).loaded_txns)
 
 
@@ -710,6 +753,7 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00 AND card_old_value
 
 
 def fraud_findings_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected audit: no -1.00 marker, arithmetic checked on every row."""
     return audit.fraud_report(_tables(spark, root).loaded_txns, compat=False)
 
 
@@ -724,6 +768,7 @@ FROM loaded_txns WHERE card_old_value - amount <> card_new_value
 
 
 def fraud_findings_by_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Audit findings counted per merchant of the terminal that took the payment."""
     t = _tables(spark, root)
     return audit.fraud_findings_by_merchant(t.loaded_txns, t.terminals)
 
@@ -751,6 +796,7 @@ GROUP BY o.merchant_id
 
 
 def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append every feed row whose number is not stored yet; returns the rows appended."""
     configure(spark)
     return pipelines.feed_ingest(SettlementStore.fresh(spark, root))
 
@@ -763,6 +809,7 @@ WHERE transaction_nr IS NULL
 
 
 def ingest_for_date(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 4, 3)) -> DataFrame:
+    """As feed_ingest, for rows tapped on one date only."""
     configure(spark)
     return pipelines.feed_ingest(SettlementStore.fresh(spark, root), day)
 
@@ -774,6 +821,7 @@ WHERE transaction_ts >= TIMESTAMP '2025-04-03' AND transaction_ts < TIMESTAMP '2
 
 
 def number_new_rows(spark: SparkSession, root: str, loaded_at: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """New feed rows numbered after the rows already stored, with their load time."""
     t = _tables(spark, root)
     stored = t.loaded_txns
     new = ingest_ops.new_feed_rows(t.txn_feed, stored)
@@ -792,6 +840,7 @@ FROM ({FEED_INGEST_SQL})
 
 
 def changed_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows re-sent under a stored number but with different content."""
     t = _tables(spark, root)
     return ingest_ops.changed_resends(t.txn_feed, t.loaded_txns)
 
@@ -811,6 +860,7 @@ WHERE f.transaction_nr IN (SELECT transaction_nr FROM loaded_txns)
 
 
 def ingest_gap_by_download_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per download day: feed rows, rows already loaded and rows still waiting."""
     t = _tables(spark, root)
     return ingest_ops.ingest_gap_by_download_day(t.txn_feed, t.loaded_txns)
 
@@ -829,6 +879,7 @@ FROM f GROUP BY download_day
 
 
 def late_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows downloaded more than a week after the tap, and whether they cross a month."""
     return ingest_ops.late_transactions(_tables(spark, root).txn_feed)
 
 
@@ -865,6 +916,7 @@ def record_run(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) ->
 
 
 def settlement_rerun_after_stop(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """A run stopped part way, restarted and run again: what is published for the day."""
     configure(spark)
     try:
         return pipelines.settle_with_restart(SettlementStore.fresh(spark, root), now)
@@ -873,6 +925,7 @@ def settlement_rerun_after_stop(spark: SparkSession, root: str, now: dt.datetime
 
 
 def month_to_date_settlement(spark: SparkSession, root: str, run_date: dt.date = RUN_CLOCK.date()) -> DataFrame:
+    """Variant run paying current-month unsettled takings above 7.75 with ten-digit counters."""
     configure(spark)
     return pipelines.month_to_date_settlement(SettlementStore.fresh(spark, root), run_date).payments
 
@@ -899,15 +952,18 @@ def feed_validation(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def merchant_master_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant rows that would break settlement, the bank file or the report."""
     return quality.merchant_master_issues(_tables(spark, root).merchants)
 
 
 def terminal_master_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals that make attribution ambiguous or impossible."""
     t = _tables(spark, root)
     return quality.terminal_master_issues(t.terminals, t.merchants)
 
 
 def duplicate_transaction_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers stored more than once, and whether the copies agree."""
     return quality.duplicate_transaction_numbers(_tables(spark, root).loaded_txns)
 
 
@@ -921,6 +977,7 @@ FROM loaded_txns WHERE transaction_nr IS NOT NULL GROUP BY transaction_nr HAVING
 
 
 def unknown_terminal_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Takings on terminals that lead to no known merchant, per terminal."""
     t = _tables(spark, root)
     return monitoring.unknown_terminal_transactions(t.loaded_txns, t.terminals, t.merchants)
 
@@ -939,6 +996,7 @@ GROUP BY x.terminal_id
 
 
 def error_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Money per status and error code, and how much of it was paid anyway."""
     return monitoring.error_status_summary(_tables(spark, root).loaded_txns)
 
 
@@ -951,6 +1009,7 @@ FROM loaded_txns GROUP BY status, error_code
 
 
 def unsettled_aging(spark: SparkSession, root: str, as_of: dt.date = RUN_CLOCK.date()) -> DataFrame:
+    """Unsettled rows and amounts per merchant and age bucket since download."""
     t = _tables(spark, root)
     return monitoring.unsettled_aging(t.loaded_txns, t.terminals, as_of)
 
@@ -968,6 +1027,7 @@ GROUP BY 1, 2
 
 
 def terminal_daily_takings(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, amount and distinct cards per terminal and tap date."""
     return monitoring.terminal_daily_takings(_tables(spark, root).loaded_txns)
 
 
@@ -979,6 +1039,7 @@ FROM loaded_txns GROUP BY terminal_id, transaction_ts::DATE
 
 
 def top_terminals_by_takings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terminals taking the most money."""
     return monitoring.top_terminals_by_takings(_tables(spark, root).loaded_txns)
 
 
@@ -991,6 +1052,7 @@ ORDER BY rank LIMIT 10
 
 
 def merchant_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant and tap month: takings, the part stamped as paid and the part still open."""
     t = _tables(spark, root)
     return monitoring.merchant_monthly_statement(t.loaded_txns, t.terminals)
 
@@ -1008,6 +1070,7 @@ GROUP BY 1, 2
 
 
 def terminal_activity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches without downloads from a terminal while its merchant was still paid."""
     t = _tables(spark, root)
     return monitoring.terminal_activity_gaps(t.txn_feed, t.terminals, t.settlement_history)
 
@@ -1030,15 +1093,18 @@ GROUP BY 1, 2, 3, 4, 5
 
 
 def approx_daily_active_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cards per tap date across the network."""
     return approx_ops.approx_daily_active_cards(_tables(spark, root).txn_feed)
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cards per merchant and tap date."""
     t = _tables(spark, root)
     return approx_ops.approx_distinct_cards_per_merchant(t.loaded_txns, t.terminals)
 
 
 def approx_amount_quantiles_per_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile payment amount per merchant."""
     t = _tables(spark, root)
     return approx_ops.approx_amount_quantiles_per_merchant(t.loaded_txns, t.terminals)
 
