@@ -152,3 +152,18 @@ def test_single_merchant_day_total_is_null_without_takings(spark, store):
     tx, t, m = store.transactions(), store.inputs.terminals, store.inputs.merchants
     assert merchant_total_on(tx, t, m, "03-Apr-2018", 1).collect()[0][0] == Decimal("12.50")
     assert merchant_total_on(tx, t, m, "03-APR-2018", 4).collect()[0][0] is None
+
+
+def test_corrected_summary_report(spark, store):
+    day = dt.date(2018, 4, 4)
+    pipelines.daily_settlement(store, dt.datetime(2018, 4, 4, 20, 0, 0))
+    payments = reports.settlements_for_date(store.settlements(), store.inputs.merchants, day)
+    lines = [
+        r.line
+        for r in reports.ordered_lines(
+            reports.summary_report_lines(payments, store.inputs.payer_org, day, day, compat=False)
+        ).orderBy("line_no").collect()
+    ]
+    assert lines[5] == "1             Adams                           062-001123456789                 12.5"
+    assert lines[6] == "              SMARTCARD ORG                   032-797001005          12.5          "
+    assert lines[9] == "Deskbank file name : 13029285_DS_04042018.dat"
