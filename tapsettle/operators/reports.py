@@ -292,10 +292,14 @@ class PayerError(ValueError):
 
 def single_payer(payer: DataFrame) -> tuple[str | None, str | None, str | None]:
     """Title, branch code and account of the one paying organisation."""
-    rows = payer.select("account_title", "bank_bsb", "bank_account").limit(2).collect()
-    if len(rows) != 1:
-        raise PayerError(f"expected one paying organisation, found {len(rows)}")
-    r = rows[0]
+    r = payer.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("account_title").alias("account_title"),
+        F.first("bank_bsb").alias("bank_bsb"),
+        F.first("bank_account").alias("bank_account"),
+    ).collect()[0]
+    if r["n"] != 1:
+        raise PayerError(f"expected one paying organisation, found {r['n']}")
     return r["account_title"], r["bank_bsb"], r["bank_account"]
 
 

@@ -28,12 +28,16 @@ def daily_minimum(params: DataFrame) -> Decimal | None:
 
     Only the (tiny) matching parameter rows reach the driver.
     """
-    rows = params.filter(F.col("parameter_id") == DAILY_MINIMUM_KEY).select("value").limit(2).collect()
-    if len(rows) != 1:
+    found = (
+        params.filter(F.col("parameter_id") == DAILY_MINIMUM_KEY)
+        .agg(F.count(F.lit(1)).alias("n"), F.first("value").alias("value"))
+        .collect()[0]
+    )
+    if found["n"] != 1:
         raise SettlementConfigError(
-            f"expected one {DAILY_MINIMUM_KEY} parameter, found {len(rows)}"
+            f"expected one {DAILY_MINIMUM_KEY} parameter, found {found['n']}"
         )
-    return rows[0]["value"]
+    return found["value"]
 
 
 def minimum_for(run_date: dt.date | str, dmin: Decimal | None) -> Decimal | None:
@@ -60,7 +64,7 @@ def settlement_minimum(params: DataFrame, first: dt.date | str, last: dt.date |
     try:
         dmin = daily_minimum(params)
     except SettlementConfigError:
-        return days.limit(0).select("run_date", F.lit(None).cast(MONEY).alias("minimum"))
+        return days.filter(F.lit(False)).select("run_date", F.lit(None).cast(MONEY).alias("minimum"))
     month_end = F.col("run_date") == F.last_day("run_date")
     return days.select(
         "run_date",
@@ -108,7 +112,7 @@ def settle_merchants(
     """Merchants whose unsettled total is strictly above ``minimum``."""
     totals = merchant_totals(tx, terminals, merchants)
     if minimum is None:
-        return totals.limit(0).select("merchant_id", "merchant_name", "total_amount")
+        return totals.filter(F.lit(False)).select("merchant_id", "merchant_name", "total_amount")
     return totals.filter(F.col("total_amount") > F.lit(minimum).cast(MONEY)).select(
         "merchant_id", "merchant_name", "total_amount"
     )
@@ -120,7 +124,9 @@ def held_back_merchants(
     """Merchants whose unsettled total is at most ``minimum`` and carries forward."""
     totals = merchant_totals(tx, terminals, merchants)
     if minimum is None:
-        return totals.limit(0)
+        return totals.filter(F.lit(False)).select(
+            "merchant_id", "merchant_name", "total_amount", "unsettled_rows", "oldest_ts"
+        )
     return totals.filter(F.col("total_amount") <= F.lit(minimum).cast(MONEY)).select(
         "merchant_id", "merchant_name", "total_amount", "unsettled_rows", "oldest_ts"
     )
@@ -134,7 +140,7 @@ def settle_by_download_date(
         tx, terminals, merchants, by=[F.to_date("download_ts").alias("download_date")]
     )
     if minimum is None:
-        return totals.limit(0).select("merchant_id", "merchant_name", "download_date", "total_amount")
+        return totals.filter(F.lit(False)).select("merchant_id", "merchant_name", "download_date", "total_amount")
     return totals.filter(F.col("total_amount") > F.lit(minimum).cast(MONEY)).select(
         "merchant_id", "merchant_name", "download_date", "total_amount"
     )

@@ -911,7 +911,7 @@ def record_run(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) ->
     try:
         entry = pipelines.daily_settlement(store, now).ledger_entry
     except settle_ops.SettlementConfigError:
-        return store.run_ledger().limit(0)
+        return store.run_ledger().filter(F.lit(False))
     return store.run_ledger().filter(F.col("run_id") == F.lit(entry["run_id"]))
 
 

@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
 def completed(spark: SparkSession, folder: str) -> bool:
     """True when a completed Spark write exists anywhere directly under ``folder``."""
     fs, jvm = _fs(spark, folder)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tapsettle.session import new_work_folder
+from tapsettle.sources.once import exists
 from tapsettle.sources.schemas import COMMITS, RUN_LEDGER, SETTLEMENTS, TRANSACTIONS
 from tapsettle.sources.tables import Tables
 
@@ -77,9 +78,7 @@ class SettlementStore:
         self._log_cache = []
 
     def _ensure_commit_log(self) -> None:
-        try:
-            self.spark.read.schema(COMMITS).parquet(self._commits_path).limit(1).collect()
-        except Exception:
+        if not exists(self.spark, self._commits_path):
             self._start_commit_log()
 
     def commit_log(self) -> list:
