@@ -174,6 +174,30 @@ def abnormal_tables(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return project("continuity"), project("arithmetic")
 
 
+def enrich_flagged(flags: DataFrame, tx: DataFrame) -> DataFrame:
+    """Abnormal-table rows for flagged transaction numbers.
+
+    ``flags`` holds ``transaction_nr`` values; each is joined to the stored
+    transactions with that number, filling card, time, old balance, amount
+    and new balance; download time, terminal, status, error code and
+    reference stay NULL. A number stored more than once gives a row per copy.
+    """
+    details = tx.select("transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value")
+    return flags.select("transaction_nr").join(details, "transaction_nr").select(
+        "transaction_nr",
+        F.lit(None).cast("timestamp_ntz").alias("download_ts"),
+        F.lit(None).cast("string").alias("terminal_id"),
+        "card_id",
+        "transaction_ts",
+        "card_old_value",
+        "amount",
+        "card_new_value",
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("string").alias("error_code"),
+        F.lit(None).cast("string").alias("lodge_ref"),
+    )
+
+
 def fraud_findings_by_merchant(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     """Audit findings counted per merchant of the terminal (NULL when none)."""
     found = fraud_report(tx, True, keep=["terminal_id"])

@@ -167,3 +167,11 @@ def test_corrected_summary_report(spark, store):
     assert lines[5] == "1             Adams                           062-001123456789                 12.5"
     assert lines[6] == "              SMARTCARD ORG                   032-797001005          12.5          "
     assert lines[9] == "Deskbank file name : 13029285_DS_04042018.dat"
+
+
+def test_enrich_flagged_numbers(spark, store):
+    pipelines.feed_ingest(store)
+    flags = spark.createDataFrame([(5,), (3,), (99,)], "transaction_nr long")
+    rows = sorted(audit.enrich_flagged(flags, store.transactions()).collect(), key=lambda r: r.transaction_nr)
+    assert [(r.transaction_nr, r.card_id, str(r.amount)) for r in rows] == [(3, "A", "7.75"), (5, "B", "9.00")]
+    assert all(r.terminal_id is None and r.status is None and r.lodge_ref is None for r in rows)
