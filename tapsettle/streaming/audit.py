@@ -57,7 +57,7 @@ OUTPUT_SCHEMA = StructType(
 UNDATED_BUCKET = "9999-12"
 SUMMARY = "_summary"
 #: Cards per state entry the group count aims for.
-CARDS_PER_GROUP = 8
+CARDS_PER_GROUP = 32
 
 _FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value", "terminal_id", "download_ts"]
 
@@ -204,7 +204,7 @@ def streaming_balance_audit(
     """Audit ``loaded_txns`` as a stream; returns the findings over the whole stream.
 
     The state layout is sized from the cards stored when the stream starts
-    (about eight cards per entry) unless ``card_groups`` is given; a restart
+    (about 32 cards per entry) unless ``card_groups`` is given; a restart
     from an existing checkpoint must use the same number.
     """
     configure(spark)
