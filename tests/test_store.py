@@ -80,3 +80,30 @@ def test_missing_minimum_fails_on_ordinary_days_only(spark, scratch):
     assert store.transactions().count() == 5
     month_end = pipelines.daily_settlement(store, dt.datetime(2018, 4, 30, 20, 0, 0))
     assert sorted(r.merchant_id for r in month_end.payments.collect()) == [1, 2, 3]
+
+
+def test_negative_total_is_not_paid_at_month_end(spark, scratch):
+    from decimal import Decimal
+
+    root = os.path.join(scratch, "input")
+    # Made-up refund: Diaz (T5) only has a refund, so its total is negative.
+    refund = [(8, dt.datetime(2018, 4, 30, 2, 0), "T5", "D", dt.datetime(2018, 4, 29, 9, 0),
+               Decimal("5.00"), Decimal("-3.00"), Decimal("8.00"), "C", None)]
+    scenario.write_inputs(spark, root, scenario.FEED_DAY1 + refund)
+    store = SettlementStore(spark, root, os.path.join(scratch, "work"))
+    run = pipelines.daily_settlement(store, dt.datetime(2018, 4, 30, 20, 0, 0))
+    paid = {r.merchant_id: r.total_amount for r in run.payments.collect()}
+    assert 4 not in paid
+    assert paid[2] == Decimal("7.75")
+
+
+def test_two_daily_minimum_rows_fail(spark, scratch):
+    from decimal import Decimal
+
+    from tapsettle.operators.settle import SettlementConfigError, daily_minimum, settlement_minimum
+    from tapsettle.sources.schemas import TABLES
+
+    params = spark.createDataFrame([("DMIN", Decimal("7.75")), ("DMIN", Decimal("9.00"))], TABLES["settle_params"])
+    with pytest.raises(SettlementConfigError):
+        daily_minimum(params)
+    assert settlement_minimum(params, "2018-04-01", "2018-04-30").count() == 0
