@@ -36,3 +36,15 @@ def test_nightly_run_keeps_every_row_and_unique_references(spark, sf001):
     kept = loaded.filter(F.col("lodge_ref").isNotNull()).groupBy("lodge_ref").agg(F.sum("amount").alias("a"))
     now = tx.filter(F.col("lodge_ref").isin(list(old))).groupBy("lodge_ref").agg(F.sum("amount").alias("a"))
     assert kept.exceptAll(now).count() == 0 and now.exceptAll(kept).count() == 0
+
+
+def test_command_line_writes_a_query_result(spark, sf001, scratch):
+    import os
+
+    from tapsettle.__main__ import main
+
+    out = main(["settle_merchants", sf001, os.path.join(scratch, "out")], spark=spark)
+    from tapsettle.plans import jobs
+
+    assert spark.read.parquet(out).exceptAll(jobs.settle_merchants(spark, sf001)).count() == 0
+    assert spark.read.parquet(out).count() == jobs.settle_merchants(spark, sf001).count()
