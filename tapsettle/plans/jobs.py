@@ -518,6 +518,28 @@ FROM lag GROUP BY merchant_id
 """
 
 
+def held_back_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants with money waiting: unsettled amount, last payment date and successful runs since."""
+    t = _tables(spark, root)
+    return reconcile.held_back_runs(t.loaded_txns, t.terminals, t.merchants, t.settlement_history, t.run_ledger)
+
+
+HELD_BACK_RUNS_SQL = """
+WITH owners AS (SELECT DISTINCT terminal_id, merchant_id FROM terminals
+                WHERE merchant_id IN (SELECT merchant_id FROM merchants WHERE merchant_id IS NOT NULL)),
+waiting AS (SELECT o.merchant_id, sum(x.amount)::DECIMAL(18,2) AS unsettled_total, count(*) AS unsettled_rows,
+                   min(x.transaction_ts) AS oldest_ts
+            FROM loaded_txns x JOIN owners o ON x.terminal_id = o.terminal_id
+            WHERE x.lodge_ref IS NULL GROUP BY o.merchant_id),
+last AS (SELECT merchant_id, max(settle_date) AS last_paid FROM settlement_history
+         WHERE settle_date IS NOT NULL AND lodge_ref IS NOT NULL GROUP BY merchant_id),
+runs AS (SELECT DISTINCT run_end::DATE AS d FROM run_ledger WHERE outcome = 'SUCCESS' AND run_end IS NOT NULL)
+SELECT w.merchant_id, w.unsettled_total, w.unsettled_rows, w.oldest_ts, l.last_paid,
+       (SELECT count(*) FROM runs WHERE l.last_paid IS NULL OR runs.d > l.last_paid) AS runs_since_payment
+FROM waiting w LEFT JOIN last l ON w.merchant_id = l.merchant_id
+"""
+
+
 # -- statements and files --------------------------------------------------------
 
 
