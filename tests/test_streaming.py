@@ -109,3 +109,23 @@ def test_stream_audit_resumes_from_its_checkpoint(spark, scratch):
     resumed = stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work, card_groups=2)
     batch = audit.fraud_report(spark.createDataFrame(loaded, TABLES["loaded_txns"]))
     assert bag(resumed.collect()) == bag(batch.collect())
+
+
+def test_takings_resume_without_counting_twice(spark, scratch):
+    root = os.path.join(scratch, "in")
+    _write_inputs(spark, root, [DAY1, DAY2], [])
+    work = os.path.join(scratch, "hourly")
+    takings.streaming_hourly_takings(spark, root, work).collect()
+    # The stream stops; a late download lands; the same checkpoint resumes.
+    spark.createDataFrame(DAY3, TABLES["txn_feed"]).coalesce(1).write.mode("append").parquet(
+        os.path.join(root, "txn_feed.parquet")
+    )
+    resumed = takings.streaming_hourly_takings(spark, root, work)
+    feed = spark.read.schema(TABLES["txn_feed"]).parquet(os.path.join(root, "txn_feed.parquet"))
+    expected = (
+        feed.filter(F.col("transaction_ts").isNotNull())
+        .groupBy("terminal_id", F.date_trunc("hour", "transaction_ts").cast("timestamp_ntz").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(18,2)").alias("amount_total"))
+    )
+    assert bag(resumed.collect()) == bag(expected.collect())
+    assert sum(r.rows for r in resumed.collect()) == len(DAY1 + DAY2 + DAY3)
