@@ -84,7 +84,7 @@ def _blocks(page: str) -> list[_Block]:
     def text(piece: str) -> None:
         if piece and not stack[-1].aside:
             block.parts.append(piece)
-            block.linked += len(piece.strip()) if in_link else 0
+            block.linked += len("".join(html.unescape(piece).split())) if in_link else 0
 
     def next_block() -> None:
         nonlocal block, in_link
@@ -138,16 +138,16 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         return ""
     totals: dict[str, list[int]] = {}
     for b, t in found:
-        sums = totals.setdefault(b.path, [0, 0, 0, 0])
-        for i, v in enumerate((1, len(t), len(_PUNCTUATION.findall(t)), min(b.linked, len(t)))):
+        sums = totals.setdefault(b.path, [0, 0, 0, 0, 0])
+        for i, v in enumerate((1, len(t), len(_PUNCTUATION.findall(t)), b.linked, len(t) - t.count(" "))):
             sums[i] += v
-    ratio = {path: length / nodes * (1 + marks / nodes) for path, (nodes, length, marks, _) in totals.items()}
+    ratio = {path: length / nodes * (1 + marks / nodes) for path, (nodes, length, marks, _, _) in totals.items()}
     line = [ratio[b.path] for b, _ in found]
     padded = [line[0], *line, line[-1]]
     smooth: dict[str, float] = dict.fromkeys(totals, 0.0)
     for i, (b, _) in enumerate(found):
         smooth[b.path] += (padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 / totals[b.path][0]
-    score = {path: smooth[path] * (1 - linked / length) for path, (_, length, _, linked) in totals.items()}
+    score = {path: smooth[path] * max(0, 1 - linked / solid) for path, (_, _, _, linked, solid) in totals.items()}
     least = threshold * max(score.values())
     return "\n\n".join(t for b, t in found if score[b.path] > 0 and score[b.path] >= least)
 

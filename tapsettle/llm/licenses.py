@@ -86,14 +86,15 @@ LICENSES = [
         )
     ),
 ]
-#: Forms of a licence statement, most reliable first: pattern and confidence.
+#: Forms of a licence statement, most reliable first: pattern, confidence and the
+#: keyword that forms naming the short tag look for instead of the licence's own.
 FORMS = [
-    (r"spdx-license-identifier:\s*(?:{tag})(?![\w.-])", 1.0),
-    (r"(?:opensource\.org|spdx\.org|choosealicense\.com)/licenses?/(?:{tag})(?![\w-])", 0.95),
-    (r"(?:licen[sc]ed|released|distributed|available|provided|published|redistributed?|covered)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})(?!\w)", 0.9),
-    (r"licen[sc]e\s*[:=]\s*[\"']?(?:the\s+)?(?:{tag}|{name})(?![\w-])", 0.85),
-    (r"(?:^|\n)[#*/\s]*(?:the\s+)?(?:{name})[.\s]*(?=\n|$)", 0.7),
-    (r"(?<!\w)(?:{name})(?!\w)", 0.5),
+    (r"spdx-license-identifier:\s*(?:{tag})(?![\w.-])", 1.0, "spdx"),
+    (r"(?:opensource\.org|spdx\.org|choosealicense\.com)/licenses?/(?:{tag})(?![\w-])", 0.95, "/license"),
+    (r"(?:licen[sc]ed|released|distributed|available|provided|published|redistributed?|covered)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})(?!\w)", 0.9, None),
+    (r"licen[sc]e\s*[:=]\s*[\"']?(?:the\s+)?(?:{tag}|{name})(?![\w-])", 0.85, "licen"),
+    (r"(?:^|\n)[#*/\s]*(?:the\s+)?(?:{name})[.\s]*(?=\n|$)", 0.7, None),
+    (r"(?<!\w)(?:{name})(?!\w)", 0.5, None),
 ]
 #: No rule matches a text without one of these.
 GATE = (b"licen", b"spdx", b"cc", b"creative commons", b"gpl", b"wtfpl")
@@ -111,8 +112,8 @@ class Rule:
 
 
 RULES = [
-    Rule(priority, label, keyword.encode(), re.compile(form.replace("{tag}", tag).replace("{name}", name).encode()), confidence)
-    for priority, (form, confidence) in enumerate(FORMS)
+    Rule(priority, label, (own or keyword).encode(), re.compile(form.replace("{tag}", tag).replace("{name}", name).encode()), confidence)
+    for priority, (form, confidence, own) in enumerate(FORMS)
     for label, keyword, tag, name in LICENSES
 ]
 
