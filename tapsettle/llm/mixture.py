@@ -204,7 +204,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
     taken = (
         held.withColumn("words", end - start)
-        .join(_drawn_blocks(spark, sources, seed), ["source_no", "block"], "left")
+        # The draws come from a few shard numbers, so their size is underestimated; they must not be broadcast.
+        .join(_drawn_blocks(spark, sources, seed).hint("merge"), ["source_no", "block"], "left")
         .groupBy("doc_id", "size", "source_size", "target", "source_no", "first")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("draws")), F.lit(0)).alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken")

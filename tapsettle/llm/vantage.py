@@ -177,7 +177,7 @@ def nearest(
         .applyInPandas(pack, "width int, block long, queries binary")
     )
     # One pair of a tree and a query block at a time keeps a task's memory bounded.
-    met = trees.join(queries, ["width", "block"]).select("queries", "tree")
+    met = trees.join(queries.hint("merge"), ["width", "block"]).select("queries", "tree")
     found = met.repartition(min(shards * blocks, 100_000)).mapInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
