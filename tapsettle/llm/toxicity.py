@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -44,36 +43,40 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(s.encode("utf-8", "surrogatepass")) % BUCKETS for s in [word, *stems]]
 
 
-@dataclass
-class ToxicityModel:
-    """Weights of word features and the score a sentence starts from."""
+class _WordWeights(dict):
+    """Summed feature weights of every word met so far."""
 
-    weights: np.ndarray
-    bias: float
+    def __init__(self, weights: np.ndarray):
+        self._weights = weights
 
-    def __post_init__(self):
-        self._known: dict[str, float] = {}
+    def __missing__(self, word: str) -> float:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[word] = value = float(self._weights[word_features(word)].sum())
+        return value
 
-    def __getstate__(self):
-        return {"weights": self.weights, "bias": self.bias, "_known": {}}
 
-    def word(self, word: str) -> float:
-        value = self._known.get(word)
-        if value is None:
-            if len(self._known) >= _REMEMBERED:
-                self._known.clear()
-            value = self._known[word] = float(self.weights[word_features(word)].sum())
-        return value
+class ToxicityModel:
+    """Weights of word features and the score a sentence starts from."""
+
+    def __init__(self, weights: np.ndarray, bias: float):
+        self.weights, self.bias = weights, bias
+        self._words = _WordWeights(weights)
+
+    def __reduce__(self):
+        return ToxicityModel, (self.weights, self.bias)
 
     def sentence_scores(self, text: str | None) -> tuple[list[tuple[int, int]], np.ndarray]:
         """Spans of the sentences and the probability that each is toxic."""
         text = text or ""
         spans, sums = [], []
-        for m in _SENTENCE.finditer(text):
-            words = _WORD.findall(m.group().lower())
+        lowered = text.lower()
+        same = len(lowered) == len(text)  # a few capitals take more room in lower case
+        for m in _SENTENCE.finditer(lowered if same else text):
+            words = _WORD.findall(m.group() if same else m.group().lower())
             if words:
                 spans.append(m.span())
-                sums.append(sum(map(self.word, set(words))))
+                sums.append(sum(map(self._words.__getitem__, set(words))))
         return spans, 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -30, 30)))
 
     def score(self, text: str | None) -> float:
