@@ -5,15 +5,13 @@ task. Here the rows are range-partitioned on the order, sorted inside each
 partition and materialised once with ``checkpoint()``; the position of each
 row inside its partition (from ``monotonically_increasing_id``, which encodes
 partition index and position) plus the number of rows in all earlier
-partitions gives its global rank. Only one count per partition reaches the
-driver.
+partitions gives its global rank. Those numbers form a table of one row per
+partition, which is joined by broadcast.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsettle.session import shared_work_dir
@@ -46,21 +44,11 @@ def with_sequence(
         .withColumn("_row_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    # Rows before each partition, from one count per partition.
     part = F.shiftright(F.col("_row_mid"), _PARTITION_BITS)
-    counts = sorted(
-        (r["_part"], r["_rows"])
-        for r in ranged.groupBy(part.alias("_part"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .collect()
-    )
-    # Rows before each partition; absent partitions are empty.
-    width = (max(p for p, _ in counts) + 1) if counts else 1
-    sizes = [0] * width
-    for p, rows in counts:
-        sizes[p] = rows
-    before = [0] + list(accumulate(sizes))[:-1]
-    offsets = F.array(*[F.lit(v).cast("long") for v in before])
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
     position = F.col("_row_mid") - F.shiftleft(part, _PARTITION_BITS)
     base = start if isinstance(start, Column) else F.lit(start).cast("long")
-    rank = F.element_at(offsets, (part + 1).cast("int")) + position
-    return ranged.withColumn(name, (base + rank).cast("long")).drop("_row_mid")
+    placed = ranged.join(F.broadcast(before), part == F.col("_part"))
+    return placed.select(*df.columns, (base + F.col("_before") + position).cast("long").alias(name))

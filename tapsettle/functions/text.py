@@ -35,6 +35,14 @@ def zero_pad(col: Column, width: int) -> Column:
     return F.lpad(col.cast("string"), width, "0")
 
 
+def uncut(col: Column, width: int) -> Column:
+    """``col`` as text; stops the job if it is longer than ``width``."""
+    text = col.cast("string")
+    return F.when(text.isNull() | (F.length(text) <= width), text).otherwise(
+        F.raise_error(F.concat(text, F.lit(f" does not fit into {width} characters"))).cast("string")
+    )
+
+
 def number_text(col: Column) -> Column:
     """Decimal text without trailing fractional zeros or a leading zero.
 

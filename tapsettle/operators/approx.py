@@ -9,7 +9,7 @@ merchant or day costs the same as a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsettle.operators.attribution import distinct_owners
@@ -23,11 +23,16 @@ MERCHANT_CARDS_LG_K = 13
 QUANTILE_ACCURACY = 10_000
 
 
+def _card() -> Column:
+    # Sketches skip empty strings; with a fixed character in front they count.
+    return F.concat(F.lit("#"), "card_id")
+
+
 def approx_daily_active_cards(feed: DataFrame) -> DataFrame:
     return (
         feed.filter(F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull())
         .groupBy(F.to_date("transaction_ts").alias("tx_date"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_id", DAILY_CARDS_LG_K)).cast("double").alias("cards_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_card(), DAILY_CARDS_LG_K)).cast("double").alias("cards_estimate"))
     )
 
 
@@ -40,7 +45,7 @@ def approx_distinct_cards_per_merchant(tx: DataFrame, terminals: DataFrame) -> D
     per_terminal = (
         tx.filter(F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull())
         .groupBy("terminal_id", F.to_date("transaction_ts").alias("tx_date"))
-        .agg(F.hll_sketch_agg("card_id", MERCHANT_CARDS_LG_K).alias("_cards"))
+        .agg(F.hll_sketch_agg(_card(), MERCHANT_CARDS_LG_K).alias("_cards"))
     )
     return (
         per_terminal.join(distinct_owners(terminals), "terminal_id")

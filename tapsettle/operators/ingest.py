@@ -128,3 +128,16 @@ def late_transactions(feed: DataFrame, min_days: int = 7) -> DataFrame:
         late.cast("int").alias("late_days"),
         ((F.year(tap) != F.year(down)) | (F.month(tap) != F.month(down))).alias("crosses_month"),
     )
+
+
+def first_download_day(rows: DataFrame) -> DataFrame:
+    """Of the rows with one number, those of its earliest download day; unnumbered rows all stay.
+
+    Rows without a download time come after every dated day. Repeats within
+    the day stay, however the rows are spread over files.
+    """
+    day = F.coalesce(F.to_date("download_ts"), F.lit("9999-12-31").cast("date"))
+    numbered = rows.filter(F.col("transaction_nr").isNotNull())
+    first = numbered.groupBy(F.col("transaction_nr").alias("_nr")).agg(F.min(day).alias("_first"))
+    kept = numbered.join(first, (F.col("transaction_nr") == F.col("_nr")) & (day == F.col("_first")))
+    return kept.select(*rows.columns).unionByName(rows.filter(F.col("transaction_nr").isNull()))

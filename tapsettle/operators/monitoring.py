@@ -144,7 +144,9 @@ def terminal_activity_gaps(
     finds each silent stretch sees at most one row per terminal and day, never
     one per transaction. A stretch counts when more than ``min_days`` calendar
     days pass between two download days; payments to the terminal's merchant
-    dated strictly inside the stretch are counted.
+    dated strictly inside the stretch are counted. A terminal that stopped for
+    good has a last stretch up to the feed's latest download day, that day's
+    payments included.
     """
     days = (
         feed.filter(F.col("terminal_id").isNotNull() & F.col("download_ts").isNotNull())
@@ -152,11 +154,21 @@ def terminal_activity_gaps(
         .distinct()
     )
     per_terminal = Window.partitionBy("terminal_id").orderBy("day")
+    latest = days.agg(F.max("day").alias("latest"))
+    ended = (
+        days.groupBy("terminal_id").agg(F.max("day").alias("gap_start"))
+        .join(F.broadcast(latest))
+        .select("terminal_id", "gap_start", F.col("latest").alias("gap_end"), F.datediff("latest", "gap_start").alias("gap_days"))
+        .filter(F.col("gap_days") > min_days)
+        .withColumn("still_silent", F.lit(True))
+    )
     gaps = (
         days.withColumn("gap_start", F.lag("day").over(per_terminal))
         .withColumn("gap_days", F.datediff(F.col("day"), F.col("gap_start")))
         .filter(F.col("gap_days") > min_days)
         .select("terminal_id", "gap_start", F.col("day").alias("gap_end"), F.col("gap_days").cast("int").alias("gap_days"))
+        .withColumn("still_silent", F.lit(False))
+        .unionByName(ended)
     )
     paid = (
         settlements.filter(F.col("settle_date").isNotNull() & F.col("merchant_id").isNotNull())
@@ -164,7 +176,9 @@ def terminal_activity_gaps(
         .agg(F.count(F.lit(1)).alias("_payments"))
     )
     owned = gaps.join(distinct_owners(terminals), "terminal_id")
-    inside = (F.col("settle_date") > F.col("gap_start")) & (F.col("settle_date") < F.col("gap_end"))
+    inside = (F.col("settle_date") > F.col("gap_start")) & (
+        (F.col("settle_date") < F.col("gap_end")) | (F.col("still_silent") & (F.col("settle_date") == F.col("gap_end")))
+    )
     return (
         owned.join(paid, (owned["merchant_id"] == paid["merchant_id"]) & inside, "left")
         .groupBy("terminal_id", owned["merchant_id"], "gap_start", "gap_end", "gap_days")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tapsettle.sources.schemas import FEED_COLUMNS, MONEY, TRANSACTION_COLUMNS
 
 #: Digits-only patterns (ASCII) for card ids and bank details.
-CARD_PATTERN = "^[0-9]{17}$"
-BSB_PATTERN = "^[0-9]{6}$"
-ACCOUNT_PATTERN = "^[0-9]{1,9}$"
+CARD_PATTERN = "^[0-9]{17}\\z"
+BSB_PATTERN = "^[0-9]{6}\\z"
+ACCOUNT_PATTERN = "^[0-9]{1,9}\\z"
 #: Longest last name and account title the printed layouts hold.
 NAME_WIDTH = 31
 TITLE_WIDTH = 32

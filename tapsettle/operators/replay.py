@@ -87,13 +87,17 @@ def replay_settlements(
         ],
         name="_counter",
     )
+    limit = 10**COUNTER_WIDTH - 1
+    counter = F.when(F.col("_counter") <= F.lit(limit), F.col("_counter")).otherwise(
+        F.raise_error(F.lit(f"lodgement counter passed {limit}")).cast("long")
+    )
     return numbered.select(
         "settle_date",
         "merchant_id",
         "merchant_name",
         F.concat(
             F.date_format("settle_date", "MMddyyyy"),
-            F.lpad(F.col("_counter").cast("string"), COUNTER_WIDTH, "0"),
+            F.lpad(counter.cast("string"), COUNTER_WIDTH, "0"),
         ).alias("lodge_ref"),
         "total_amount",
     )

@@ -27,6 +27,7 @@ from tapsettle.functions.text import (
     left_pad,
     number_text,
     right_pad,
+    uncut,
     zero_pad,
 )
 from tapsettle.sources.schemas import MONEY
@@ -85,7 +86,7 @@ def control_totals(day_payments: DataFrame) -> DataFrame:
 
 def _account(compat: bool) -> Column:
     acct = F.col("bank_account")
-    return acct if compat else F.lpad(acct, 9, "0")
+    return acct if compat else F.lpad(uncut(F.coalesce(acct, F.lit("")), 9), 9, "0")
 
 
 def deskbank_detail_line(compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> Column:
@@ -99,11 +100,11 @@ def deskbank_detail_line(compat: bool = True, layout: BankFileLayout = DEFAULT_L
 
     return join_fields(
         "1",
-        branch_code(F.col("bank_bsb"), compat),
+        branch_code(field("bank_bsb"), compat) if compat else right_pad(branch_code(field("bank_bsb"), compat), 7),
         _account(compat),
         " ",
         code,
-        zero_pad(cents, 10),
+        zero_pad(cents if compat else uncut(F.coalesce(cents, F.lit("0")), 10), 10),
         right_pad(field("account_title"), 32),
         right_pad(F.lit(layout.indicator), 3),
         right_pad(field("lodge_ref"), 15),
@@ -137,7 +138,7 @@ def header_line(day: dt.date | str, layout: BankFileLayout = DEFAULT_LAYOUT) ->
 def footer_line(totals: DataFrame, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The type-7 control record from the day's control totals (one row)."""
     total = F.col("total") if compat else F.col("total") * F.lit(100)
-    amount = zero_pad(number_text(total), 10)
+    amount = zero_pad(number_text(total) if compat else uncut(number_text(total), 10), 10)
     line = join_fields(
         "7",
         layout.footer_bsb,
@@ -199,7 +200,7 @@ def summary_detail_line(compat: bool = True) -> Column:
         " ",
         right_pad(account, 16),
         " " * 11,
-        left_pad(number_text(F.col("total_amount")), 10),
+        left_pad(number_text(F.col("total_amount")) if compat else uncut(F.coalesce(number_text(F.col("total_amount")), F.lit("")), 10), 10),
     )
 
 

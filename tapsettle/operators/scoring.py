@@ -94,7 +94,7 @@ def fit_and_score(features: DataFrame) -> DataFrame:
     training = assembler.transform(features.filter(~F.col("holdout"))).select("features", "label").persist()
     try:
         model = LogisticRegression(
-            maxIter=15, regParam=0.01, tol=1e-5, standardization=True, labelCol="label", featuresCol="features"
+            maxIter=100, regParam=0.01, tol=1e-5, standardization=True, labelCol="label", featuresCol="features"
         ).fit(training)
     finally:
         training.unpersist()

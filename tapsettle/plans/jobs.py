@@ -10,6 +10,8 @@ compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,13 @@ from tapsettle.operators import settle as settle_ops
 from tapsettle.plans import pipelines
 from tapsettle.session import configure, new_work_folder
 from tapsettle.sources.files import write_text_file
+from tapsettle.sources.once import publish
 from tapsettle.sources.schemas import SETTLEMENTS
 from tapsettle.sources.store import SettlementStore
 from tapsettle.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 #: Report day of the statement queries and files.
 REPORT_DAY = dt.date(2025, 3, 14)
 #: Clock of the nightly settlement run.
@@ -490,10 +495,11 @@ DAILY_RECONCILIATION_SQL = """
 WITH stamped AS (
   SELECT lodge_ref, sum(amount) AS lodged_total, count(*) AS n
   FROM loaded_txns WHERE lodge_ref IS NOT NULL GROUP BY lodge_ref)
-SELECT s.settle_date, count(*) AS payments, coalesce(sum(s.total_amount), 0)::DECIMAL(18,2) AS paid_total,
+SELECT s.settle_date, sum(s.payments)::BIGINT AS payments, coalesce(sum(s.total_amount), 0)::DECIMAL(18,2) AS paid_total,
        coalesce(sum(st.n), 0)::BIGINT AS stamped_rows, coalesce(sum(st.lodged_total), 0)::DECIMAL(18,2) AS stamped_total,
        (coalesce(sum(s.total_amount), 0) - coalesce(sum(st.lodged_total), 0))::DECIMAL(18,2) AS difference
-FROM settlement_history s LEFT JOIN stamped st ON s.lodge_ref = st.lodge_ref
+FROM (SELECT settle_date, lodge_ref, count(*) AS payments, sum(total_amount) AS total_amount
+      FROM settlement_history GROUP BY ALL) s LEFT JOIN stamped st ON s.lodge_ref = st.lodge_ref
 WHERE s.settle_date IS NOT NULL GROUP BY s.settle_date
 """
 
@@ -751,12 +757,15 @@ FROM g GROUP BY card_id
 def _write_abnormal(spark: SparkSession, findings: DataFrame, folder: str | None) -> None:
     accounts, transactions = audit.abnormal_tables(findings)
     out = folder or new_work_folder(spark, "audit")
-    accounts.write.mode("errorifexists").parquet(f"{out}/abnormal_accounts")
-    transactions.write.mode("errorifexists").parquet(f"{out}/abnormal_transactions")
+    publish(accounts, f"{out}/abnormal_accounts")
+    publish(transactions, f"{out}/abnormal_transactions")
 
 
 def fraud_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Both balance checks; each audit writes fresh findings tables (never appending)."""
+    """Both balance checks; each audit publishes new findings tables.
+
+    ``tapsettle.sources.once.published`` reads the tables of the latest audit in ``out_dir``.
+    """
     t = _tables(spark, root)
     findings = audit.fraud_report(t.loaded_txns, compat=True).checkpoint(eager=True)
     _write_abnormal(spark, findings, out_dir)
@@ -922,18 +931,21 @@ def daily_settlement(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOC
     configure(spark)
     try:
         return pipelines.daily_settlement(SettlementStore.fresh(spark, root), now).payments
-    except settle_ops.SettlementConfigError:
+    except settle_ops.SettlementConfigError as error:
+        log.error("nobody was paid: %s", error)
         return spark.createDataFrame([], SETTLEMENTS)
 
 
-def record_run(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
-    """The ledger entry a settlement attempt leaves, read back from the store."""
+def record_run(
+    spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK, minimum: Decimal = Decimal("50.00")
+) -> DataFrame:
+    """The ledger entry a settlement attempt leaves, read back from the store.
+
+    The payout minimum is given, so the entry does not depend on the settings table.
+    """
     configure(spark)
     store = SettlementStore.fresh(spark, root)
-    try:
-        entry = pipelines.daily_settlement(store, now).ledger_entry
-    except settle_ops.SettlementConfigError:
-        return store.run_ledger().filter(F.lit(False))
+    entry = pipelines.daily_settlement(store, now, minimum=minimum).ledger_entry
     return store.run_ledger().filter(F.col("run_id") == F.lit(entry["run_id"]))
 
 
@@ -1101,12 +1113,15 @@ TERMINAL_ACTIVITY_GAPS_SQL = """
 WITH d AS (SELECT DISTINCT terminal_id, download_ts::DATE AS day FROM txn_feed
            WHERE terminal_id IS NOT NULL AND download_ts IS NOT NULL),
 g AS (SELECT terminal_id, lag(day) OVER (PARTITION BY terminal_id ORDER BY day) AS gap_start, day AS gap_end FROM d),
-gaps AS (SELECT terminal_id, gap_start, gap_end, (gap_end - gap_start)::INTEGER AS gap_days FROM g
-         WHERE gap_end - gap_start > 3),
+gaps AS (SELECT terminal_id, gap_start, gap_end, (gap_end - gap_start)::INTEGER AS gap_days, gap_end AS before FROM g
+         WHERE gap_end - gap_start > 3
+         UNION ALL
+         SELECT terminal_id, max(day), last, (last - max(day))::INTEGER, last + 1
+         FROM d, (SELECT max(day) AS last FROM d) GROUP BY terminal_id, last HAVING last - max(day) > 3),
 owners AS (SELECT DISTINCT terminal_id, merchant_id FROM terminals WHERE merchant_id IS NOT NULL)
 SELECT x.terminal_id, o.merchant_id, x.gap_start, x.gap_end, x.gap_days, count(*) AS payments_during_gap
 FROM gaps x JOIN owners o ON x.terminal_id = o.terminal_id
-JOIN settlement_history s ON s.merchant_id = o.merchant_id AND s.settle_date > x.gap_start AND s.settle_date < x.gap_end
+JOIN settlement_history s ON s.merchant_id = o.merchant_id AND s.settle_date > x.gap_start AND s.settle_date < x.before
 GROUP BY 1, 2, 3, 4, 5
 """
 

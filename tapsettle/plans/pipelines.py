@@ -12,6 +12,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tapsettle.operators.settle import (
     stamp_map,
     stamp_transactions,
 )
+from tapsettle.session import shared_work_dir
 from tapsettle.sources.schemas import SETTLEMENTS
 from tapsettle.sources.store import Attempt, SettlementStore, whole_seconds
 
@@ -95,9 +97,12 @@ def daily_settlement(
     store: SettlementStore,
     now: dt.datetime,
     on_stage: StageHook = _noop,
+    minimum: Decimal | None = None,
 ) -> RunResult:
     """Once-a-day settlement.
 
+    ``minimum`` replaces the configured payout minimum of the day.
+
     Always takes in new feed rows first. If a successful run already ended
     on ``now``'s date the attempt is published as a blocked ``FAIL`` entry.
     Otherwise every merchant whose unsettled total is strictly above the
@@ -122,7 +127,7 @@ def daily_settlement(
 
     inputs = store.inputs
     try:
-        minimum = run_minimum(inputs.settle_params, run_date)
+        minimum = run_minimum(inputs.settle_params, run_date) if minimum is None else minimum
     except SettlementConfigError:
         # The rows taken in stay taken in, as when a run stops on its settings.
         store.publish(attempt, writes_open=False)
@@ -216,6 +221,7 @@ def banking_files(
     from tapsettle.sources.files import write_text_file
 
     d = as_date(day)
+    shared_work_dir(store.spark)
     payments = reports.settlements_for_date(store.settlements(), store.inputs.merchants, d).checkpoint(eager=True)
     names = reports.report_file_names(d)
     bank = reports.ordered_lines(reports.deskbank_file_lines(payments, d, compat))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,18 @@ def write_text_file(lines: DataFrame, path: str) -> str:
 
     Lines are formatted upstream in parallel; one file needs one writer, so
     only the finished lines meet in a single task here. Each line ends in
-    LF. An existing file at ``path`` is never touched: the write fails.
+    LF. Files of earlier runs are never touched: where ``path`` is taken, the
+    file keeps its name but goes into a folder ``run-2``, ``run-3`` and so on
+    beside it. Returns the path written.
     """
     spark = lines.sparkSession
+    folder, name = os.path.split(path)
     fs, target, jvm = _fs(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
+    run = 1
+    while fs.exists(target):
+        run += 1
+        path = os.path.join(folder, f"run-{run}", name)
+        target = jvm.org.apache.hadoop.fs.Path(path)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     (
         lines.repartition(1)
@@ -36,6 +43,7 @@ def write_text_file(lines: DataFrame, path: str) -> str:
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if fs.exists(target):
         raise FileExistsError(path)
+    fs.mkdirs(target.getParent())
     if parts:
         fs.rename(parts[0], target)
     else:

@@ -38,3 +38,32 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
     if completed(batch.sparkSession, target):
         return
     batch.write.mode("errorifexists").parquet(os.path.join(target, f"attempt={uuid.uuid4().hex}"))
+
+
+def claim(spark: SparkSession, folder: str, number: int) -> bool:
+    """Create the claim file of ``number``; False when another run already has."""
+    fs, jvm = _fs(spark, folder)
+    return bool(fs.createNewFile(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{number:012d}"))))
+
+
+def claimed(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers with a claim file."""
+    fs, jvm = _fs(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "[0-9]*")))
+    return [int(f.getPath().getName()) for f in found or []]
+
+
+def publish(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the new content of the table in ``folder``; earlier versions stay beside it."""
+    spark = df.sparkSession
+    number = max(claimed(spark, os.path.join(folder, "_versions")), default=0) + 1
+    while not claim(spark, os.path.join(folder, "_versions"), number):
+        number += 1
+    df.write.mode("errorifexists").parquet(os.path.join(folder, f"version={number:012d}"))
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest complete version of the table in ``folder``."""
+    fs, jvm = _fs(spark, folder)
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "version=*", "_SUCCESS")))
+    return spark.read.parquet(max(str(f.getPath().getParent()) for f in done))

@@ -18,7 +18,9 @@ open rows of the latest settling attempt (or of the input), plus rows taken
 in by later attempts. Only the open rows - about one day of data - are
 rewritten by a run; stamped history is written once.
 
-One writer at a time is assumed, as for the daily job it serves.
+Each commit takes the next sequence number by creating its claim file, which
+only one run can do. Of two runs that began from the same state, the second to
+finish therefore fails instead of paying again.
 """
 
 from __future__ import annotations
@@ -30,14 +32,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tapsettle.operators.ingest import first_download_day
 from tapsettle.session import new_work_folder
-from tapsettle.sources.once import exists
+from tapsettle.sources.once import claim, claimed, exists
 from tapsettle.sources.schemas import COMMITS, RUN_LEDGER, SETTLEMENTS, TRANSACTIONS
 from tapsettle.sources.tables import Tables
 
-ROWS_SCHEMA = StructType(TRANSACTIONS.fields + [StructField("row_state", StringType())])
+#: Kind of the attempts that the feed stream publishes.
+STREAM_KIND = "stream_ingest"
+
+
+class ConcurrentRun(RuntimeError):
+    """Another run published after this one began; this one's results stay invisible."""
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,8 @@ class SettlementStore:
         self.work_root = work_root
         self._commits_path = os.path.join(work_root, "commits")
         self._log_cache: list | None = None
+        self._claims_path = os.path.join(work_root, "claims")
+        self._next_seq = 1
         if new:
             self._start_commit_log()
         else:
@@ -75,7 +85,7 @@ class SettlementStore:
 
     def _start_commit_log(self) -> None:
         self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self._commits_path)
-        self._log_cache = []
+        self._log_cache, self._next_seq = [], 1
 
     def _ensure_commit_log(self) -> None:
         if not exists(self.spark, self._commits_path):
@@ -84,11 +94,15 @@ class SettlementStore:
     def commit_log(self) -> list:
         """Published attempts in commit order (one small row per run).
 
-        Cached between this store's own commits; the store has one writer.
+        Cached between this store's own commits, so a run sees one state
+        from its first look at the store until it publishes.
         """
         if self._log_cache is None:
             rows = self.spark.read.schema(COMMITS).parquet(self._commits_path).collect()
             self._log_cache = sorted(rows, key=lambda r: r["commit_seq"])
+            # A run that stopped while publishing leaves a claim without a commit.
+            taken = [r["commit_seq"] for r in rows] + claimed(self.spark, self._claims_path)
+            self._next_seq = max(taken, default=0) + 1
         return self._log_cache
 
     def new_attempt(self, kind: str) -> Attempt:
@@ -103,8 +117,10 @@ class SettlementStore:
         ledger: dict | None = None,
     ) -> None:
         """Append the attempt's commit row; from here on readers see it."""
-        log = self.commit_log()
-        seq = (log[-1]["commit_seq"] + 1) if log else 1
+        self.commit_log()
+        seq = self._next_seq
+        if not claim(self.spark, self._claims_path, seq):
+            raise ConcurrentRun(f"another run has published commit {seq}")
         row = {
             "commit_seq": seq,
             "attempt_id": attempt.attempt_id,
@@ -132,62 +148,64 @@ class SettlementStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(attempt.path(part))
 
-    def read_ingested(self, attempt: Attempt) -> DataFrame:
-        return self.spark.read.schema(TRANSACTIONS).parquet(attempt.path("ingested"))
+    def _read(self, schema: StructType, part: str, attempts: tuple[Attempt, ...]) -> DataFrame:
+        """One scan over ``part`` of all given attempts, however many there are."""
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[a.path(part) for a in attempts])
+
+    def read_ingested(self, *attempts: Attempt) -> DataFrame:
+        return self._read(TRANSACTIONS, "ingested", attempts)
 
-    def read_rows(self, attempt: Attempt, state: str) -> DataFrame:
-        rows = self.spark.read.schema(ROWS_SCHEMA).parquet(attempt.path("rows"))
-        return rows.filter(F.col("row_state") == state).drop("row_state")
+    def read_rows(self, attempts: list[Attempt], state: str) -> DataFrame:
+        # The folder of each state is read by itself, so other states are not even listed.
+        return self._read(TRANSACTIONS, f"rows/row_state={state}", tuple(self._with(attempts, state)))
 
-    def read_settlements(self, attempt: Attempt) -> DataFrame:
-        return self.spark.read.schema(SETTLEMENTS).parquet(attempt.path("settlements"))
+    def _with(self, attempts: list[Attempt], state: str) -> list[Attempt]:
+        return [a for a in attempts if exists(self.spark, a.path(f"rows/row_state={state}"))]
+
+    def read_settlements(self, *attempts: Attempt) -> DataFrame:
+        return self._read(SETTLEMENTS, "settlements", attempts)
 
     # -- current state ----------------------------------------------------
 
     def _attempt(self, row) -> Attempt:
         return Attempt(row["attempt_id"], os.path.join(self.work_root, "attempts", row["attempt_id"]), row["kind"])
 
-    def transactions(self) -> DataFrame:
-        """The transactions table as of the latest published attempt."""
-        log = self.commit_log()
-        base = self.inputs.loaded_txns
-        parts = [base.filter(F.col("lodge_ref").isNotNull())]
-        settling = [r for r in log if r["writes_open"]]
-        for r in settling:
-            parts.append(self.read_rows(self._attempt(r), "settled"))
-        if settling:
-            latest = settling[-1]
-            parts.append(self.read_rows(self._attempt(latest), "open"))
-            later = [r for r in log if r["commit_seq"] > latest["commit_seq"]]
-        else:
-            parts.append(base.filter(F.col("lodge_ref").isNull()))
-            later = log
-        for r in later:
-            parts.append(self.read_ingested(self._attempt(r)))
-        return union_all(parts)
+    def transactions(self, streamed: bool = True) -> DataFrame:
+        """The transactions table as of the latest published attempt.
+
+        Without ``streamed``, rows of the feed stream that no run has dealt
+        with yet are left out.
+        """
+        settled = self.inputs.strict("loaded_txns").filter(F.col("lodge_ref").isNotNull())
+        stamped = [self._attempt(r) for r in self.commit_log() if r["writes_open"]]
+        if stamped:
+            settled = settled.unionByName(self.read_rows(stamped, "settled"))
+        return settled.unionByName(self.open_transactions(streamed))
 
-    def open_transactions(self) -> DataFrame:
+    def open_transactions(self, streamed: bool = True) -> DataFrame:
         """Unsettled rows only, read without scanning stamped history."""
         log = self.commit_log()
         settling = [r for r in log if r["writes_open"]]
         if settling:
-            latest = settling[-1]
-            parts = [self.read_rows(self._attempt(latest), "open")]
-            later = [r for r in log if r["commit_seq"] > latest["commit_seq"]]
+            rows = self.read_rows([self._attempt(settling[-1])], "open")
+            log = [r for r in log if r["commit_seq"] > settling[-1]["commit_seq"]]
         else:
-            parts = [self.inputs.loaded_txns.filter(F.col("lodge_ref").isNull())]
-            later = log
-        for r in later:
-            parts.append(self.read_ingested(self._attempt(r)))
-        return union_all(parts)
+            rows = self.inputs.strict("loaded_txns").filter(F.col("lodge_ref").isNull())
+        taken_in = [self._attempt(r) for r in log if r["kind"] != STREAM_KIND]
+        if taken_in:
+            rows = rows.unionByName(self.read_ingested(*taken_in))
+        streams = [self._attempt(r) for r in log if r["kind"] == STREAM_KIND]
+        if streamed and streams:
+            rows = rows.unionByName(first_download_day(self.read_ingested(*streams)))
+        return rows
 
     def settlements(self) -> DataFrame:
         """Settlement history plus the payments of every published attempt."""
-        parts = [self.inputs.settlement_history]
-        for r in self.commit_log():
-            if r["writes_open"]:
-                parts.append(self.read_settlements(self._attempt(r)))
-        return union_all(parts)
+        history = self.inputs.strict("settlement_history")
+        paying = [self._attempt(r) for r in self.commit_log() if r["writes_open"]]
+        return history.unionByName(self.read_settlements(*paying)) if paying else history
 
     def run_ledger(self) -> DataFrame:
         """The input run ledger plus the entries of published runs."""
@@ -202,12 +220,5 @@ class SettlementStore:
         return base.unionByName(self.spark.createDataFrame(entries, RUN_LEDGER))
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def whole_seconds(value: dt.datetime) -> dt.datetime:
     return value.replace(microsecond=0)

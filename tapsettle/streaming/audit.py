@@ -6,9 +6,9 @@ history and change the finding of the row after it. State is kept per
 card group is a hash bucket of card ids, sized so that a few cards share an
 entry, and a very busy card's history is split over months. Each entry holds
 the sorted month histories of its cards. Each time an entry receives rows,
-the findings of its cards are recomputed and emitted whole as a new version,
+the findings of the cards in them are recomputed and emitted as a new version,
 together with a summary of each card-month's first row and last new balance.
-The current findings are the latest version of every entry, plus the checks
+The current findings are the latest version of every card-month, plus the checks
 of each month's first row against the last balance of the card's previous
 month, made when reading (a window over one summary row per card-month).
 Only entries touched by a micro-batch are loaded from the state store.
@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tapsettle.session import configure, new_work_folder
-from tapsettle.sources.once import write_batch_once
+from tapsettle.sources.once import completed, write_batch_once
 from tapsettle.sources.schemas import MONEY
 from tapsettle.sources.tables import table_path
 from tapsettle.streaming.sources import read_stream, run_to_end
@@ -135,7 +135,8 @@ def _audit_group_month(key: tuple, batches: Iterator[pd.DataFrame], state: Group
     version += 1
     state.update((json.dumps(histories), version))
     out = []
-    for card, history in histories.items():
+    for card in touched:
+        history = histories[card]
         out.append((card, SUMMARY, history[0], history[-1][4]))
         out.extend((card, kind, row, None) for kind, row in card_findings(history))
     yield pd.DataFrame(
@@ -145,7 +146,7 @@ def _audit_group_month(key: tuple, batches: Iterator[pd.DataFrame], state: Group
             "version": [version] * len(out),
             "card_id": [card for card, _, _, _ in out],
             "finding": [kind for _, kind, _, _ in out],
-            "transaction_nr": [row[0] for _, _, row, _ in out],
+            "transaction_nr": pd.array([row[0] for _, _, row, _ in out], dtype="Int64"),
             "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, _, row, _ in out],
             "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, _, row, _ in out],
             "amount": [None if row[3] is None else Decimal(row[3]) for _, _, row, _ in out],
@@ -164,6 +165,8 @@ def audit_stream(transactions: DataFrame, card_groups: int) -> DataFrame:
     group = F.pmod(F.xxhash64("card_id"), F.lit(card_groups))
     return (
         transactions.filter(F.col("card_id").isNotNull())
+        # Numbers travel as text: a NULL among them would turn the others into floats.
+        .withColumn("transaction_nr", F.col("transaction_nr").cast("string"))
         .select(group.alias("card_group"), month.alias("bucket"), "card_id", *_FIELDS)
         .groupBy("card_group", "bucket")
         .applyInPandasWithState(
@@ -175,8 +178,8 @@ def audit_stream(transactions: DataFrame, card_groups: int) -> DataFrame:
 def current_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the latest version of every card-month, plus month-boundary checks."""
     rows = spark.read.parquet(folder).select(*[f.name for f in OUTPUT_SCHEMA.fields])
-    latest = rows.groupBy("card_group", "bucket").agg(F.max("version").alias("version"))
-    current = rows.join(latest, ["card_group", "bucket", "version"])
+    latest = rows.groupBy("card_id", "bucket").agg(F.max("version").alias("version"))
+    current = rows.join(latest, ["card_id", "bucket", "version"])
     inner = current.filter(F.col("finding") != SUMMARY)
     months = Window.partitionBy("card_id").orderBy("bucket")
     firsts = current.filter(F.col("finding") == SUMMARY).withColumn(
@@ -204,8 +207,8 @@ def streaming_balance_audit(
     """Audit ``loaded_txns`` as a stream; returns the findings over the whole stream.
 
     The state layout is sized from the cards stored when the stream starts
-    (about 32 cards per entry) unless ``card_groups`` is given; a restart
-    from an existing checkpoint must use the same number.
+    (about 32 cards per entry) unless ``card_groups`` is given. It is stored
+    beside the checkpoint, and restarts keep it however the table has grown.
     """
     configure(spark)
     work = work or new_work_folder(spark, "balance-audit")
@@ -214,8 +217,12 @@ def streaming_balance_audit(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out, batch_id)
 
-    cards = spark.read.parquet(table_path(root, "loaded_txns")).agg(F.approx_count_distinct("card_id")).collect()[0][0]
-    groups = card_groups or max(1, int(cards or 0) // CARDS_PER_GROUP)
+    layout = os.path.join(work, "layout")
+    if not completed(spark, work):
+        cards = spark.read.parquet(table_path(root, "loaded_txns")).agg(F.approx_count_distinct("card_id")).first()[0]
+        groups = card_groups or max(1, int(cards or 0) // CARDS_PER_GROUP)
+        spark.createDataFrame([(groups,)], "card_groups long").coalesce(1).write.parquet(layout)
+    groups = spark.read.parquet(layout).first()["card_groups"]
     writer = (
         audit_stream(read_stream(spark, root, "loaded_txns"), groups)
         .writeStream.outputMode("update")

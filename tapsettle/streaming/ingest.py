@@ -1,10 +1,11 @@
 """Streaming ingest: keep the transactions table current from the feed stream.
 
-Each micro-batch is processed as its download days in date order: a row is
-appended when its number is NULL, or when the number is neither stored yet
-nor seen on an earlier download day of the same micro-batch. That is the
-same as taking in one download day at a time, but done in one set-based pass
-per micro-batch. Rows are never dropped for being late.
+Each micro-batch appends its rows whose number is NULL or not loaded yet.
+Which download day of a number counts is only decided when the rows are read:
+of all rows streamed so far, those of the number's earliest day. The result is
+that of taking in one download day after another, whatever files the days are
+spread over and in whatever order these arrive. Rows are never dropped for
+being late.
 
 A micro-batch is published through the store's commit log under an id
 derived from the batch id, and a batch already published is skipped, so a
@@ -19,28 +20,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapsettle.operators.ingest import first_download_day
 from tapsettle.session import configure
 from tapsettle.sources.schemas import FEED_COLUMNS, TRANSACTION_COLUMNS
-from tapsettle.sources.store import Attempt, SettlementStore, union_all
+from tapsettle.sources.store import STREAM_KIND, Attempt, SettlementStore
 from tapsettle.streaming.sources import read_stream, run_to_end
 
-KIND = "stream_ingest"
-
-
-def first_day_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of a micro-batch that day-by-day ingest would append."""
-    day = F.coalesce(F.to_date("download_ts"), F.lit("9999-12-31").cast("date"))
-    numbered = batch.filter(F.col("transaction_nr").isNotNull()).withColumn("_day", day)
-    first = numbered.groupBy("transaction_nr").agg(F.min("_day").alias("_first"))
-    loaded = stored.select("transaction_nr").filter(F.col("transaction_nr").isNotNull()).distinct()
-    fresh = (
-        numbered.join(loaded, "transaction_nr", "left_anti")
-        .join(first, "transaction_nr")
-        .filter(F.col("_day") == F.col("_first"))
-        .select(*FEED_COLUMNS)
-    )
-    unnumbered = batch.filter(F.col("transaction_nr").isNull()).select(*FEED_COLUMNS)
-    return fresh.unionByName(unnumbered).withColumn("lodge_ref", F.lit(None).cast("string")).select(*TRANSACTION_COLUMNS)
+def new_stream_rows(batch: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of a micro-batch whose number is NULL or missing from ``loaded``."""
+    numbers = loaded.select("transaction_nr").filter(F.col("transaction_nr").isNotNull()).distinct()
+    fresh = batch.filter(F.col("transaction_nr").isNotNull()).join(numbers, "transaction_nr", "left_anti")
+    rows = fresh.unionByName(batch.filter(F.col("transaction_nr").isNull())).select(*FEED_COLUMNS)
+    return rows.withColumn("lodge_ref", F.lit(None).cast("string")).select(*TRANSACTION_COLUMNS)
 
 
 def _batch_prefix(batch_id: int) -> str:
@@ -48,7 +39,7 @@ def _batch_prefix(batch_id: int) -> str:
 
 
 def _attempt(store: SettlementStore, attempt_id: str) -> Attempt:
-    return Attempt(attempt_id, os.path.join(store.work_root, "attempts", attempt_id), KIND)
+    return Attempt(attempt_id, os.path.join(store.work_root, "attempts", attempt_id), STREAM_KIND)
 
 
 def ingest_batches(store: SettlementStore):
@@ -63,7 +54,7 @@ def ingest_batches(store: SettlementStore):
         if any(r["attempt_id"].startswith(prefix) for r in store.commit_log()):
             return
         attempt = _attempt(store, prefix + uuid.uuid4().hex)
-        rows = first_day_rows(batch, store.transactions())
+        rows = new_stream_rows(batch, store.transactions(streamed=False))
         store.write_stage(attempt, "ingested", rows)
         store.publish(attempt, writes_open=False)
 
@@ -72,10 +63,8 @@ def ingest_batches(store: SettlementStore):
 
 def streamed_rows(store: SettlementStore) -> DataFrame:
     """Every row the stream has appended so far."""
-    parts = [store.read_ingested(_attempt(store, r["attempt_id"])) for r in store.commit_log() if r["kind"] == KIND]
-    if not parts:
-        return store.spark.createDataFrame([], store.inputs.loaded_txns.schema)
-    return union_all(parts)
+    attempts = [_attempt(store, r["attempt_id"]) for r in store.commit_log() if r["kind"] == STREAM_KIND]
+    return first_download_day(store.read_ingested(*attempts))
 
 
 def streaming_feed_ingest(spark: SparkSession, root: str, store: SettlementStore | None = None) -> DataFrame:

@@ -20,11 +20,19 @@ def stream_pattern(path: str) -> str:
     return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream table ``name`` under ``root`` with its fixed schema, a file per batch."""
+#: Most stored bytes a micro-batch takes in.
+BATCH_BYTES = 64 << 30
+
+
+def read_stream(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream table ``name`` under ``root`` with its fixed schema, at most ``batch_bytes`` per micro-batch.
+
+    A batch holds one file at least. How rows fall into batches depends on the
+    stored files, so no result may depend on it.
+    """
     return (
         spark.readStream.schema(TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(stream_pattern(table_path(root, name)))
     )
 

@@ -90,12 +90,11 @@ def test_files_for_the_first_day(spark, store, scratch):
         assert fh.read() == scenario.REPORT_0404
 
 
-def test_files_refuse_to_overwrite(spark, store, scratch):
-    lines = spark.createDataFrame([(1, "x")], "line_no long, line string")
+def test_a_rerun_writes_its_own_file_and_leaves_the_first(spark, store, scratch):
     path = os.path.join(scratch, "out.txt")
-    write_text_file(lines, path)
-    with pytest.raises(FileExistsError):
-        write_text_file(lines, path)
+    written = [write_text_file(spark.createDataFrame([(1, x)], "line_no long, line string"), path) for x in "abc"]
+    assert written == [path, os.path.join(scratch, "run-2", "out.txt"), os.path.join(scratch, "run-3", "out.txt")]
+    assert [open(w, encoding="utf-8").read() for w in written] == ["a\n", "b\n", "c\n"]
 
 
 def test_empty_day_files(spark, store):
