@@ -30,6 +30,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
+#: Slots that one task turns into blocks.
+TASK_SLOTS = 1 << 20
 #: A mixture names its sources one by one; their table is checked to stay this small.
 MOST_SOURCES = 100_000
 #: Parts into which each source is split to lay its documents end to end.
@@ -166,7 +168,7 @@ def _drawn_blocks(spark: SparkSession, sources: list[Source], seed: int) -> Data
     counts = spark.range(shards).mapInPandas(draw, "shard long, source_no long, slots long")
     starts = counts.withColumn("first", F.sum("slots").over(ordered) - F.col("slots"))
     return (
-        starts.repartition("source_no", "shard")
+        starts.repartition(slots // TASK_SLOTS + 1, "source_no", "shard")
         .mapInPandas(place, "source_no long, block long")
         .groupBy("source_no", "block")
         .agg(F.count(F.lit(1)).alias("draws"))
