@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapsettle.functions.numbering import with_sequence
@@ -174,6 +174,26 @@ def abnormal_tables(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return project("continuity"), project("arithmetic")
 
 
+def finding_changes(accounts: DataFrame, transactions: DataFrame, found: DataFrame) -> DataFrame:
+    """How the findings of a new audit differ from the tables an earlier one left.
+
+    One row per distinct finding that the two report a different number of
+    times: ``new`` when the new audit has more ``copies`` of it, else ``cleared``.
+    """
+    def counted(rows: DataFrame, kind: Column, weight: int) -> DataFrame:
+        return rows.select(kind.alias("finding"), *FINDING_COLUMNS[1:], F.lit(weight).alias("weight"))
+
+    both = (
+        counted(found, F.col("finding"), 1)
+        .unionByName(counted(accounts, F.lit("continuity"), -1))
+        .unionByName(counted(transactions, F.lit("arithmetic"), -1))
+    )
+    more = both.groupBy(*FINDING_COLUMNS).agg(F.sum("weight").alias("more")).filter("more <> 0")
+    return more.select(
+        F.when(F.col("more") > 0, "new").otherwise("cleared").alias("change"), F.abs("more").alias("copies"), *FINDING_COLUMNS
+    )
+
+
 def enrich_flagged(flags: DataFrame, tx: DataFrame) -> DataFrame:
     """Abnormal-table rows for flagged transaction numbers.
 

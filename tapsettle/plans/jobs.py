@@ -16,16 +16,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsettle.functions.dates import as_date
+from tapsettle.functions.dates import as_date, ntz
 from tapsettle.operators import approx as approx_ops
-from tapsettle.operators import attribution, audit, inspect, ledger, monitoring, quality, reconcile, reports
+from tapsettle.operators import accounts, attribution, audit, inspect, ledger, monitoring, quality, reconcile, reports
 from tapsettle.operators import ingest as ingest_ops
 from tapsettle.operators import replay as replay_ops
 from tapsettle.operators import settle as settle_ops
 from tapsettle.plans import pipelines
 from tapsettle.session import configure, new_work_folder
 from tapsettle.sources.files import write_text_file
-from tapsettle.sources.once import publish
+from tapsettle.sources.once import publish, published
 from tapsettle.sources.schemas import SETTLEMENTS
 from tapsettle.sources.store import SettlementStore
 from tapsettle.sources.tables import Tables
@@ -783,6 +783,36 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00 AND card_old_value
 """
 
 
+def audit_changes(
+    spark: SparkSession, root: str, before: dt.datetime = dt.datetime(2025, 3, 1), out_dir: str | None = None
+) -> DataFrame:
+    """Findings that a repeated audit adds or clears, late transactions having arrived.
+
+    The first audit covers what was downloaded ``before`` a time and the
+    second everything. The second reads the tables the first one left and
+    then publishes its own.
+    """
+    t = _tables(spark, root)
+    out = out_dir or new_work_folder(spark, "audit")
+    first = audit.fraud_report(t.loaded_txns.filter(F.col("download_ts") < ntz(before)))
+    _write_abnormal(spark, first.checkpoint(eager=True), out)
+    earlier = [published(spark, f"{out}/{name}") for name in ("abnormal_accounts", "abnormal_transactions")]
+    found = audit.fraud_report(t.loaded_txns).checkpoint(eager=True)
+    _write_abnormal(spark, found, out)
+    return audit.finding_changes(*earlier, found)
+
+
+_EARLIER_FINDINGS = FRAUD_REPORT_SQL.replace(
+    "FROM loaded_txns", "FROM (SELECT * FROM loaded_txns WHERE download_ts < TIMESTAMP '2025-03-01')"
+)
+AUDIT_CHANGES_SQL = f"""
+SELECT CASE WHEN sum(w) > 0 THEN 'new' ELSE 'cleared' END AS change, abs(sum(w))::BIGINT AS copies,
+       finding, transaction_nr, card_id, transaction_ts, card_old_value, amount, card_new_value
+FROM (SELECT *, 1 AS w FROM ({FRAUD_REPORT_SQL}) UNION ALL SELECT *, -1 FROM ({_EARLIER_FINDINGS}))
+GROUP BY ALL HAVING sum(w) <> 0
+"""
+
+
 def fraud_findings_strict(spark: SparkSession, root: str) -> DataFrame:
     """The corrected audit: no -1.00 marker, arithmetic checked on every row."""
     return audit.fraud_report(_tables(spark, root).loaded_txns, compat=False)
@@ -936,6 +966,21 @@ def daily_settlement(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOC
         return spark.createDataFrame([], SETTLEMENTS)
 
 
+def settle_from_scratch(spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK) -> DataFrame:
+    """Empty the transactions, payments and runs, take the whole feed in again and settle it in one run.
+
+    References continue after the highest ever issued, as the bank has seen those.
+    """
+    configure(spark)
+    store = SettlementStore.fresh(spark, root)
+    store.empty_tables()
+    try:
+        return pipelines.daily_settlement(store, now).payments
+    except settle_ops.SettlementConfigError as error:
+        log.error("nobody was paid: %s", error)
+        return spark.createDataFrame([], SETTLEMENTS)
+
+
 def record_run(
     spark: SparkSession, root: str, now: dt.datetime = RUN_CLOCK, minimum: Decimal = Decimal("50.00")
 ) -> DataFrame:
@@ -1168,6 +1213,16 @@ FROM due
 WHERE NOT EXISTS (SELECT 1 FROM run_ledger WHERE outcome = 'SUCCESS' AND run_end::DATE = DATE '2025-04-08')
 """
 
+SETTLE_FROM_SCRATCH_SQL = f"""
+SELECT DATE '2025-04-08' AS settle_date, merchant_id, last_name AS merchant_name,
+       '04082025' || lpad(({_HIGHEST} + row_number() OVER (ORDER BY merchant_id NULLS LAST, last_name NULLS LAST))::VARCHAR, 7, '0')
+         AS lodge_ref,
+       total::DECIMAL(18,2) AS total_amount
+FROM (SELECT o.merchant_id, o.last_name, sum(x.amount) AS total
+      FROM txn_feed x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id
+      GROUP BY o.merchant_id, o.last_name HAVING sum(x.amount) > {_DMIN})
+"""
+
 MONTH_TO_DATE_SETTLEMENT_SQL = f"""
 WITH due AS (
   SELECT o.merchant_id, o.last_name, sum(x.amount) AS total
@@ -1274,3 +1329,123 @@ SELECT dy.d AS settle_date, w.merchant_id, w.last_name AS merchant_name,
 FROM walk w JOIN days dy ON dy.i = w.i
 WHERE w.paid IS NOT NULL
 """
+
+
+# -- running accounts ------------------------------------------------------------------
+
+_DISTINCT_OWNERS = "(SELECT DISTINCT terminal_id, merchant_id FROM terminals WHERE merchant_id IS NOT NULL)"
+
+
+def merchant_account_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's running account: opening balance, takings, payments and closing balance per day."""
+    t = _tables(spark, root)
+    return accounts.merchant_account_ledger(t.loaded_txns, t.terminals, t.settlement_history)
+
+
+MERCHANT_ACCOUNT_LEDGER_SQL = f"""
+WITH moves AS (
+  SELECT o.merchant_id, x.download_ts::DATE AS d, coalesce(x.amount, 0) AS came, 0 AS went
+  FROM loaded_txns x JOIN {_DISTINCT_OWNERS} o ON x.terminal_id = o.terminal_id WHERE x.download_ts IS NOT NULL
+  UNION ALL
+  SELECT merchant_id, settle_date, 0, coalesce(total_amount, 0) FROM settlement_history
+  WHERE merchant_id IS NOT NULL AND settle_date IS NOT NULL AND lodge_ref IS NOT NULL),
+days AS (SELECT merchant_id, d, sum(came) AS came, sum(went) AS went FROM moves GROUP BY merchant_id, d),
+balances AS (SELECT *, sum(came - went) OVER (PARTITION BY merchant_id ORDER BY d) AS closing FROM days)
+SELECT merchant_id, d AS account_date,
+       coalesce(lag(closing) OVER (PARTITION BY merchant_id ORDER BY d), 0)::DECIMAL(18,2) AS opening_balance,
+       came::DECIMAL(18,2) AS takings, went::DECIMAL(18,2) AS paid, closing::DECIMAL(18,2) AS closing_balance
+FROM balances
+"""
+
+
+def merchant_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: paid for repeated or later corrected transactions, their true worth, and the difference."""
+    t = _tables(spark, root)
+    return accounts.merchant_corrections(t.txn_feed, t.loaded_txns, t.terminals)
+
+
+MERCHANT_CORRECTIONS_SQL = f"""
+WITH versions AS (
+  SELECT *, CASE WHEN transaction_nr IS NULL
+                 THEN (download_ts, terminal_id, card_id, transaction_ts, card_old_value, amount, card_new_value, status, error_code)::VARCHAR
+            END AS content
+  FROM (SELECT * FROM loaded_txns UNION ALL SELECT *, NULL FROM txn_feed)),
+ranked AS (
+  SELECT *, bool_or(lodge_ref IS NOT NULL) OVER (PARTITION BY transaction_nr, content) AS was_paid,
+         row_number() OVER (PARTITION BY transaction_nr, content
+           ORDER BY download_ts DESC NULLS LAST, amount DESC NULLS LAST, terminal_id DESC NULLS LAST) AS place
+  FROM versions),
+sums AS (
+  SELECT terminal_id, 0 AS paid, coalesce(amount, 0) AS due FROM ranked WHERE was_paid AND place = 1
+  UNION ALL
+  SELECT terminal_id, coalesce(amount, 0), 0 FROM loaded_txns WHERE lodge_ref IS NOT NULL)
+SELECT o.merchant_id, sum(paid)::DECIMAL(18,2) AS paid, sum(due)::DECIMAL(18,2) AS due,
+       (sum(due) - sum(paid))::DECIMAL(18,2) AS correction
+FROM sums s JOIN {_DISTINCT_OWNERS} o ON s.terminal_id = o.terminal_id GROUP BY o.merchant_id
+"""
+
+
+def merchant_payout_forecast(spark: SparkSession, root: str, today: dt.date = RUN_CLOCK.date()) -> DataFrame:
+    """Per merchant, when its carried balance plus average daily takings would next pass the payout minimum."""
+    t = _tables(spark, root)
+    tx = t.loaded_txns.unionByName(ingest_ops.new_feed_rows(t.txn_feed, t.loaded_txns))
+    return accounts.merchant_payout_forecast(tx, t.terminals, t.merchants, _dmin_or_none(t), today)
+
+
+MERCHANT_PAYOUT_FORECAST_SQL = f"""
+WITH sums AS (
+  SELECT o.merchant_id, o.last_name, coalesce(sum(x.amount), 0) AS takings,
+         coalesce(sum(x.amount) FILTER (WHERE x.lodge_ref IS NULL), 0) AS unsettled
+  FROM {_RUN_TX} x JOIN {_OWNERS} o ON x.terminal_id = o.terminal_id GROUP BY o.merchant_id, o.last_name),
+days AS (SELECT count(DISTINCT download_ts::DATE)::HUGEINT AS n FROM {_RUN_TX}),
+base AS (
+  SELECT merchant_id, last_name, CASE WHEN unsettled > {_DMIN} THEN 0 ELSE unsettled END::DECIMAL(18,2) AS carried,
+         (sign(takings) * ((2 * abs(takings * 100)::HUGEINT + n) // (2 * n)) / 100)::DECIMAL(18,2) AS daily
+  FROM sums, days WHERE {_DMIN} IS NOT NULL),
+paid AS (
+  SELECT merchant_id, last_name, min(k) AS k
+  FROM base, range(1, 366) r(k)
+  WHERE carried + daily * k::INTEGER > CASE WHEN DATE '2025-04-08' + k::INTEGER = last_day(DATE '2025-04-08' + k::INTEGER)
+                                            THEN 0 ELSE {_DMIN} END
+  GROUP BY merchant_id, last_name)
+SELECT b.merchant_id, b.last_name AS merchant_name, carried, daily AS daily_takings,
+       DATE '2025-04-08' + k::INTEGER AS payout_date, (carried + daily * k::INTEGER)::DECIMAL(18,2) AS expected_amount
+FROM base b LEFT JOIN paid p ON b.merchant_id = p.merchant_id AND b.last_name IS NOT DISTINCT FROM p.last_name
+"""
+
+
+def uncovered_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds that exceed what the card had spent at the merchant until then."""
+    t = _tables(spark, root)
+    return accounts.uncovered_refunds(t.loaded_txns, t.terminals)
+
+
+UNCOVERED_REFUNDS_SQL = f"""
+SELECT * FROM (
+  SELECT o.merchant_id, x.card_id, x.transaction_nr, x.transaction_ts, x.amount,
+         sum(x.amount) OVER (PARTITION BY x.card_id, o.merchant_id
+           ORDER BY x.transaction_ts NULLS LAST, x.transaction_nr NULLS LAST, x.amount DESC
+           ROWS UNBOUNDED PRECEDING)::DECIMAL(18,2) AS net_spent
+  FROM loaded_txns x JOIN {_DISTINCT_OWNERS} o ON x.terminal_id = o.terminal_id
+  WHERE x.card_id IS NOT NULL AND x.amount IS NOT NULL)
+WHERE amount < 0 AND net_spent < 0
+"""
+
+
+def card_float_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Money left on all cards at the end of each day, which is owed to their holders."""
+    return accounts.card_float_by_day(_tables(spark, root).loaded_txns)
+
+
+CARD_FLOAT_BY_DAY_SQL = f"""
+WITH known AS (
+  SELECT * FROM loaded_txns WHERE card_id IS NOT NULL AND transaction_ts IS NOT NULL AND card_new_value IS NOT NULL),
+ends AS (
+  SELECT card_id, transaction_ts::DATE AS d, last(card_new_value ORDER BY {_CARD_ORDER}) AS balance FROM known GROUP BY ALL),
+spans AS (
+  SELECT *, coalesce(lead(d) OVER (PARTITION BY card_id ORDER BY d), DATE '9999-12-31') AS until FROM ends)
+SELECT days.d AS balance_date, count(*) AS cards,
+       sum(greatest(balance, 0))::DECIMAL(18,2) AS outstanding, sum(least(balance, 0))::DECIMAL(18,2) AS overdrawn
+FROM (SELECT DISTINCT d FROM ends) days JOIN spans ON spans.d <= days.d AND days.d < spans.until
+GROUP BY days.d
+"""

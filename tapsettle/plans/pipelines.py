@@ -134,7 +134,7 @@ def daily_settlement(
         raise
     open_rows = store.open_transactions().unionByName(ingested)
     due = settle_merchants(open_rows, inputs.terminals, inputs.merchants, minimum)
-    payments = assign_lodge_refs(due, run_date, highest_counter(store.settlements()))
+    payments = assign_lodge_refs(due, run_date, highest_counter(store.settlements(ever=True)))
     store.write_stage(attempt, "settlements", payments)
     payments = store.read_settlements(attempt)
     on_stage("settlements")
@@ -167,7 +167,7 @@ def month_to_date_settlement(store: SettlementStore, run_date: dt.date | str) ->
     due = settle_merchants(
         open_rows.filter(in_month), inputs.terminals, inputs.merchants, Decimal(MONTH_TO_DATE_MINIMUM)
     )
-    last = highest_counter(store.settlements(), last_digits=COUNTER_WIDTH)
+    last = highest_counter(store.settlements(ever=True), last_digits=COUNTER_WIDTH)
     payments = assign_lodge_refs(due, d, last, width=MONTH_TO_DATE_COUNTER_WIDTH)
     store.write_stage(attempt, "settlements", payments)
     payments = store.read_settlements(attempt)

@@ -19,7 +19,8 @@ in by later attempts. Only the open rows - about one day of data - are
 rewritten by a run; stamped history is written once.
 
 Each commit takes the next sequence number by creating its claim file, which
-only one run can do. Of two runs that began from the same state, the second to
+only one run can do. Emptying the tables is a commit too: readers then see only
+what was published after it, and nothing is deleted. Of two runs that began from the same state, the second to
 finish therefore fails instead of paying again.
 """
 
@@ -42,6 +43,8 @@ from tapsettle.sources.tables import Tables
 
 #: Kind of the attempts that the feed stream publishes.
 STREAM_KIND = "stream_ingest"
+#: Kind of the commits that empty the tables.
+EMPTIED_KIND = "emptied"
 
 
 class ConcurrentRun(RuntimeError):
@@ -139,6 +142,20 @@ class SettlementStore:
         )
         self._log_cache = None
 
+    def empty_tables(self) -> None:
+        """Start over without transactions, payments and runs; the input tables stay as they are."""
+        self.publish(self.new_attempt(EMPTIED_KIND), writes_open=False)
+
+    def _current_log(self) -> tuple[list, bool]:
+        """Commits since the tables were last emptied, and whether they ever were."""
+        log = self.commit_log()
+        emptied = [i for i, r in enumerate(log) if r["kind"] == EMPTIED_KIND]
+        return (log[emptied[-1] + 1 :], True) if emptied else (log, False)
+
+    def _input(self, table: str, emptied: bool) -> DataFrame:
+        rows = self.inputs.strict(table)
+        return rows.filter(F.lit(False)) if emptied else rows
+
     # -- writing stages -------------------------------------------------
 
     def write_stage(self, attempt: Attempt, part: str, df: DataFrame, partition_by: str | None = None) -> None:
@@ -178,21 +195,22 @@ class SettlementStore:
         Without ``streamed``, rows of the feed stream that no run has dealt
         with yet are left out.
         """
-        settled = self.inputs.strict("loaded_txns").filter(F.col("lodge_ref").isNotNull())
-        stamped = [self._attempt(r) for r in self.commit_log() if r["writes_open"]]
+        log, emptied = self._current_log()
+        settled = self._input("loaded_txns", emptied).filter(F.col("lodge_ref").isNotNull())
+        stamped = [self._attempt(r) for r in log if r["writes_open"]]
         if stamped:
             settled = settled.unionByName(self.read_rows(stamped, "settled"))
         return settled.unionByName(self.open_transactions(streamed))
 
     def open_transactions(self, streamed: bool = True) -> DataFrame:
         """Unsettled rows only, read without scanning stamped history."""
-        log = self.commit_log()
+        log, emptied = self._current_log()
         settling = [r for r in log if r["writes_open"]]
         if settling:
             rows = self.read_rows([self._attempt(settling[-1])], "open")
             log = [r for r in log if r["commit_seq"] > settling[-1]["commit_seq"]]
         else:
-            rows = self.inputs.strict("loaded_txns").filter(F.col("lodge_ref").isNull())
+            rows = self._input("loaded_txns", emptied).filter(F.col("lodge_ref").isNull())
         taken_in = [self._attempt(r) for r in log if r["kind"] != STREAM_KIND]
         if taken_in:
             rows = rows.unionByName(self.read_ingested(*taken_in))
@@ -201,20 +219,26 @@ class SettlementStore:
             rows = rows.unionByName(first_download_day(self.read_ingested(*streams)))
         return rows
 
-    def settlements(self) -> DataFrame:
-        """Settlement history plus the payments of every published attempt."""
-        history = self.inputs.strict("settlement_history")
-        paying = [self._attempt(r) for r in self.commit_log() if r["writes_open"]]
+    def settlements(self, ever: bool = False) -> DataFrame:
+        """Settlement history plus the payments of every published attempt.
+
+        ``ever`` includes those made before the tables were emptied, whose
+        references the bank has seen.
+        """
+        log, emptied = (self.commit_log(), False) if ever else self._current_log()
+        history = self._input("settlement_history", emptied)
+        paying = [self._attempt(r) for r in log if r["writes_open"]]
         return history.unionByName(self.read_settlements(*paying)) if paying else history
 
     def run_ledger(self) -> DataFrame:
         """The input run ledger plus the entries of published runs."""
+        log, emptied = self._current_log()
         entries = [
             (r["run_id"], r["run_start"], r["run_end"], r["outcome"], r["remarks"])
-            for r in self.commit_log()
+            for r in log
             if r["run_id"] is not None
         ]
-        base = self.inputs.run_ledger
+        base = self._input("run_ledger", emptied)
         if not entries:
             return base
         return base.unionByName(self.spark.createDataFrame(entries, RUN_LEDGER))
