@@ -107,3 +107,16 @@ def test_two_daily_minimum_rows_fail(spark, scratch):
     with pytest.raises(SettlementConfigError):
         daily_minimum(params)
     assert settlement_minimum(params, "2018-04-01", "2018-04-30").count() == 0
+
+
+def test_emptied_tables_start_over_but_never_reuse_a_reference(spark, store):
+    first = pipelines.daily_settlement(store, dt.datetime(2018, 4, 5, 20, 0, 0)).payments.collect()
+    store.empty_tables()
+    assert [t.count() for t in (store.transactions(), store.settlements(), store.run_ledger())] == [0, 0, 0]
+
+    again = pipelines.daily_settlement(store, dt.datetime(2018, 4, 5, 21, 0, 0))
+    second = again.payments.collect()
+    assert again.ledger_entry["outcome"] == "SUCCESS"
+    assert {(r.merchant_id, r.total_amount) for r in second} == {(r.merchant_id, r.total_amount) for r in first}
+    assert min(r.lodge_ref for r in second) > max(r.lodge_ref for r in first)
+    assert store.transactions().count() == 7 and store.run_ledger().count() == 1
