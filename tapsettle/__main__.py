@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> st
     parser.add_argument("out")
     args = parser.parse_args(argv)
     job = find_job(args.query)
-    session = spark or SparkSession.builder.appName(f"tapsettle {args.query}").getOrCreate()
+    # Checkpoint files go as soon as nothing refers to them any more.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    session = spark or builder.appName(f"tapsettle {args.query}").getOrCreate()
     job(session, args.root).write.mode("errorifexists").parquet(args.out)
     return args.out
 

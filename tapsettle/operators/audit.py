@@ -4,15 +4,16 @@ Each check needs the card's previous new balance. A window partitioned by
 card would put a very busy card's whole history into one task, so instead
 the card histories are numbered in one global order (card, then history
 order) with range partitioning - a hot card spreads over many partitions -
-and each row is joined to the row numbered just before it. Both sides of
-that join are spread evenly by the sequence number.
+and each row looks at the row before it within a short block of consecutive
+numbers. The last row of a block is handed to the next block as well, so no
+row misses its predecessor and nothing has to be joined.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapsettle.functions.numbering import with_sequence
@@ -22,6 +23,8 @@ from tapsettle.sources.schemas import MONEY
 
 #: A new balance of -1.00 means "no previous balance" to the packaged audit.
 NO_BALANCE = Decimal("-1.00")
+#: A block holds 2 to this power consecutive rows.
+BLOCK_BITS = 12
 
 FINDING_COLUMNS = [
     "finding",
@@ -49,18 +52,24 @@ def previous_card_balance(
     order_only = [c for c in ("terminal_id", "download_ts") if c not in cols]
     cards = tx.filter(F.col("card_id").isNotNull()).select(*cols, *order_only)
     ordered = with_sequence(cards, by_card_order(), name="_seq")
-    before = ordered.select(
-        (F.col("_seq") + 1).alias("_seq"),
-        F.col("card_id").alias("_prev_card"),
-        F.col("card_new_value").alias("_prev_new"),
-        *[F.col(c).alias(f"_prev_{c}") for c in carried],
-    )
-    joined = ordered.join(before, "_seq", "left")
-    same_card = F.col("_prev_card") == F.col("card_id")
-    return joined.select(
-        *cols,
-        F.when(same_card, F.col("_prev_new")).cast(MONEY).alias("prev_new_value"),
-        *[F.when(same_card, F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in carried],
+    block = F.shiftright("_seq", BLOCK_BITS)
+    is_last = F.shiftright(F.col("_seq") + 1, BLOCK_BITS) > block
+    placed = ordered.select("*", F.explode(F.when(is_last, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block"))
+    in_block = Window.partitionBy("_block").orderBy("_seq")
+    same_card = F.lag("card_id").over(in_block) == F.col("card_id")
+
+    def before(column: str) -> Column:
+        return F.when(same_card, F.lag(column).over(in_block))
+
+    return (
+        placed.select(
+            *cols,
+            before("card_new_value").cast(MONEY).alias("prev_new_value"),
+            *[before(c).alias(f"prev_{c}") for c in carried],
+            (F.col("_block") == block).alias("_own"),
+        )
+        .filter("_own")
+        .drop("_own")
     )
 
 
