@@ -29,7 +29,7 @@ _WORD = re.compile(r"\w+")
 #: Words remembered with their weights while a task scores its texts.
 _REMEMBERED = 1 << 20
 #: Standard deviations above chance at which a feature starts with a weight.
-SURPRISE = 4.0
+SURPRISE = 6.0
 
 
 def sentences(text: str | None) -> list[tuple[int, int]]:
@@ -89,7 +89,8 @@ def fit(texts: list[str | None], labels: list[int], passes: int = 120, evidence:
     """Fit the word weights to document labels by gradient steps on the noisy-or likelihood.
 
     ``evidence`` is how strongly documents must speak for a feature before it
-    gets any weight (an L1 penalty), which keeps chance words out.
+    gets any weight (an L1 penalty), which keeps chance words out. Features far
+    more frequent in toxic documents than chance allows are free of it.
     """
     known: dict[str, int] = {}
     words, sentence_of, doc_of = [], [], []
@@ -119,7 +120,10 @@ def fit(texts: list[str | None], labels: list[int], passes: int = 120, evidence:
     in_all = np.bincount(held % BUCKETS, minlength=BUCKETS)
     in_toxic = np.bincount(held % BUCKETS, y[held // BUCKETS], BUCKETS)
     chance = in_all * y.mean()
-    weights = np.where((in_toxic - chance) / np.sqrt(chance + 1) > SURPRISE, 3.0, 0.0)
+    telling = (in_toxic - chance) / np.sqrt(chance + 1) > SURPRISE
+    weights = np.where(telling, 3.0, 0.0)
+    # Other words of the same documents can explain their labels, so a telling feature bears no penalty.
+    penalty = np.where(telling, 0.0, evidence)
     bias = -6.0
     mean, square = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, passes + 1):
@@ -136,26 +140,31 @@ def fit(texts: list[str | None], labels: list[int], passes: int = 120, evidence:
         square = 0.99 * square + 0.01 * slope**2
         rate = 0.1 / (np.sqrt(square / (1 - 0.99**step)) + 1.0)
         moved = np.append(weights, bias) + rate * mean / (1 - 0.9**step)
-        weights = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate[:-1] * evidence, 0)
+        weights = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate[:-1] * penalty, 0)
         bias = float(moved[-1])
     return ToxicityModel(weights, bias)
 
 
 def train(labelled: DataFrame, most: int = TRAINING_DOCS) -> ToxicityModel:
-    """Fit a model on at most ``most`` rows of ``doc_id``, ``text`` and ``toxic``, in one task.
+    """Fit a model on at most ``most`` documents of ``doc_id``, ``text`` and ``toxic``, in one task.
 
-    Rows without a label are left out. The rows are chosen by a hash of their
-    id, so the same table gives the same model.
+    Rows without a label are left out, and rows repeated under one id count
+    once, with the first of their texts in code-point order. The documents are
+    chosen by a hash of their id, so the same table gives the same model.
     """
-    known = labelled.where("toxic IS NOT NULL")
+    known = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
     order = F.xxhash64("doc_id")
-    chosen = known.select("doc_id", order.alias("order")).orderBy("order", "doc_id").limit(most)
+    chosen = known.select("doc_id", order.alias("order")).distinct().orderBy("order").limit(most)
     edge = chosen.agg(F.max("order")).first()[0]
-    sample = known.where(order <= (edge if edge is not None else 0)).select("doc_id", "text", "toxic")
+    sample = (
+        known.where(order <= (edge if edge is not None else 0))
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    )
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches) or [pd.DataFrame({"doc_id": [], "text": [], "toxic": []})])
-        rows = rows.sort_values(["doc_id", "toxic"], kind="stable")
+        rows = rows.sort_values("doc_id")
         model = fit(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
         yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias]})
 
