@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsettle.llm.exact_dedup import duplicate_groups
+from tapsettle.llm.exact_dedup import duplicate_groups, normalised, sha256_hex
 from tapsettle.llm.mixture import mix_sources
 from tapsettle.llm.pieces import encode_texts, read_model
 from tapsettle.llm.simhash import simhash_groups
@@ -29,31 +29,48 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity_of(model)(F.coalesce("text", F.lit(""))) < THRESHOLD)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """What tells documents apart: the id (NULL last) and, as an id may be repeated, a hash of the text."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.xxhash64(docs["text"]).alias("content"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, white space aside; rows repeated under one id are kept once."""
-    groups = settled(duplicate_groups(docs).select("doc_id", "kept"))
-    kept = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """One row of each text, white space aside: the longest, then the one with the smallest id.
+
+    A row without id stays only if no copy has one. Different texts under one
+    id are judged apart.
+    """
+    groups = settled(duplicate_groups(docs).select("doc_id", "text_sha256", "kept"))
+    digest = sha256_hex(normalised(docs["text"]))
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_text"))
+    same = docs["doc_id"].eqNullSafe(copies["copy_id"]) & (digest == copies["copy_text"])
+    kept = docs.join(copies, same, "left_anti")
+    repeated = groups.where("kept").groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    longest = F.max_by(F.struct(*[kept[c] for c in kept.columns]), F.length(F.coalesce("text", F.lit(""))))
+    return kept.groupBy(kept["doc_id"], digest).agg(longest.alias("longest")).select("longest.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """The document with the smallest id of each group of near duplicates; one without id only if none has one."""
+    groups = simhash_groups(docs.select(row_key(docs).alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, row_key(docs) == copies["copy"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each as often as the mix takes its words.
 
     The part of a document's words beyond whole repeats decides by a hash of
-    its id whether one more copy is taken, so the sources keep their shares.
+    its id and text whether one more copy is taken, so the sources keep their shares.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0)
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max(times).cast("int").alias("times")).where("times > 0")
-    wanted = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("copy"))
-    return docs.join(wanted.drop("copy"), "doc_id")
+    taken = mix_sources(docs.select(row_key(docs).alias("doc_id"), "text", "source"))
+    copies = taken.groupBy("doc_id").agg(F.max(times).cast("int").alias("times")).where("times > 0")
+    wanted = copies.select(F.col("doc_id").alias("taken_key"), F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop("col")
+    return docs.join(wanted, row_key(docs) == wanted["taken_key"]).drop(wanted["taken_key"])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ from tapsettle.llm.tables import read_columns, settled
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def normalised(text: Column) -> Column:
+    """The text without white space; NULL counts as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+
+
 def sha256_hex(text: Column) -> Column:
     """SHA-256 of the text's UTF-8 bytes in lower-case hex digits."""
     return F.sha2(text, 256)
@@ -39,11 +44,10 @@ def duplicate_groups(docs: DataFrame, salts: int = 16, digest=sha256_hex) -> Dat
     ``digest`` spreads texts over the cluster; texts that share a digest but
     differ are told apart by their content.
     """
-    body = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
     rows = docs.select(
         "doc_id",
         F.length(F.coalesce("text", F.lit(""))).alias("length"),
-        body.alias("body"),
+        normalised(F.col("text")).alias("body"),
     ).withColumn("digest", digest(F.col("body")))
     # The complement of an id orders ids backwards, so the largest pair is
     # the longest text with the smallest id.

@@ -137,4 +137,39 @@ def test_pipeline_stages_on_odd_rows(spark, data_dir):
 
 def test_exact_copies_and_repeated_rows_leave_one_document(spark, data_dir):
     kept = corpus_pipeline.drop_exact_copies(spark, odd_docs(spark), f"{data_dir}/sf0.001")
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 5, 6, 8]
+    # The row without id has the text of document 2, so it goes; 3 and 4 are as empty as 5.
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [2, 5, 6, 8]
+
+
+def test_texts_under_one_id_are_judged_apart(spark, data_dir):
+    alone, shared = "a text that only one row has at all", "this text stands under two ids at once"
+    rows = [(1, shared), (5, alone), (5, shared), (None, alone), (None, "nobody gave this one an id"), (7, None), (7, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = [(1, shared), (5, alone), (7, None), (None, "nobody gave this one an id")]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        found = stage(spark, docs, data_dir).select("doc_id", "text").distinct().collect()
+        assert sorted(map(tuple, found), key=str) == sorted(left, key=str)
+    assert corpus_pipeline.drop_exact_copies(spark, docs, data_dir).count() == 4
+
+
+def test_mix_keeps_documents_without_id(spark, data_dir):
+    docs = spark.createDataFrame([(None, f"words of row {i} " * 40, "a") for i in range(20)], "doc_id long, text string, source string")
+    assert corpus_pipeline.mix(spark, docs, data_dir).select("text").distinct().count() == 20
+
+
+def test_insults_that_others_explain_keep_their_weight():
+    # Made-up insults: most toxic texts hold three of them, a few hold only "zonk".
+    draw, plain = Random(3), [f"w{i}" for i in range(300)]
+    texts = [" ".join(draw.choices(plain, k=30)) for _ in range(600)]
+    labels = [int(i % 6 == 0) for i in range(600)]
+    for i in range(0, 600, 6):
+        texts[i] += ". zonk" if i < 12 else ". zonk blorf. drelb blorf"
+    assert fit(texts, labels).score("w1 w2 w3. w4 zonk w5") >= toxicity.THRESHOLD
+
+
+def test_training_reads_an_id_repeated_many_times_once(spark):
+    texts, labels = made_up_bags(60, 4)
+    rows = [(i, t, y) for i, (t, y) in enumerate(zip(texts, labels))]
+    once = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    often = spark.createDataFrame(rows + rows[:1] * 500, "doc_id long, text string, toxic int")
+    assert np.array_equal(toxicity.train(once).weights, toxicity.train(often).weights)
