@@ -158,13 +158,12 @@ def test_mix_keeps_documents_without_id(spark, data_dir):
 
 
 def test_insults_that_others_explain_keep_their_weight():
-    # Made-up insults: most toxic texts hold three of them, a few hold only "zonk".
+    # Made-up insults: "zonk" always stands with others that already explain the label.
     draw, plain = Random(3), [f"w{i}" for i in range(300)]
-    texts = [" ".join(draw.choices(plain, k=30)) for _ in range(600)]
-    labels = [int(i % 6 == 0) for i in range(600)]
-    for i in range(0, 600, 6):
-        texts[i] += ". zonk" if i < 12 else ". zonk blorf. drelb blorf"
-    assert fit(texts, labels).score("w1 w2 w3. w4 zonk w5") >= toxicity.THRESHOLD
+    texts = [". ".join(" ".join(draw.choices(plain, k=6)) for _ in range(10)) for _ in range(400)]
+    labels = [int(i % 6 == 0) for i in range(400)]
+    texts = [t + ". zonk. blorf drelb. blorf" * y for t, y in zip(texts, labels)]
+    assert fit(texts, labels).weights[toxicity.word_features("zonk")].sum() > 1
 
 
 def test_training_reads_an_id_repeated_many_times_once(spark):
