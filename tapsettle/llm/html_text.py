@@ -3,16 +3,19 @@
 Every piece of text has a path of open elements from the root to it. Articles
 repeat one path with long, punctuated text; menus, notices and adverts sit on
 paths with short text, little punctuation and many links. For each path the
-text length and the punctuation per node are aggregated, fused into one ratio,
-smoothed along the page, so that headings beside long paragraphs profit from
-them, and compared with the page's best path. Elements that say what they are
-(navigation, footers, forms, comment sections and so on) are left out at once.
+text length (damped), the density of punctuation and the share of links are
+fused into one ratio and compared with the page's best path. The paths that
+pass show where the article is; headings, lists, tables and other short text
+beside them are part of it. Elements that say what they are (navigation,
+footers, forms, comment sections and so on) are left out at once.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from tapsettle.llm.tables import read_columns
 
 #: Share of the page's best ratio that a path needs.
-THRESHOLD = 0.02
+THRESHOLD = 0.4
+#: Longer text and denser punctuation (marks a character) than in ordinary paragraphs say nothing more.
+LONG, DENSE = 600, 0.02
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)"
@@ -39,6 +44,10 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text: what stands beside them belongs to the same article.
+_FLOWING = _HEADINGS | {"p", "pre", "blockquote"}
+_WHOLE_PAGE = ("", "html", "body")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("aside button dialog fieldset footer form head menu nav".split())
 #: Words in a class, id or role that mark an element as something other than the article.
@@ -52,18 +61,24 @@ _ASIDE_NAMES = frozenset(
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     path: str
+    parent: _Element | None
     aside: bool
 
 
 @dataclass
 class _Block:
-    path: str
+    inside: _Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    text: str = ""
+
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.linked > len(self.text) - self.text.count(" ")
 
 
 def _stands_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -77,9 +92,9 @@ def _stands_aside(tag: str, attributes: str, inside_article: bool) -> bool:
 
 def _blocks(page: str) -> list[_Block]:
     """The page's text in blocks, one for each stretch inside one block element."""
-    stack = [_Element("", "", False)]
+    stack = [_Element("", "", None, False)]
     blocks: list[_Block] = []
-    block, in_link, at = _Block(""), False, 0
+    block, in_link, at = _Block(stack[0]), False, 0
 
     def text(piece: str) -> None:
         if piece and not stack[-1].aside:
@@ -88,9 +103,10 @@ def _blocks(page: str) -> list[_Block]:
 
     def next_block() -> None:
         nonlocal block, in_link
-        if block.parts:
+        block.text = " ".join(html.unescape("".join(block.parts)).split())
+        if block.text:
             blocks.append(block)
-        block, in_link = _Block(stack[-1].path), False
+        block, in_link = _Block(stack[-1]), False
 
     for m in _MARKUP.finditer(page):
         text(page[at : m.start()])
@@ -120,36 +136,76 @@ def _blocks(page: str) -> list[_Block]:
             inside = any(e.tag in ("article", "main") for e in stack)
             attributes = m[4] or m[7] or ""
             aside = top.aside or (tag not in ("html", "body") and _stands_aside(tag, attributes, inside))
-            stack.append(_Element(tag, f"{top.path}/{tag}", aside))
+            stack.append(_Element(tag, f"{top.path}/{tag}", top, aside))
         next_block()
     text(page[at:])
     next_block()
     return blocks
 
 
+def _telling(blocks: list[_Block], threshold: float) -> list[bool]:
+    """Which blocks stand on a path whose ratio is near the page's best."""
+    totals: dict[str, list[int]] = {}
+    for b in blocks:
+        sums = totals.setdefault(b.inside.path, [0, 0, 0, 0, 0])
+        for i, v in enumerate((1, len(b.text), len(_PUNCTUATION.findall(b.text)), b.linked, len(b.text) - b.text.count(" "))):
+            sums[i] += v
+    score = {
+        path: math.log1p(min(length / nodes, LONG)) * (1 + min(1, marks / length / DENSE)) * max(0, 1 - linked / solid)
+        for path, (nodes, length, marks, linked, solid) in totals.items()
+    }
+    least = threshold * max(score.values())
+    return [score[b.inside.path] > 0 and score[b.inside.path] >= least for b in blocks]
+
+
+def _homes(block: _Block) -> Iterator[_Element]:
+    """The elements that hold the article if ``block`` is part of it."""
+    element = block.inside
+    if element.tag in _FLOWING and element.parent:
+        yield element.parent
+    while element:
+        if element.tag in ("article", "main"):
+            yield element
+            return
+        element = element.parent
+
+
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article of an HTML page: blocks in page order, joined by an empty line.
 
     Character references are decoded and white space inside a block becomes
     one space. NULL, empty and text-free pages give an empty string.
     """
-    found = [(b, t) for b in _blocks(page or "") if (t := " ".join(html.unescape("".join(b.parts)).split()))]
-    if not found:
+    blocks = _blocks(page or "")
+    if not blocks:
         return ""
-    totals: dict[str, list[int]] = {}
-    for b, t in found:
-        sums = totals.setdefault(b.path, [0, 0, 0, 0, 0])
-        for i, v in enumerate((1, len(t), len(_PUNCTUATION.findall(t)), b.linked, len(t) - t.count(" "))):
-            sums[i] += v
-    ratio = {path: length / nodes * (1 + marks / nodes) for path, (nodes, length, marks, _, _) in totals.items()}
-    line = [ratio[b.path] for b, _ in found]
-    padded = [line[0], *line, line[-1]]
-    smooth: dict[str, float] = dict.fromkeys(totals, 0.0)
-    for i, (b, _) in enumerate(found):
-        smooth[b.path] += (padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 / totals[b.path][0]
-    score = {path: smooth[path] * max(0, 1 - linked / solid) for path, (_, _, _, linked, solid) in totals.items()}
-    least = threshold * max(score.values())
-    return "\n\n".join(t for b, t in found if score[b.path] > 0 and score[b.path] >= least)
+    telling = _telling(blocks, threshold)
+    homes = {home for b, told in zip(blocks, telling) if told for home in _homes(b)}
+    at_home: dict[_Element | None, tuple[bool, bool]] = {None: (False, False)}
+
+    def home(element: _Element | None) -> tuple[bool, bool]:
+        """Whether an element of the article's own, and whether any with the page's body, holds ``element``."""
+        line = []
+        while element not in at_home:
+            line.append(element)
+            element = element.parent
+        own, any_home = at_home[element]
+        for e in reversed(line):
+            own, any_home = own or (e in homes and e.tag not in _WHOLE_PAGE), any_home or e in homes
+            at_home[e] = own, any_home
+        return own, any_home
+
+    first, last = (telling.index(True), len(telling) - 1 - telling[::-1].index(True)) if any(telling) else (0, -1)
+    kept, leads = [], False
+    for i in range(len(blocks) - 1, -1, -1):
+        b, heading = blocks[i], blocks[i].inside.tag in _HEADINGS
+        own, any_home = home(b.inside)
+        between = first < i < last
+        keep = telling[i] or (any_home and between) or (own and (heading or not b.mostly_links)) or (heading and leads)
+        leads = keep
+        if keep:
+            kept.append(b.text)
+    return "\n\n".join(reversed(kept))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -68,6 +68,18 @@ def test_main_text_of_a_page():
     assert main_text("plain text") == "plain text"
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    prose = "Some words of an ordinary sentence, and then a few more of them. " * 3
+    code = "<pre>" + "f(a, b); g[c]: d.e; " * 300 + "</pre>"
+    items = "".join(f"<li>item {i}</li>" for i in range(40))
+    parts = f"<h2><a href='#x'>Linked heading</a></h2>{f'<p>{prose}</p>' * 60}{code}<h3>Next</h3><table><tr><td>cell</table><ul>{items}</ul>"
+    for page in (f"<article>{parts}</article>", f"<div>{parts}</div>", f"<body>{parts}<p>{prose}</body>"):
+        lines = main_text(f"<div><ul><li><a href=/>Home</a></ul></div>{page}<div>All rights reserved</div>").split("\n\n")
+        assert lines[0] == "Linked heading" and lines.count(prose.strip()) >= 60
+        assert {"Next", "cell", "item 0", "item 39"} <= set(lines) and any(line.startswith("f(a, b)") for line in lines)
+        assert not {"Home", "All rights reserved"} & set(lines)
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in with_main_text(pages).collect()) == [0, 1]
