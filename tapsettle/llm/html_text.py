@@ -38,7 +38,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
-_PART = re.compile(r"[a-z]+")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span"
@@ -49,14 +49,22 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FLOWING = _HEADINGS | {"p", "pre", "blockquote"}
 _WHOLE_PAGE = ("", "html", "body")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = frozenset("aside button dialog fieldset footer form head menu nav".split())
-#: Words in a class, id or role that mark an element as something other than the article.
+_ASIDE = frozenset("aside button dialog footer head menu nav".split())
+#: Classes, ids and roles that mark an element as something other than the article.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
     " contentinfo consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation"
     " newsletter notice notices pagination popup promo promotion related replies respond search share sharing sidebar"
     " signup skip social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+#: Parts that may stand beside those names in one class or id, as in "site-footer"; others, as in "has-sidebar", change what it says.
+_NEUTRAL = frozenset(
+    "area bar block body bottom box btn button buttons container content div form global group header holder icons inner item items"
+    " left links list main message outer overlay page panel policy post posts primary right section secondary site slot"
+    " sticky text the top unit wrap wrapper".split()
+)
+#: Names of parts whose text may well be longer than the article.
+_LONG_ASIDES = frozenset("comment comments consent cookie cookies disqus gdpr replies respond".split())
 #: Start tags that end an open element of the same kind.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -66,7 +74,8 @@ class _Element:
     tag: str
     path: str
     parent: _Element | None
-    aside: bool
+    #: Share of the article's text above which it is no aside; 0 for ordinary elements.
+    needs: float = 0.0
 
 
 @dataclass
@@ -81,23 +90,63 @@ class _Block:
         return 2 * self.linked > len(self.text) - self.text.count(" ")
 
 
-def _stands_aside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _ASIDE or (tag == "header" and not inside_article):
-        return True
-    if not attributes:
-        return False
-    names = {w for m in _NAMES.findall(attributes) for v in m for w in _PART.findall(v.lower())}
-    return bool(names & _ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+def _stands_aside(tag: str, attributes: str, inside_article: bool) -> float:
+    """0 for ordinary elements; for others the share of the article's text above which they are no aside (1: never)."""
+    if tag in _ASIDE or (tag == "header" and not inside_article) or _HIDDEN.search(attributes):
+        return 1.0
+    names: set[str] = set()
+    for m in _NAMES.findall(attributes):
+        for name in "".join(m).split():
+            parts = {part.lower() for part in _PART.findall(name)}
+            if parts <= _ASIDE_NAMES | _NEUTRAL:
+                names |= parts & _ASIDE_NAMES
+    if names & _LONG_ASIDES:
+        return 0.9
+    return 0.5 if names or tag in ("fieldset", "form") else 0.0
+
+
+def _without_asides(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside elements that stand aside.
+
+    Layout wrappers and page-wide forms can look like asides, so those that
+    hold most of the article stay. The article is the text of the page's
+    ``article`` elements, else of ``main``, else its paragraphs, else all text.
+    """
+    if not any(e.needs for e in elements):
+        return blocks
+
+    def within(tag: str) -> set[_Element]:
+        found: set[_Element] = set()
+        for e in elements:
+            if e.parent in found or (e.tag == tag and not e.needs):
+                found.add(e)
+        return found
+
+    for part in (within("article"), within("main"), {e for e in elements if e.tag == "p"}, set(elements)):
+        held = dict.fromkeys(elements, 0)
+        for b in blocks:
+            if b.inside in part:
+                held[b.inside] += max(0, len(b.text) - b.linked)
+        for e in reversed(elements[1:]):
+            held[e.parent] += held[e]
+        if held[elements[0]]:
+            break
+    asides: set[_Element] = set()
+    for e in elements[1:]:
+        if e.parent in asides or (e.needs and held[e] <= e.needs * held[elements[0]]):
+            asides.add(e)
+    return [b for b in blocks if b.inside not in asides]
 
 
 def _blocks(page: str) -> list[_Block]:
-    """The page's text in blocks, one for each stretch inside one block element."""
-    stack = [_Element("", "", None, False)]
+    """The page's text outside asides in blocks, one for each stretch inside one block element."""
+    elements = [_Element("", "", None)]
+    stack = elements[:]
     blocks: list[_Block] = []
     block, in_link, at = _Block(stack[0]), False, 0
 
     def text(piece: str) -> None:
-        if piece and not stack[-1].aside:
+        if piece:
             block.parts.append(piece)
             block.linked += len("".join(html.unescape(piece).split())) if in_link else 0
 
@@ -135,12 +184,13 @@ def _blocks(page: str) -> list[_Block]:
             top = stack[-1]
             inside = any(e.tag in ("article", "main") for e in stack)
             attributes = m[4] or m[7] or ""
-            aside = top.aside or (tag not in ("html", "body") and _stands_aside(tag, attributes, inside))
-            stack.append(_Element(tag, f"{top.path}/{tag}", top, aside))
+            needs = 0.0 if tag in ("html", "body") else _stands_aside(tag, attributes, inside)
+            stack.append(_Element(tag, f"{top.path}/{tag}", top, needs))
+            elements.append(stack[-1])
         next_block()
     text(page[at:])
     next_block()
-    return blocks
+    return _without_asides(elements, blocks)
 
 
 def _telling(blocks: list[_Block], threshold: float) -> list[bool]:

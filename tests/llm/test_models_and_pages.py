@@ -80,6 +80,17 @@ def test_main_text_keeps_all_parts_of_an_article():
         assert not {"Home", "All rights reserved"} & set(lines)
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    body = "<h1>Title</h1><p>A first paragraph, long enough.</p><p>And a second one, too.</p>"
+    rest = "<div class='site-footer'>Imprint, and so on.</div><section id=comments><p>I disagree, strongly.</p></section>"
+    for start, end in (
+        ("<div class='content has-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"),
+        ("<form id=aspnetForm>", "</form>"), ("<div class=sidebar><main>", "</main></div>"), ("<article><form>", "</form></article>"),
+    ):
+        for page in (start + body + end + rest, start + body + rest + end):
+            assert main_text(page) == "Title\n\nA first paragraph, long enough.\n\nAnd a second one, too.", page
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in with_main_text(pages).collect()) == [0, 1]
