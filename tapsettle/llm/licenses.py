@@ -3,7 +3,7 @@
 A few phrases are counted wherever their words stand one after another. Beyond
 them, every known licence is looked for by a family of signatures: machine
 readable tags, links, grants, titles and mere mentions, in this order of
-priority. A rule only runs on texts that hold its keyword. Where detections
+priority. A rule only runs on texts that hold one of its keywords. Where detections
 overlap, one that lies inside another of equal or higher priority is dropped,
 so that "GNU Lesser General Public License" is not also reported as the GPL.
 """
@@ -35,16 +35,18 @@ _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 _VERSION = r"(?:,?\s*(?:version|v\.?)?\s*)"
-#: Label, keyword, short tag, and pattern of the written name (lower case).
+_GNU = r"gnu\s+general\s+public\s+licen[sc]e"
+_PUBLISHED = r"(?:,?\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation[;,:]?(?:\s+either)?)?"
+#: Label, keywords, short tag, and pattern of the written name (lower case). Every written name holds one of the keywords.
 LICENSES = [
-    ("mit", "mit", r"mit", r"(?:mit|expat|x11)[\s-]+licen[sc]e"),
+    ("mit", "mit expat x11", r"mit", r"(?:mit|expat|x11)[\s-]+licen[sc]e"),
     ("mit-0", "mit", r"mit-0", r"mit[\s-]+no[\s-]+attribution"),
     ("apache-2", "apache", r"apache-2\.0", r"apache(?:\s+software)?\s+licen[sc]e" + _VERSION + r"2(?:\.0)?"),
     ("apache-1.1", "apache", r"apache-1\.1", r"apache(?:\s+software)?\s+licen[sc]e" + _VERSION + r"1\.1"),
-    ("gpl-2", "gnu", r"gpl-2\.0(?:-only|-or-later|\+)?", r"gnu\s+general\s+public\s+licen[sc]e" + _VERSION + r"2"),
-    ("gpl-3", "gnu", r"gpl-3\.0(?:-only|-or-later|\+)?", r"gnu\s+general\s+public\s+licen[sc]e" + _VERSION + r"3"),
-    ("gpl", "gpl", r"gpl", r"(?:gnu\s+general\s+public\s+licen[sc]e|gnu\s+gpl|gpl\s?v?[123](?:\.0)?)"),
-    ("lgpl", "lesser", r"lgpl-[23]\.[01](?:-only|-or-later|\+)?", r"gnu\s+(?:lesser|library)\s+general\s+public\s+licen[sc]e"),
+    ("gpl-2", "gnu", r"gpl-2\.0(?:-only|-or-later|\+)?", _GNU + _PUBLISHED + _VERSION + r"2"),
+    ("gpl-3", "gnu", r"gpl-3\.0(?:-only|-or-later|\+)?", _GNU + _PUBLISHED + _VERSION + r"3"),
+    ("gpl", "gnu gpl", r"gpl", rf"(?:{_GNU}|gnu\s+gpl|gpl\s?v?[123](?:\.0)?)"),
+    ("lgpl", "lesser library", r"lgpl-[23]\.[01](?:-only|-or-later|\+)?", r"gnu\s+(?:lesser|library)\s+general\s+public\s+licen[sc]e"),
     ("agpl-3", "affero", r"agpl-3\.0(?:-only|-or-later|\+)?", r"gnu\s+affero\s+general\s+public\s+licen[sc]e"),
     ("gfdl", "gnu", r"gfdl-1\.[123]", r"gnu\s+free\s+documentation\s+licen[sc]e"),
     ("bsd-2", "bsd", r"bsd-2-clause", r"(?:bsd[\s-]+2[\s-]+clause|2[\s-]+clause\s+bsd|simplified\s+bsd|freebsd)\s+licen[sc]e"),
@@ -75,7 +77,7 @@ LICENSES = [
     ("sspl", "server", r"sspl-1\.0", r"server\s+side\s+public\s+licen[sc]e"),
     ("cc0", "cc0", r"cc0-1\.0", r"cc0(?:\s+1\.0)?"),
     *(
-        (f"cc-{tag}", "by", rf"cc-{tag}-[1-4]\.[05]", rf"(?:cc|creative\s+commons)[\s-]+(?:{short}|{long})(?![\s-]*(?:nc|nd|sa|non|no|share))")
+        (f"cc-{tag}", "cc creative", rf"cc-{tag}-[1-4]\.[05]", rf"(?:cc|creative\s+commons)[\s-]+(?:{short}|{long})(?![\s-]*(?:nc|nd|sa|non|no|share))")
         for tag, short, long in (
             ("by", r"by", r"attribution"),
             ("by-sa", r"by[\s-]+sa", r"attribution[\s-]+share[\s-]?alike"),
@@ -87,7 +89,7 @@ LICENSES = [
     ),
 ]
 #: Forms of a licence statement, most reliable first: pattern, confidence and the
-#: keyword that forms naming the short tag look for instead of the licence's own.
+#: keyword that forms naming the short tag look for instead of the licence's own ones.
 FORMS = [
     (r"spdx-license-identifier:\s*(?:{tag})(?![\w.-])", 1.0, "spdx"),
     (r"(?:opensource\.org|spdx\.org|choosealicense\.com)/licenses?/(?:{tag})(?![\w-])", 0.95, "/license"),
@@ -97,7 +99,7 @@ FORMS = [
     (r"(?<!\w)(?:{name})(?!\w)", 0.5, None),
 ]
 #: No rule matches a text without one of these.
-GATE = (b"licen", b"spdx", b"cc", b"creative commons", b"gpl", b"wtfpl")
+GATE = (b"licen", b"spdx", b"cc", b"creative", b"gpl", b"wtfpl", b"attribution")
 
 
 @dataclass(frozen=True)
@@ -106,16 +108,25 @@ class Rule:
 
     priority: int
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern
     confidence: float
 
 
 RULES = [
-    Rule(priority, label, (own or keyword).encode(), re.compile(form.replace("{tag}", tag).replace("{name}", name).encode()), confidence)
+    Rule(priority, label, tuple((own or keywords).encode().split()), re.compile(form.replace("{tag}", tag).replace("{name}", name).encode()), confidence)
     for priority, (form, confidence, own) in enumerate(FORMS)
-    for label, keyword, tag, name in LICENSES
+    for label, keywords, tag, name in LICENSES
 ]
+_KEYWORDS = {k for rule in RULES for k in rule.keywords}
+
+
+def rules_for(lowered: bytes) -> list[Rule]:
+    """The rules that a lower-cased text can match, by its keywords."""
+    if not any(word in lowered for word in GATE):
+        return []
+    held = {k for k in _KEYWORDS if k in lowered}
+    return [rule for rule in RULES if not held.isdisjoint(rule.keywords)]
 
 
 def detections(lowered: bytes) -> list[tuple[int, int, str, float]]:
@@ -123,13 +134,9 @@ def detections(lowered: bytes) -> list[tuple[int, int, str, float]]:
 
     A detection inside another of equal or higher priority is suppressed.
     """
-    if not any(word in lowered for word in GATE):
-        return []
-    held = {k for k in {r.keyword for r in RULES} if k in lowered}
     found = [
         (rule.priority, m.start() - m.end(), m.start(), m.end(), rule)
-        for rule in RULES
-        if rule.keyword in held
+        for rule in rules_for(lowered)
         for m in rule.pattern.finditer(lowered)
     ]
     kept: list[tuple[int, int, str, float]] = []

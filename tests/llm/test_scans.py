@@ -7,7 +7,7 @@ import gzip
 import re
 from urllib.parse import quote
 
-from tapsettle.llm.licenses import PHRASES, RULES, detections, scan, scan_licenses
+from tapsettle.llm.licenses import PHRASES, RULES, detections, rules_for, scan, scan_licenses
 from tapsettle.llm.secret_scan import find_secrets, scan_secrets
 from tests.llm.rows import no_docs, odd_docs
 
@@ -35,6 +35,44 @@ def test_a_longer_name_suppresses_the_one_inside_it():
     assert detections(b"a text about nothing") == []
 
 
+def examples(parsed) -> list[str]:
+    """Texts for a parsed pattern that take each of its alternatives once."""
+    texts = [""]
+    for kind, value in parsed:
+        name, choices = str(kind), [""]
+        if name == "LITERAL":
+            choices = [chr(value)]
+        elif name == "IN":
+            # The first member of a set; a class such as white space stands for a blank.
+            first, what = value[0]
+            choices = [" " if str(first) == "CATEGORY" else chr(what[0] if str(first) == "RANGE" else what) if str(first) != "NEGATE" else " "]
+        elif name == "BRANCH":
+            choices = [t for branch in value[1] for t in examples(branch)]
+        elif name == "SUBPATTERN":
+            choices = examples(value[3])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            choices = [t * max(1, value[0]) for t in examples(value[2])] if value[0] else ["", *examples(value[2])]
+        texts = [t + choices[0] for t in texts] + [texts[0] + c for c in choices[1:]]
+    return texts
+
+
+def test_keywords_let_every_alternative_of_a_rule_through():
+    for rule in RULES:
+        texts = [t.encode("latin-1") for t in examples(re._parser.parse(rule.pattern.pattern.decode("latin-1")))]
+        matching = [t for t in texts if rule.pattern.search(t)]
+        assert matching, rule
+        assert all(rule in rules_for(t) for t in matching), rule
+
+
+def test_standard_names_and_notices_are_found():
+    for text, label in (
+        ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2", "gpl-2"),
+        ("the GNU General Public License", "gpl"), ("the GNU Library General Public License", "lgpl"),
+        ("Creative Commons\nAttribution", "cc-by"), ("MIT No Attribution", "mit-0"), ("the Expat license", "mit"),
+    ):
+        assert scan(text)[5] == label
+
+
 def test_secrets_in_plain_text():
     text = f'Token = "abcdefgh1234" api_key: short PASSWD=x {KEY} 0123456789abcdef0'
     base, spans = find_secrets(text)
