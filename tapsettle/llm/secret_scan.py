@@ -2,7 +2,8 @@
 
 Every text is scanned for assigned credentials, access keys and long runs of
 hexadecimal digits. Then its encoded parts are unwrapped: URL escapes, Unicode
-and character escapes, base64 and compressed data. Each new layer joins a
+and character escapes, base64 (also wrapped over lines or inside a path) and
+compressed data. Each new layer joins a
 worklist and is scanned and unwrapped in turn until nothing new appears; a
 layer seen before is not taken again, so cycles end. What a layer holds is
 reported at the place in the original text it came from.
@@ -18,6 +19,7 @@ import html
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
@@ -39,6 +41,14 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The end of a line of wrapped base64, with the indent or quote mark of the next; also written as an escape.
+_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*]*")
+_WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
+_JOINT = re.compile(r"[/_-]+")
+#: Base64 characters by which a part of a run is judged before all of it is decoded.
+_SAMPLE = 16
+#: How compressed data starts.
+_PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ\x00")
 #: Compressed data that unpacks to more is reported as a span of kind "packed" instead of being unpacked.
 MOST_UNPACKED = 64 << 20
 
@@ -131,15 +141,20 @@ def _unpacked(data: bytes) -> bytes | None:
     return out
 
 
-def _inner_text(token: str) -> str | None:
-    """The text inside a base64 token, through any number of compressions."""
+def _from_base64(token: str) -> bytes | None:
     bare = token.rstrip("=").replace("-", "+").replace("_", "/")
     if len(bare) % 4 == 1:
         return None
     try:
-        data = base64.b64decode(bare + "=" * (-len(bare) % 4))
+        return base64.b64decode(bare + "=" * (-len(bare) % 4))
     except binascii.Error:
         return None
+
+
+def _inner_text(data: bytes | None) -> str | None:
+    """The text in decoded data, through any number of compressions."""
+    if data is None:
+        return None
     seen = set()
     while (inner := _unpacked(data)) is not None and (mark := hashlib.sha256(inner).digest()) not in seen:
         seen.add(mark)
@@ -147,6 +162,76 @@ def _inner_text(token: str) -> str | None:
     return _readable(data)
 
 
+def _readable_length(data: bytes) -> int:
+    """How many bytes at the start of ``data`` are readable text; a character cut off at the end counts."""
+    try:
+        text, good = data.decode("utf-8"), len(data)
+    except UnicodeDecodeError as e:
+        text, good = data[: e.start].decode("utf-8"), len(data) if e.reason == "unexpected end of data" else e.start
+    bad = next((i for i, c in enumerate(text) if not (c.isprintable() or c.isspace())), None)
+    return good if bad is None else len(text[:bad].encode())
+
+
+def _parts(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of base64 tokens between the joints of a run, as in the path of a URL."""
+    joints = [m.span() for m in _JOINT.finditer(run)]
+    stops = [start for start, _ in joints]
+    done = 0
+    for start in [0, *(end for _, end in joints)]:
+        if start < done or len(run) - start < _SAMPLE:
+            continue
+        sample = _from_base64(run[start : start + _SAMPLE]) or b""
+        if sample.startswith(_PACKED):
+            yield start, len(run) - ((len(run.rstrip("=")) - start) % 4 == 1)
+        elif _readable_length(sample) == len(sample):
+            whole = len(run.rstrip("=")) - start
+            good = _readable_length(_from_base64(run[start : start + whole - (whole % 4 == 1)]) or b"")
+            # A token of n characters holds n * 3 // 4 bytes.
+            last = bisect_right(stops, start + (good * 4 + 3) // 3) - 1
+            done = len(run) if good >= whole * 3 // 4 else stops[last] if last >= 0 else 0
+            if done - start >= _SAMPLE:
+                yield start, done
+
+
+def _wrapped_blocks(text: str) -> Iterator[list[list[tuple[int, int]]]]:
+    """Blocks of line-wrapped base64 as spans of their lines.
+
+    All lines but the first and last of a block are equally long. A word in
+    the line before or after may look like a part of it, so each block comes
+    with and without its outer lines.
+    """
+    for m in _WRAPPED.finditer(text):
+        breaks = [b.span() for b in _BREAK.finditer(text, *m.span())]
+        lines = list(zip([m.start(), *(end for _, end in breaks)], [*(start for start, _ in breaks), m.end()]))
+        width = [len(text[start:end].rstrip("=")) for start, end in lines]
+        at = 0
+        while at + 1 < len(lines):
+            stop = at + 2
+            while stop < len(lines) and width[stop] == width[at + 1]:
+                stop += 1
+            stop += stop < len(lines) and width[stop] < width[at + 1]
+            choices = [lines[first:last] for first in (at, at + 1) for last in (stop, stop - 1)]
+            yield [c for c in choices if len(c) > 1]
+            at = stop
+
+
+def _unwrapped(layer: _Layer, lines: list[tuple[int, int]]) -> _Layer | None:
+    """The text in a block of wrapped base64; its characters come from the lines that hold them."""
+    data = _from_base64("".join(layer.text[start:end] for start, end in lines))
+    inner = _inner_text(data)
+    if inner is None:
+        return None
+    places = np.array([layer.origin(*line) for line in lines])
+    if inner.encode() != data:
+        return _Layer(inner, np.full(len(inner), places[0, 0]), np.full(len(inner), places[-1, 1]))
+    until = np.cumsum([end - start for start, end in lines])
+    size = np.array([len(c.encode()) for c in inner])
+    after = np.cumsum(size)
+    first = np.searchsorted(until, (after - size) * 4 // 3, side="right")
+    last = np.searchsorted(until, (after * 4 - 1) // 3, side="right")
+    return _Layer(inner, places[first, 0], places[np.minimum(last, len(lines) - 1), 1])
+
+
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Secrets standing openly in ``text``, and all secrets with those behind encodings.
 
@@ -169,6 +254,18 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
             work.append(layer)
             spans.update((kind, *layer.origin(s, e)) for kind, s, e in scan_layer(layer.text))
 
+    def take(layer: _Layer, start: int, end: int) -> bool:
+        """Unwrap the base64 token at a place of ``layer``; False if it holds no text."""
+        place = layer.origin(start, end)
+        try:
+            inner = _inner_text(_from_base64(layer.text[start:end]))
+        except OverflowError:
+            spans.add(("packed", *place))
+            return True
+        if inner:
+            push(_Layer(inner, np.full(len(inner), place[0]), np.full(len(inner), place[1])))
+        return bool(inner)
+
     while work:
         layer = work.pop()
         if "%" in layer.text:
@@ -176,14 +273,19 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
         if "\\" in layer.text or "&#" in layer.text:
             push(layer.rewritten(_ESCAPE, _from_escape))
         for m in _BASE64.finditer(layer.text):
-            place = layer.origin(*m.span())
-            try:
-                inner = _inner_text(m[0])
-            except OverflowError:
-                spans.add(("packed", *place))
-                continue
-            if inner:
-                push(_Layer(inner, np.full(len(inner), place[0]), np.full(len(inner), place[1])))
+            if not take(layer, *m.span()):
+                for start, end in _parts(m[0]):
+                    take(layer, m.start() + start, m.start() + end)
+        for choices in _wrapped_blocks(layer.text):
+            for lines in choices:
+                try:
+                    inner = _unwrapped(layer, lines)
+                except OverflowError:
+                    spans.add(("packed", *layer.origin(lines[0][0], lines[-1][1])))
+                    break
+                if inner:
+                    push(inner)
+                    break
     return ordered(base), ordered(spans)
 
 

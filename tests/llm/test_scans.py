@@ -94,6 +94,28 @@ def test_secrets_behind_nested_encodings_map_to_their_place():
     assert any(k == "assign" and text[s:].startswith("token%3D") for k, s, _ in spans)
 
 
+def test_secrets_in_wrapped_base64():
+    # Made-up text and password; the filler puts the password over the first line break.
+    plain = f"{'x ' * 22}password = abcdefghijklmnop {'and more words ' * 9}"
+    packed = gzip.compress(b" ".join(b"%d" % (i * i) for i in range(99)) + b" password = abcdefghijklmnop", mtime=0)
+    for data, width in ((plain.encode(), 76), (packed, 76), (packed, 64)):
+        code = base64.b64encode(data).decode().rstrip("=")
+        lines = [code[i : i + width] for i in range(0, len(code), width)]
+        for gap in ("\n", "\r\n", "\n    ", "\\n"):
+            for before, after in (("see: ", "."), ("Attachment\n", "\nEnd of it")):
+                text = before + gap.join(lines) + after
+                end = len(before) + (2 * width + len(gap) if data is not packed else len(gap.join(lines)))
+                assert ("assign", len(before), end) in find_secrets(text)[1], text
+
+
+def test_secrets_in_base64_after_a_path():
+    code = base64.urlsafe_b64encode(b"token = abcdefghijklmno?>").decode().rstrip("=")
+    for before, after in (("/reset/", ""), ("/reset-it/v1_", "/confirm/now"), ("/a/", "?x=1")):
+        text = f"https://example.org{before}{code}{after}"
+        start = text.index(code)
+        assert ("assign", start, start + len(code)) in find_secrets(text)[1], text
+
+
 def test_scans_of_odd_rows(spark):
     for scan_all in (scan_licenses, scan_secrets):
         assert scan_all(odd_docs(spark)).count() == 9
