@@ -3,7 +3,8 @@
 A few phrases are counted wherever their words stand one after another. Beyond
 them, every known licence is looked for by a family of signatures: machine
 readable tags, links, grants, titles and mere mentions, in this order of
-priority. A rule only runs on texts that hold one of its keywords. Where detections
+priority. Characteristic sentences tell the licence of texts that do not name
+it. A rule only runs on texts that hold one of its keywords. Where detections
 overlap, one that lies inside another of equal or higher priority is dropped,
 so that "GNU Lesser General Public License" is not also reported as the GPL.
 """
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapsettle.llm.licence_wordings import WORDINGS
 from tapsettle.llm.tables import read_columns
 
 #: Phrases found by their words alone, and their labels.
@@ -98,7 +100,7 @@ FORMS = [
     (r"(?:^|\n)[#*/\s]*(?:the\s+)?(?:{name})[.\s]*(?=\n|$)", 0.7, None),
     (r"(?<!\w)(?:{name})(?!\w)", 0.5, None),
 ]
-#: No rule matches a text without one of these.
+#: No rule built from a licence's name matches a text without one of these.
 GATE = (b"licen", b"spdx", b"cc", b"creative", b"gpl", b"wtfpl", b"attribution")
 
 
@@ -118,15 +120,33 @@ RULES = [
     for priority, (form, confidence, own) in enumerate(FORMS)
     for label, keywords, tag, name in LICENSES
 ]
+
+
+def _wording(sentence: str) -> re.Pattern:
+    """The pattern of a sentence's words in a lower-cased text."""
+    words = sentence.replace("'", " ").replace("license", "licen[sc]e").split()
+    parts = []
+    for i, word in enumerate(words):
+        gap = "[^0-9a-z]+" if i + 1 < len(words) else "(?![0-9a-z])"
+        if word == "...":
+            parts.append(r".{0,3000}?(?<![0-9a-z])")
+        elif word.endswith("?"):
+            parts.append(f"(?:(?:{word[:-1]}){gap})?")
+        else:
+            parts.append(f"(?:{word}){gap}" if "|" in word else word + gap)
+    return re.compile("".join(parts).encode(), re.DOTALL)
+
+
+NAMED = len(RULES)
+RULES += [Rule(priority, label, (keyword.encode(),), _wording(words), FORMS[priority][1]) for label, priority, keyword, words in WORDINGS]
 _KEYWORDS = {k for rule in RULES for k in rule.keywords}
 
 
 def rules_for(lowered: bytes) -> list[Rule]:
     """The rules that a lower-cased text can match, by its keywords."""
-    if not any(word in lowered for word in GATE):
-        return []
+    first = 0 if any(word in lowered for word in GATE) else NAMED
     held = {k for k in _KEYWORDS if k in lowered}
-    return [rule for rule in RULES if not held.isdisjoint(rule.keywords)]
+    return [rule for rule in RULES[first:] if not held.isdisjoint(rule.keywords)] if held else []
 
 
 def detections(lowered: bytes) -> list[tuple[int, int, str, float]]:

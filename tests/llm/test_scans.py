@@ -73,6 +73,29 @@ def test_standard_names_and_notices_are_found():
         assert scan(text)[5] == label
 
 
+def test_licence_texts_without_a_name_are_found():
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+     * modification, are permitted provided that the following conditions are met:
+     * 1. Redistributions of source code must retain the above copyright notice.
+     * 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+     * following disclaimer in the documentation and/or other materials provided with the distribution.\n"""
+    name = """ * 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+     * products derived from this software without specific prior written permission.\n"""
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions:"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""
+    gpl = """# it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+    for text, label in (
+        (bsd + end, "bsd-2"), (bsd + name + end, "bsd-3"), (mit, "mit"), (isc, "isc"),
+        ("you can redistribute it and/or modify\n" + gpl, "gpl-2"), (bsd[:80], ""),
+    ):
+        assert scan(text)[5] == label
+
+
 def test_secrets_in_plain_text():
     text = f'Token = "abcdefgh1234" api_key: short PASSWD=x {KEY} 0123456789abcdef0'
     base, spans = find_secrets(text)
