@@ -3,10 +3,10 @@
 Every text is scanned for assigned credentials, access keys and long runs of
 hexadecimal digits. Then its encoded parts are unwrapped: URL escapes, Unicode
 and character escapes, base64 (also wrapped over lines or inside a path) and
-compressed data. Each new layer joins a
-worklist and is scanned and unwrapped in turn until nothing new appears; a
-layer seen before is not taken again, so cycles end. What a layer holds is
-reported at the place in the original text it came from.
+compressed data of any size. Each new layer is scanned and unwrapped in turn
+until nothing new appears; a layer seen before is not taken again, so cycles
+end. What a layer holds is reported at the place in the original text it came
+from.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -49,8 +50,10 @@ _JOINT = re.compile(r"[/_-]+")
 _SAMPLE = 16
 #: How compressed data starts.
 _PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"BZh", b"\xfd7zXZ\x00")
-#: Compressed data that unpacks to more is reported as a span of kind "packed" instead of being unpacked.
-MOST_UNPACKED = 64 << 20
+#: Data that unpacks to more bytes is read in windows of this size, which overlap by half.
+WINDOW = 64 << 20
+#: Bytes unpacked at a time.
+PIECE = 1 << 20
 
 
 def scan_layer(text: str) -> Iterator[tuple[str, int, int]]:
@@ -119,26 +122,32 @@ def _readable(data: bytes) -> str | None:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+    parts = (text[i : i + PIECE] for i in range(0, len(text), PIECE))
+    return text if text and all("".join(part.split()).isprintable() for part in parts) else None
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed data, None if ``data`` is not compressed; raises OverflowError beyond the limit."""
+def _unpacker(data: bytes):
+    """A decompressor for data that starts like this, None if it is not compressed."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0):
-        unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor()
-    else:
-        return None
+        return zlib.decompressobj(zlib.MAX_WBITS | 32)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unpacked(unpack, source: Iterator[bytes]) -> Iterator[bytes]:
+    """What ``source`` unpacks to, piece by piece, up to its end or the first fault."""
     try:
-        out = unpack.decompress(data, MOST_UNPACKED + 1)
+        for data in source:
+            while not unpack.eof:
+                out = unpack.decompress(data, PIECE)
+                data = getattr(unpack, "unconsumed_tail", b"")
+                if out:
+                    yield out
+                elif not data:
+                    break
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    if len(out) > MOST_UNPACKED:
-        raise OverflowError("unpacks to more than the limit")
-    return out
+        return
 
 
 def _from_base64(token: str) -> bytes | None:
@@ -151,15 +160,46 @@ def _from_base64(token: str) -> bytes | None:
         return None
 
 
-def _inner_text(data: bytes | None) -> str | None:
-    """The text in decoded data, through any number of compressions."""
-    if data is None:
-        return None
-    seen = set()
-    while (inner := _unpacked(data)) is not None and (mark := hashlib.sha256(inner).digest()) not in seen:
+def _inner_texts(data: bytes | None) -> Iterator[str]:
+    """The text in decoded data, through any number of compressions; long texts come in overlapping windows."""
+    pieces, seen, outer = iter([data or b""]), set(), b""
+    while True:
+        # Up to one window is held; longer data stays a stream.
+        held = bytearray()
+        while len(held) <= WINDOW and (piece := next(pieces, None)) is not None:
+            held += piece
+        # Text can start like compressed data; it unpacks to nothing.
+        start = bytes(held) or outer
+        mark = hashlib.sha256(start).digest()
+        unpack = _unpacker(start)
+        if unpack is None or mark in seen:
+            break
         seen.add(mark)
-        data = inner
-    return _readable(data)
+        outer, pieces = start, _unpacked(unpack, chain([start], pieces))
+    del outer
+    if len(start) <= WINDOW:
+        if text := _readable(start):
+            yield text
+        return
+    while True:
+        whole = _whole_characters(start)
+        if text := _readable(whole):
+            yield text
+        held = bytearray(start[len(start) - WINDOW // 2 :])
+        kept = len(held)
+        while len(held) <= WINDOW and (piece := next(pieces, None)) is not None:
+            held += piece
+        if len(held) == kept:
+            return
+        start = bytes(held)
+
+
+def _whole_characters(data: bytes) -> bytes:
+    """``data`` without the parts of UTF-8 characters cut off at its ends."""
+    first = next((i for i in range(min(4, len(data))) if data[i] & 0xC0 != 0x80), 0)
+    last = next((i for i in range(len(data) - 1, max(-1, len(data) - 5), -1) if data[i] & 0xC0 != 0x80), 0)
+    size = 1 + sum(data[last] >= lead for lead in (0xC0, 0xE0, 0xF0))
+    return data[first : last if last + size > len(data) else len(data)]
 
 
 def _readable_length(data: bytes) -> int:
@@ -215,21 +255,70 @@ def _wrapped_blocks(text: str) -> Iterator[list[list[tuple[int, int]]]]:
             at = stop
 
 
-def _unwrapped(layer: _Layer, lines: list[tuple[int, int]]) -> _Layer | None:
+def _unwrapped(layer: _Layer, lines: list[tuple[int, int]]) -> Iterator[_Layer]:
     """The text in a block of wrapped base64; its characters come from the lines that hold them."""
     data = _from_base64("".join(layer.text[start:end] for start, end in lines))
-    inner = _inner_text(data)
-    if inner is None:
-        return None
     places = np.array([layer.origin(*line) for line in lines])
-    if inner.encode() != data:
-        return _Layer(inner, np.full(len(inner), places[0, 0]), np.full(len(inner), places[-1, 1]))
-    until = np.cumsum([end - start for start, end in lines])
-    size = np.array([len(c.encode()) for c in inner])
-    after = np.cumsum(size)
-    first = np.searchsorted(until, (after - size) * 4 // 3, side="right")
-    last = np.searchsorted(until, (after * 4 - 1) // 3, side="right")
-    return _Layer(inner, places[first, 0], places[np.minimum(last, len(lines) - 1), 1])
+    for inner in _inner_texts(data):
+        if len(inner) > len(data) or inner.encode() != data:
+            yield _spread(inner, places[0, 0], places[-1, 1])
+            continue
+        until = np.cumsum([end - start for start, end in lines])
+        size = np.array([len(c.encode()) for c in inner])
+        after = np.cumsum(size)
+        first = np.searchsorted(until, (after - size) * 4 // 3, side="right")
+        last = np.searchsorted(until, (after * 4 - 1) // 3, side="right")
+        yield _Layer(inner, places[first, 0], places[np.minimum(last, len(lines) - 1), 1])
+
+
+def _spread(text: str, start: int, end: int) -> _Layer:
+    """A text whose characters all come from one place; the place is stored once."""
+    return _Layer(text, np.broadcast_to(np.int64(start), len(text)), np.broadcast_to(np.int64(end), len(text)))
+
+
+def _mark(text: str) -> bytes:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+
+
+def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
+    """The texts in the base64 of ``layer``."""
+
+    def token(start: int, end: int) -> Iterator[_Layer]:
+        for inner in _inner_texts(_from_base64(layer.text[start:end])):
+            yield _spread(inner, *layer.origin(start, end))
+
+    for m in _BASE64.finditer(layer.text):
+        found = False
+        for inner in token(*m.span()):
+            found = True
+            yield inner
+        if not found:
+            for start, end in _parts(m[0]):
+                yield from token(m.start() + start, m.start() + end)
+    for choices in _wrapped_blocks(layer.text):
+        for lines in choices:
+            found = False
+            for inner in _unwrapped(layer, lines):
+                found = True
+                yield inner
+            if found:
+                break
+
+
+def _inner_layers(layer: _Layer) -> Iterator[_Layer]:
+    """Every text that one step of unwrapping finds in ``layer``."""
+    yield from _decoded_layers(layer)
+    rewritten = []
+    if "%" in layer.text:
+        rewritten.append(layer.rewritten(_URL, _from_url))
+    if "\\" in layer.text or "&#" in layer.text:
+        rewritten.append(layer.rewritten(_ESCAPE, _from_escape))
+    # Escapes can be nested thousands deep; outer layers are let go before the inner ones are taken.
+    del layer
+    while rewritten:
+        if inner := rewritten.pop():
+            yield inner
+            del inner
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -241,51 +330,21 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
     text = text or ""
 
     def ordered(spans) -> list[tuple[str, int, int]]:
-        rank = {k: i for i, k in enumerate((*KINDS, "packed"))}
+        rank = {k: i for i, k in enumerate(KINDS)}
         return sorted(spans, key=lambda s: (s[1], rank[s[0]], s[2]))
 
     base = list(scan_layer(text))
     spans = set(base)
-    work, seen = [_Layer(text)], {text}
-
-    def push(layer: _Layer | None) -> None:
-        if layer is not None and layer.text not in seen:
-            seen.add(layer.text)
-            work.append(layer)
-            spans.update((kind, *layer.origin(s, e)) for kind, s, e in scan_layer(layer.text))
-
-    def take(layer: _Layer, start: int, end: int) -> bool:
-        """Unwrap the base64 token at a place of ``layer``; False if it holds no text."""
-        place = layer.origin(start, end)
-        try:
-            inner = _inner_text(_from_base64(layer.text[start:end]))
-        except OverflowError:
-            spans.add(("packed", *place))
-            return True
-        if inner:
-            push(_Layer(inner, np.full(len(inner), place[0]), np.full(len(inner), place[1])))
-        return bool(inner)
-
+    # Layers are made one at a time, so that only those around the present one are held.
+    work, seen = [_inner_layers(_Layer(text))], {_mark(text)}
     while work:
-        layer = work.pop()
-        if "%" in layer.text:
-            push(layer.rewritten(_URL, _from_url))
-        if "\\" in layer.text or "&#" in layer.text:
-            push(layer.rewritten(_ESCAPE, _from_escape))
-        for m in _BASE64.finditer(layer.text):
-            if not take(layer, *m.span()):
-                for start, end in _parts(m[0]):
-                    take(layer, m.start() + start, m.start() + end)
-        for choices in _wrapped_blocks(layer.text):
-            for lines in choices:
-                try:
-                    inner = _unwrapped(layer, lines)
-                except OverflowError:
-                    spans.add(("packed", *layer.origin(lines[0][0], lines[-1][1])))
-                    break
-                if inner:
-                    push(inner)
-                    break
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (mark := _mark(layer.text)) not in seen:
+            seen.add(mark)
+            spans.update((kind, *layer.origin(s, e)) for kind, s, e in scan_layer(layer.text))
+            work.append(_inner_layers(layer))
     return ordered(base), ordered(spans)
 
 

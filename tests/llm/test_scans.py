@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import re
 from urllib.parse import quote
 
+from tapsettle.llm import secret_scan
 from tapsettle.llm.licenses import PHRASES, RULES, detections, rules_for, scan, scan_licenses
 from tapsettle.llm.secret_scan import find_secrets, scan_secrets
 from tests.llm.rows import no_docs, odd_docs
@@ -139,6 +142,20 @@ def test_secrets_in_base64_after_a_path():
         assert ("assign", start, start + len(code)) in find_secrets(text)[1], text
 
 
+def test_secrets_in_data_that_unpacks_to_more_than_one_window(monkeypatch):
+    monkeypatch.setattr(secret_scan, "WINDOW", 1 << 16)
+    monkeypatch.setattr(secret_scan, "PIECE", 1 << 12)
+    filler = "é und ein paar Worte. " * 9000
+    for pack in (gzip.compress, bz2.compress, lzma.compress, lambda d: gzip.compress(bz2.compress(d))):
+        for at in (0, 65530, 100_001, len(filler)):
+            code = base64.b64encode(pack((filler[:at] + " password = abcdefghijklmnop " + filler[at:]).encode())).decode()
+            assert find_secrets(code)[1] == [("assign", 0, len(code))]
+        code = base64.b64encode(pack(filler.encode())).decode()
+        assert find_secrets(code)[1] == []
+    code = base64.b64encode(b"x^2 is text, token = abcdefghijklmnop").decode()
+    assert find_secrets(code)[1] == [("assign", 0, len(code))]
+
+
 def test_scans_of_odd_rows(spark):
     for scan_all in (scan_licenses, scan_secrets):
         assert scan_all(odd_docs(spark)).count() == 9
