@@ -32,8 +32,8 @@ BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
 #: Slots that one task turns into blocks.
 TASK_SLOTS = 1 << 20
-#: A mixture names its sources one by one; their table is checked to stay this small.
-MOST_SOURCES = 100_000
+#: Drawn blocks after which a frame is passed on.
+FRAME_BLOCKS = 1 << 14
 #: Parts into which each source is split to lay its documents end to end.
 PARTS = 1024
 
@@ -69,15 +69,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most: float = MOST
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> list[Source]:
     """Every source with its total size and target, in code-point order, NULL last."""
-    found = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("size"))
-        .orderBy(F.col("source").asc_nulls_last())
-        .limit(MOST_SOURCES + 1)
-        .collect()
-    )
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources: give the mixture coarser ones")
+    found = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [r["size"] for r in found]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(found))])
     return [Source(r["source"], s, t) for r, s, t in zip(found, sizes, targets)]
@@ -156,13 +148,28 @@ def _drawn_blocks(spark: SparkSession, sources: list[Source], seed: int) -> Data
                 yield pd.DataFrame({"shard": shard, "source_no": held, "slots": counts[held]})
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Many sources with few blocks each share a frame.
+        drawn: list[tuple[np.ndarray, np.ndarray]] = []
+        held = 0
+
+        def frame() -> pd.DataFrame:
+            source_no, block = (np.concatenate(column) for column in zip(*drawn))
+            drawn.clear()
+            return pd.DataFrame({"source_no": source_no, "block": block})
+
         for batch in batches:
             for source, first, count in zip(batch["source_no"], batch["first"], batch["slots"]):
                 slot = np.arange(first, first + count)
                 turn, index = np.divmod(slot, blocks[source])
                 for t in np.unique(turn[turn < MOST_REPEATS]):
                     block = permuted(index[turn == t], blocks[source], keys[source] + int(t))
-                    yield pd.DataFrame({"source_no": source, "block": block})
+                    drawn.append((np.full(len(block), source), block))
+                    held += len(block)
+                    if held >= FRAME_BLOCKS:
+                        yield frame()
+                        held = 0
+        if drawn:
+            yield frame()
 
     ordered = Window.partitionBy("source_no").orderBy("shard")
     counts = spark.range(shards).mapInPandas(draw, "shard long, source_no long, slots long")

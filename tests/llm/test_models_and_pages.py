@@ -142,6 +142,12 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert again["taken"].equals(mixed["taken"])
 
 
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(100_100).selectExpr("id AS doc_id", "'a few words' AS text", "concat('site', id) AS source")
+    mixed = mix_sources(docs).selectExpr("count(*) AS n", "sum(taken) AS taken", "sum(target) AS target").first()
+    assert mixed["n"] == 100_100 and abs(mixed["taken"] / mixed["target"] - 1) < 0.03
+
+
 def test_mix_of_odd_rows(spark):
     rows = mix_sources(odd_docs(spark)).collect()
     assert len(rows) == 9 and all(r["taken"] <= 3 * r["size"] for r in rows)
