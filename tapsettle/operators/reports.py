@@ -107,7 +107,7 @@ def deskbank_detail_line(compat: bool = True, layout: BankFileLayout = DEFAULT_L
         zero_pad(cents if compat else uncut(F.coalesce(cents, F.lit("0")), 10), 10),
         right_pad(field("account_title"), 32),
         right_pad(F.lit(layout.indicator), 3),
-        right_pad(field("lodge_ref"), 15),
+        right_pad(field("lodge_ref") if compat else uncut(field("lodge_ref"), 15), 15),
         layout.trace_bsb,
         "   ",
         layout.trace_account,
@@ -121,8 +121,8 @@ def deskbank_details(day_payments: DataFrame, compat: bool = True, layout: BankF
     return day_payments.select("merchant_id", "lodge_ref", deskbank_detail_line(compat, layout).alias("line"))
 
 
-def header_line(day: dt.date | str, layout: BankFileLayout = DEFAULT_LAYOUT) -> str:
-    d = as_date(day)
+def _header_start(layout: BankFileLayout) -> str:
+    """The type-0 record up to its date."""
     return (
         "0"
         + " " * 17
@@ -131,15 +131,18 @@ def header_line(day: dt.date | str, layout: BankFileLayout = DEFAULT_LAYOUT) ->
         + layout.user_name.ljust(26)[:26]
         + layout.user_number
         + layout.description.ljust(12)[:12]
-        + d.strftime("%d%m%y")
     )
 
 
-def footer_line(totals: DataFrame, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The type-7 control record from the day's control totals (one row)."""
+def header_line(day: dt.date | str, layout: BankFileLayout = DEFAULT_LAYOUT) -> str:
+    return _header_start(layout) + as_date(day).strftime("%d%m%y")
+
+
+def _footer(compat: bool, layout: BankFileLayout) -> Column:
+    """The type-7 control record of a row with a day's ``payments`` and ``total``."""
     total = F.col("total") if compat else F.col("total") * F.lit(100)
     amount = zero_pad(number_text(total) if compat else uncut(number_text(total), 10), 10)
-    line = join_fields(
+    return join_fields(
         "7",
         layout.footer_bsb,
         " " * 12,
@@ -147,9 +150,13 @@ def footer_line(totals: DataFrame, compat: bool = True, layout: BankFileLayout =
         amount,
         amount,
         " " * 24,
-        zero_pad(F.col("payments"), 6),
+        zero_pad(F.col("payments") if compat else uncut(F.col("payments"), 6), 6),
     )
-    return totals.select(line.alias("line"))
+
+
+def footer_line(totals: DataFrame, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The type-7 control record from the day's control totals (one row)."""
+    return totals.select(_footer(compat, layout).alias("line"))
 
 
 def deskbank_header_footer(day_payments: DataFrame, day: dt.date | str, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -224,10 +231,28 @@ def summary_report_lines(
     ``compat=False`` names the bank file it summarises instead.
     """
     d = as_date(day)
-    sent = as_date(dispatch_date)
     spark = day_payments.sparkSession
     names = report_file_names(d, layout)
     shown = names["report"] if compat else names["bank_file"]
+    top = _report_top(F.lit(d), layout)
+    closing = _report_closing(single_payer(payer), compat)
+    bottom = _report_bottom(F.lit(shown), as_date(dispatch_date))
+    one = spark.createDataFrame([(None,)], "merchant_id bigint")
+
+    def placed(rows: DataFrame, block: int, lines: list[Column]) -> DataFrame:
+        return rows.select(F.lit(block).alias("block"), F.lit(None).cast("bigint").alias("merchant_id"), F.posexplode(F.array(*lines)).alias("at", "line")).select(
+            "block", "merchant_id", F.lpad(F.col("at").cast("string"), 3, "0").alias("lodge_ref"), "line"
+        )
+
+    details = _numbered(summary_details(day_payments, compat), 1)
+    return (
+        placed(one, 0, top).unionByName(details)
+        .unionByName(placed(control_totals(day_payments), 2, closing)).unionByName(placed(one, 3, bottom))
+    )
+
+
+def _report_top(day: Column, layout: BankFileLayout) -> list[Column]:
+    """Titles and headings of the report for ``day``."""
     heading = (
         "Merchant ID".ljust(14)
         + "Merchant Name".ljust(31)
@@ -236,55 +261,41 @@ def summary_report_lines(
         + "Credit".rjust(10)
     )
     rule = " ".join(["-" * 13, "-" * 30, "-" * 17, "-" * 10, "-" * 10])
-    top = [
-        centred(layout.system_title),
-        centred(layout.report_title),
-        f"Date {d.strftime('%d-%b-%Y')}",
-        heading,
-        rule,
+    return [
+        F.lit(centred(layout.system_title)),
+        F.lit(centred(layout.report_title)),
+        F.concat(F.lit("Date "), F.date_format(day, "dd-MMM-yyyy")),
+        F.lit(heading),
+        F.lit(rule),
     ]
-    bottom = [
-        f"Deskbank file name : {shown}",
-        f"Dispatch Date      : {sent.strftime('%d %b %Y')}",
-        "",
-        centred("*****  End of Report  *****"),
+
+
+def _report_closing(payer: tuple[str | None, str | None, str | None], compat: bool) -> list[Column]:
+    """The payer's balancing line and the totals, of a row with a day's ``total``."""
+    title, bsb, account = payer
+    total = number_text(F.col("total"))
+    debit, credit = (total, total) if compat else (uncut(total, 11), uncut(total, 10))
+    return [
+        join_fields(
+            " " * 14,
+            right_pad(F.lit(title).cast("string"), 31),
+            " ",
+            right_pad(join_fields(branch_code(F.lit(bsb).cast("string"), compat), F.lit(account).cast("string")), 16),
+            left_pad(debit, 11),
+            " " * 10,
+        ),
+        F.lit(" " * 62 + "-" * 10 + "  " + "-" * 9),
+        join_fields("BALANCE TOTAL", " " * 49, left_pad(debit, 11), left_pad(credit, 10)),
+    ]
+
+
+def _report_bottom(shown_name: Column, sent: dt.date) -> list[Column]:
+    return [
+        F.concat(F.lit("Deskbank file name : "), shown_name),
+        F.lit(f"Dispatch Date      : {sent.strftime('%d %b %Y')}"),
+        F.lit(""),
+        F.lit(centred("*****  End of Report  *****")),
     ]
-    schema = "block int, merchant_id bigint, lodge_ref string, line string"
-    head = spark.createDataFrame([(0, None, f"{i:03d}", t) for i, t in enumerate(top)], schema)
-    details = _numbered(summary_details(day_payments, compat), 1)
-    totals = control_totals(day_payments)
-    title, bsb, account = single_payer(payer)
-    payer_account = join_fields(branch_code(F.lit(bsb).cast("string"), compat), F.lit(account).cast("string"))
-    total_text = number_text(F.col("total"))
-    payer_line = join_fields(
-        " " * 14,
-        right_pad(F.lit(title).cast("string"), 31),
-        " ",
-        right_pad(payer_account, 16),
-        left_pad(total_text, 11),
-        " " * 10,
-    )
-    payer_rows = totals.select(
-        F.lit(2).alias("block"),
-        F.lit(None).cast("bigint").alias("merchant_id"),
-        F.lit("000").alias("lodge_ref"),
-        payer_line.alias("line"),
-    )
-    sums = totals.select(
-        F.lit(2).alias("block"),
-        F.lit(None).cast("bigint").alias("merchant_id"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("001").alias("k"), F.lit(" " * 62 + "-" * 10 + "  " + "-" * 9).alias("v")),
-                F.struct(
-                    F.lit("002").alias("k"),
-                    join_fields("BALANCE TOTAL", " " * 49, left_pad(total_text, 11), left_pad(total_text, 10)).alias("v"),
-                ),
-            )
-        ).alias("kv"),
-    ).select("block", "merchant_id", F.col("kv.k").alias("lodge_ref"), F.col("kv.v").alias("line"))
-    tail = spark.createDataFrame([(3, None, f"{i:03d}", t) for i, t in enumerate(bottom)], schema)
-    return head.unionByName(details).unionByName(payer_rows).unionByName(sums).unionByName(tail)
 
 
 class PayerError(ValueError):
@@ -312,6 +323,53 @@ def report_file_names(day: dt.date | str, layout: BankFileLayout = DEFAULT_LAYOU
     }
 
 
+def _dated_name(kind: str, layout: BankFileLayout) -> Column:
+    """Name of a row's file by its ``settle_date``."""
+    start, end = report_file_names(dt.date(2000, 1, 1), layout)[kind].split("01012000")
+    return F.concat(F.lit(start), F.date_format("settle_date", "ddMMyyyy"), F.lit(end))
+
+
+def _dated(rows: DataFrame, name: Column, block: int, line: Column | list[Column]) -> DataFrame:
+    """Lines of a file for every row: one line, or several in order."""
+    lines = F.posexplode(F.array(*line) if isinstance(line, list) else F.array(line)).alias("place", "line")
+    ids = ["merchant_id", "lodge_ref"] if block == 1 else [F.lit(None).cast("bigint").alias("merchant_id"), F.lit(None).cast("string").alias("lodge_ref")]
+    return rows.select(name.alias("file_name"), F.lit(block).alias("block"), *ids, lines)
+
+
+def line_order() -> list[Column]:
+    """Order, within a file, of the lines that the two functions below return."""
+    return [F.col(c).asc_nulls_last() for c in ("block", "place", "merchant_id", "lodge_ref", "line")]
+
+
+def bank_files_by_date(days: DataFrame, payments: DataFrame, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Lines of the bank files of all ``days``.
+
+    ``days`` holds ``settle_date`` with its ``payments`` and ``total``;
+    ``payments`` holds the joined payments of all dates.
+    """
+    name = _dated_name("bank_file", layout)
+    header = F.concat(F.lit(_header_start(layout)), F.date_format("settle_date", "ddMMyy"))
+    return (
+        _dated(days, name, 0, header)
+        .unionByName(_dated(payments, name, 1, deskbank_detail_line(compat, layout)))
+        .unionByName(_dated(days, name, 2, _footer(compat, layout)))
+    )
+
+
+def reports_by_date(
+    days: DataFrame, payments: DataFrame, payer: DataFrame, dispatch_date: dt.date, compat: bool = True, layout: BankFileLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Lines of the printed summaries of all ``days``, as :func:`bank_files_by_date` gives those of the bank files."""
+    name = _dated_name("report", layout)
+    shown = name if compat else _dated_name("bank_file", layout)
+    return (
+        _dated(days, name, 0, _report_top(F.col("settle_date"), layout))
+        .unionByName(_dated(payments, name, 1, summary_detail_line(compat)))
+        .unionByName(_dated(days, name, 2, _report_closing(single_payer(payer), compat)))
+        .unionByName(_dated(days, name, 3, _report_bottom(shown, dispatch_date)))
+    )
+
+
 def ordered_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, line)`` in file order, numbered without a single-task window."""
     from tapsettle.functions.numbering import with_sequence

@@ -14,20 +14,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the JVM to make its paths with."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm = _fs(spark, path)
+    fs, jvm = file_system(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
 
 def completed(spark: SparkSession, folder: str) -> bool:
     """True when a completed Spark write exists anywhere directly under ``folder``."""
-    fs, jvm = _fs(spark, folder)
+    fs, jvm = file_system(spark, folder)
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "_SUCCESS")))
     return found is not None and len(found) > 0
 
@@ -42,13 +43,13 @@ def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
 
 def claim(spark: SparkSession, folder: str, number: int) -> bool:
     """Create the claim file of ``number``; False when another run already has."""
-    fs, jvm = _fs(spark, folder)
+    fs, jvm = file_system(spark, folder)
     return bool(fs.createNewFile(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{number:012d}"))))
 
 
 def claimed(spark: SparkSession, folder: str) -> list[int]:
     """Numbers with a claim file."""
-    fs, jvm = _fs(spark, folder)
+    fs, jvm = file_system(spark, folder)
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "[0-9]*")))
     return [int(f.getPath().getName()) for f in found or []]
 
@@ -64,6 +65,6 @@ def publish(df: DataFrame, folder: str) -> None:
 
 def published(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete version of the table in ``folder``."""
-    fs, jvm = _fs(spark, folder)
+    fs, jvm = file_system(spark, folder)
     done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "version=*", "_SUCCESS")))
     return spark.read.parquet(max(str(f.getPath().getParent()) for f in done))

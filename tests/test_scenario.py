@@ -90,11 +90,48 @@ def test_files_for_the_first_day(spark, store, scratch):
         assert fh.read() == scenario.REPORT_0404
 
 
-def test_a_rerun_writes_its_own_file_and_leaves_the_first(spark, store, scratch):
+def test_a_rerun_replaces_the_file_and_keeps_the_earlier_one_aside(spark, scratch):
     path = os.path.join(scratch, "out.txt")
-    written = [write_text_file(spark.createDataFrame([(1, x)], "line_no long, line string"), path) for x in "abc"]
-    assert written == [path, os.path.join(scratch, "run-2", "out.txt"), os.path.join(scratch, "run-3", "out.txt")]
-    assert [open(w, encoding="utf-8").read() for w in written] == ["a\n", "b\n", "c\n"]
+    for text in "abc":
+        assert write_text_file(spark.createDataFrame([(1, text)], "line_no long, line string"), path) == path
+        assert open(path, encoding="utf-8").read() == f"{text}\n"
+    aside = os.path.join(scratch, "superseded")
+    assert sorted(open(os.path.join(aside, n), encoding="utf-8").read() for n in os.listdir(aside) if n[0] != ".") == ["a\n", "b\n"]
+    assert sorted(n for n in os.listdir(scratch) if not n.endswith(".crc")) == ["out.txt", "superseded"]
+    write_text_file(spark.createDataFrame([], "line_no long, line string"), path)
+    assert open(path, encoding="utf-8").read() == ""
+
+
+def test_a_stopped_rerun_leaves_the_file_whole(spark, scratch):
+    path = os.path.join(scratch, "out.txt")
+    write_text_file(spark.createDataFrame([(1, "old")], "line_no long, line string"), path)
+    broken = spark.createDataFrame([(1, "new")], "line_no long, line string").withColumn("line", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_text_file(broken, path)
+    assert open(path, encoding="utf-8").read() == "old\n"
+
+
+def test_corrected_files_stop_instead_of_cutting_values(spark):
+    def payments(amount, ref="040420180000001"):
+        row = (1, ref, Decimal(amount), "Adams", "ADAMS CAFE", "062001", "123456789")
+        return spark.createDataFrame(
+            [row], "merchant_id long, lodge_ref string, total_amount decimal(18,2), last_name string, account_title string, "
+            "bank_bsb string, bank_account string")
+
+    payer = spark.createDataFrame([("ORG", "032797", "001005")], "account_title string, bank_bsb string, bank_account string")
+    day = dt.date(2018, 4, 4)
+    many = spark.createDataFrame([(1_000_000, Decimal("1.00"))], "payments long, total decimal(18,2)")
+    too_long = [
+        reports.deskbank_details(payments("1.00", "040420180000000001"), compat=False),
+        reports.footer_line(many, compat=False),
+        # Two payments fit, but their sum does not.
+        reports.summary_report_lines(payments("9999999.55").union(payments("9999999.56")), payer, day, day, compat=False),
+    ]
+    for lines in too_long:
+        with pytest.raises(Exception, match="does not fit"):
+            lines.collect()
+    cut = [r.line for r in reports.summary_report_lines(payments("12345678.55"), payer, day, day).collect()]
+    assert any(line.startswith("BALANCE TOTAL") and line.endswith("12345678.5512345678.5") for line in cut)
 
 
 def test_empty_day_files(spark, store):
