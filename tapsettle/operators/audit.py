@@ -227,6 +227,22 @@ def enrich_flagged(flags: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+def flagged_details(flags: DataFrame, tx: DataFrame) -> DataFrame:
+    """Card, time and balances of each flagged number, where exactly one stored transaction has it.
+
+    Returns one row per number in ``flags`` with ``matches``, the stored
+    transactions that have it; with none or several the details are NULL.
+    """
+    details = ["card_id", "transaction_ts", "card_old_value", "amount", "card_new_value"]
+    stored = tx.groupBy("transaction_nr").agg(
+        F.count(F.lit(1)).alias("matches"), *[F.first(c).alias(c) for c in details]
+    )
+    numbers = flags.select("transaction_nr").where("transaction_nr IS NOT NULL").distinct()
+    return numbers.join(stored, "transaction_nr", "left").select(
+        "transaction_nr", F.coalesce("matches", F.lit(0)).alias("matches"), *[F.when(F.col("matches") == 1, F.col(c)).alias(c) for c in details]
+    )
+
+
 def fraud_findings_by_merchant(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     """Audit findings counted per merchant of the terminal (NULL when none)."""
     found = fraud_report(tx, True, keep=["terminal_id"])

@@ -783,6 +783,25 @@ WHERE prev_new_value IS NOT NULL AND prev_new_value <> -1.00 AND card_old_value
 """
 
 
+def enrich_flagged(spark: SparkSession, root: str) -> DataFrame:
+    """Card, time and balances of the transactions that the feed reports as errors, looked up by number."""
+    t = _tables(spark, root)
+    return audit.flagged_details(t.txn_feed.where("status = 'E'"), t.loaded_txns)
+
+
+ENRICH_FLAGGED_SQL = """
+SELECT transaction_nr, count(x.found) AS matches,
+       CASE WHEN count(x.found) = 1 THEN any_value(card_id) END AS card_id,
+       CASE WHEN count(x.found) = 1 THEN any_value(transaction_ts) END AS transaction_ts,
+       CASE WHEN count(x.found) = 1 THEN any_value(card_old_value) END AS card_old_value,
+       CASE WHEN count(x.found) = 1 THEN any_value(amount) END AS amount,
+       CASE WHEN count(x.found) = 1 THEN any_value(card_new_value) END AS card_new_value
+FROM (SELECT DISTINCT transaction_nr FROM txn_feed WHERE status = 'E' AND transaction_nr IS NOT NULL)
+LEFT JOIN (SELECT *, 1 AS found FROM loaded_txns) x USING (transaction_nr)
+GROUP BY transaction_nr
+"""
+
+
 def audit_changes(
     spark: SparkSession, root: str, before: dt.datetime = dt.datetime(2025, 3, 1), out_dir: str | None = None
 ) -> DataFrame:

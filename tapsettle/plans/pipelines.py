@@ -62,8 +62,8 @@ def _noop(stage: str) -> None:
 def ingest(store: SettlementStore, attempt: Attempt, day: dt.date | str | None = None) -> DataFrame:
     """Write the feed rows not yet loaded to the attempt, and read them back."""
     feed = store.inputs.strict("txn_feed")
-    tx = store.transactions()
-    rows = new_feed_rows(feed, tx) if day is None else new_feed_rows_for_date(feed, tx, day)
+    loaded = store.loaded_numbers()
+    rows = new_feed_rows(feed, loaded) if day is None else new_feed_rows_for_date(feed, loaded, day)
     store.write_stage(attempt, "ingested", rows)
     return store.read_ingested(attempt)
 
@@ -145,6 +145,7 @@ def daily_settlement(
     finished = now + dt.timedelta(seconds=int(time.monotonic() - started) + 1)
     entry = ledger.ledger_entry(run_id, now, finished, blocked=False)
     store.publish(attempt, writes_open=True, ledger=entry)
+    store.merge_runs()
     return RunResult(entry, payments, ingested)
 
 

@@ -110,6 +110,8 @@ COMMITS = StructType(
         StructField("run_end", TimestampNTZType()),
         StructField("outcome", StringType()),
         StructField("remarks", StringType()),
+        # Set where a commit replaces earlier ones: the first commit it covers.
+        StructField("covers_from", LongType()),
     ]
 )
 

@@ -19,9 +19,18 @@ in by later attempts. Only the open rows - about one day of data - are
 rewritten by a run; stamped history is written once.
 
 Each commit takes the next sequence number by creating its claim file, which
-only one run can do. Emptying the tables is a commit too: readers then see only
-what was published after it, and nothing is deleted. Of two runs that began from the same state, the second to
-finish therefore fails instead of paying again.
+only one run can do. Of two runs that began from the same state, the second to
+finish therefore fails instead of paying again. Emptying the tables is a commit
+too: readers then see only what was published after it, and nothing is deleted.
+
+Stamped rows and payments would otherwise lie in one folder per past run. After
+every :data:`MERGED_RUNS` runs a merging commit gathers them in one folder, and
+as many merged folders are merged again, so readers open a number of folders
+that grows with the logarithm of the runs, and a row is rewritten as rarely.
+
+Archiving is a commit that splits the stamped rows: those of long-paid
+references into the archive, the rest into a new working part. Readers see both
+or neither, and numbers in the archive still count as loaded.
 """
 
 from __future__ import annotations
@@ -45,6 +54,11 @@ from tapsettle.sources.tables import Tables
 STREAM_KIND = "stream_ingest"
 #: Kind of the commits that empty the tables.
 EMPTIED_KIND = "emptied"
+#: Kinds of the commits that gather earlier runs' stamped rows and payments, and that archive stamped rows.
+MERGED_KIND = "merged"
+ARCHIVED_KIND = "archived"
+#: So many runs, or folders of equally many runs, are merged into one folder.
+MERGED_RUNS = 30
 
 
 class ConcurrentRun(RuntimeError):
@@ -118,6 +132,7 @@ class SettlementStore:
         *,
         writes_open: bool,
         ledger: dict | None = None,
+        covers_from: int | None = None,
     ) -> None:
         """Append the attempt's commit row; from here on readers see it."""
         self.commit_log()
@@ -134,6 +149,7 @@ class SettlementStore:
             "run_end": None,
             "outcome": None,
             "remarks": None,
+            "covers_from": covers_from,
         }
         row.update(ledger or {})
         self._log_cache = None
@@ -152,6 +168,20 @@ class SettlementStore:
         emptied = [i for i, r in enumerate(log) if r["kind"] == EMPTIED_KIND]
         return (log[emptied[-1] + 1 :], True) if emptied else (log, False)
 
+    @staticmethod
+    def _history(log: list) -> tuple[list, bool]:
+        """Commits that hold the stamped rows and payments of ``log``, and whether the input's stamped rows are among them."""
+        parts, covered = [], None
+        for r in reversed(log):
+            if covered is not None and r["commit_seq"] >= covered:
+                continue
+            if r["covers_from"] is not None:
+                covered = r["covers_from"]
+            elif not r["writes_open"]:
+                continue
+            parts.append(r)
+        return parts[::-1], any(r["kind"] == ARCHIVED_KIND for r in parts)
+
     def _input(self, table: str, emptied: bool) -> DataFrame:
         rows = self.inputs.strict(table)
         return rows.filter(F.lit(False)) if emptied else rows
@@ -195,12 +225,21 @@ class SettlementStore:
         Without ``streamed``, rows of the feed stream that no run has dealt
         with yet are left out.
         """
-        log, emptied = self._current_log()
-        settled = self._input("loaded_txns", emptied).filter(F.col("lodge_ref").isNotNull())
-        stamped = [self._attempt(r) for r in log if r["writes_open"]]
-        if stamped:
-            settled = settled.unionByName(self.read_rows(stamped, "settled"))
-        return settled.unionByName(self.open_transactions(streamed))
+        return self._stamped(*self._current_log()).unionByName(self.open_transactions(streamed))
+
+    def _stamped(self, log: list, emptied: bool) -> DataFrame:
+        parts, all_covered = self._history(log)
+        settled = self._input("loaded_txns", emptied or all_covered).filter(F.col("lodge_ref").isNotNull())
+        return settled.unionByName(self.read_rows([self._attempt(r) for r in parts], "settled")) if parts else settled
+
+    def archived(self) -> DataFrame:
+        """Stamped rows that were moved out of the transactions table."""
+        log, _ = self._current_log()
+        return self.read_rows([self._attempt(r) for r in log if r["kind"] == ARCHIVED_KIND], "archived")
+
+    def loaded_numbers(self) -> DataFrame:
+        """``transaction_nr`` of every row ever taken in, archived ones included."""
+        return self.transactions().select("transaction_nr").unionByName(self.archived().select("transaction_nr"))
 
     def open_transactions(self, streamed: bool = True) -> DataFrame:
         """Unsettled rows only, read without scanning stamped history."""
@@ -211,7 +250,7 @@ class SettlementStore:
             log = [r for r in log if r["commit_seq"] > settling[-1]["commit_seq"]]
         else:
             rows = self._input("loaded_txns", emptied).filter(F.col("lodge_ref").isNull())
-        taken_in = [self._attempt(r) for r in log if r["kind"] != STREAM_KIND]
+        taken_in = [self._attempt(r) for r in log if r["kind"] != STREAM_KIND and r["covers_from"] is None]
         if taken_in:
             rows = rows.unionByName(self.read_ingested(*taken_in))
         streams = [self._attempt(r) for r in log if r["kind"] == STREAM_KIND]
@@ -227,7 +266,7 @@ class SettlementStore:
         """
         log, emptied = (self.commit_log(), False) if ever else self._current_log()
         history = self._input("settlement_history", emptied)
-        paying = [self._attempt(r) for r in log if r["writes_open"]]
+        paying = [self._attempt(r) for r in self._history(log)[0]]
         return history.unionByName(self.read_settlements(*paying)) if paying else history
 
     def run_ledger(self) -> DataFrame:
@@ -243,6 +282,57 @@ class SettlementStore:
             return base
         return base.unionByName(self.spark.createDataFrame(entries, RUN_LEDGER))
 
+    # -- keeping the store small ----------------------------------------------
+
+    def _due_for_merging(self) -> list:
+        """The newest runs or merged folders, if enough of them hold equally many runs."""
+        log, _ = self._current_log()
+        parts, _ = self._history(log)
+        runs = [r["commit_seq"] for r in log if r["writes_open"]]
+
+        def level(part) -> int:
+            """How often the part's runs were merged before."""
+            size = 1 if part["covers_from"] is None else sum(part["covers_from"] <= seq < part["commit_seq"] for seq in runs)
+            return next(n for n in range(64) if size < MERGED_RUNS ** (n + 1))
+
+        newest = []
+        for part in reversed(parts):
+            if part["kind"] == ARCHIVED_KIND or (newest and level(part) != level(newest[0])):
+                break
+            newest.append(part)
+        return newest[::-1] if len(newest) >= MERGED_RUNS else []
+
+    def merge_runs(self) -> bool:
+        """Gather the stamped rows and payments of the newest runs in one folder, if enough have piled up."""
+        parts = self._due_for_merging()
+        if not parts:
+            return False
+        attempts = [self._attempt(r) for r in parts]
+        merged = self.new_attempt(MERGED_KIND)
+        self.write_stage(merged, "rows/row_state=settled", self.read_rows(attempts, "settled"))
+        self.write_stage(merged, "settlements", self.read_settlements(*attempts))
+        first = parts[0]["covers_from"] if parts[0]["covers_from"] is not None else parts[0]["commit_seq"]
+        try:
+            self.publish(merged, writes_open=False, covers_from=first)
+        except ConcurrentRun:  # the next run merges them
+            return False
+        return True
+
+    def archive_paid(self, before: dt.date) -> None:
+        """Move the rows of payments made before a day, and never paid since, out of the transactions table."""
+        dates = self.settlements(ever=True).where("lodge_ref IS NOT NULL AND settle_date IS NOT NULL")
+        old = dates.groupBy("lodge_ref").agg(F.max("settle_date").alias("last")).where(F.col("last") < F.lit(before))
+        old = old.select("lodge_ref", F.lit("archived").alias("row_state"))
+        attempt = self.new_attempt(ARCHIVED_KIND)
+        log, emptied = self._current_log()
+        split = self._stamped(log, emptied).join(old, "lodge_ref", "left").select(
+            *TRANSACTIONS.names, F.coalesce("row_state", F.lit("settled")).alias("row_state")
+        )
+        self.write_stage(attempt, "rows", split, partition_by="row_state")
+        self.write_stage(attempt, "settlements", self.read_settlements(*[self._attempt(r) for r in self._history(log)[0]]))
+        first = max((r["commit_seq"] for r in self.commit_log() if r["kind"] == EMPTIED_KIND), default=0) + 1
+        self.publish(attempt, writes_open=False, covers_from=first)
+
 
 def whole_seconds(value: dt.datetime) -> dt.datetime:
     return value.replace(microsecond=0)

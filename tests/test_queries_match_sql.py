@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tapsettle.plans import banking, jobs
+from tapsettle.plans import banking, jobs, records
 from tapsettle.streaming import ingest as streaming_ingest
 from tapsettle.streaming import takings as streaming_takings
 from tests.conftest import duck_views
@@ -17,10 +17,10 @@ TIE_NUMBERED = {"transactions_by_card": "seq", "card_history": "seq", "number_ne
 
 def _cases():
     out = []
-    for module in (jobs, banking):
+    for module in (jobs, banking, records):
         for attr in dir(module):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
-                name = attr[: -len("_SQL")].lower()
+            name = attr.removesuffix("_SQL").lower()
+            if attr.endswith("_SQL") and getattr(getattr(module, name, None), "__module__", None) == module.__name__:
                 out.append((name, getattr(module, name), getattr(module, attr)))
     out.append(("streaming_feed_ingest", streaming_ingest.streaming_feed_ingest, streaming_ingest.STREAMING_FEED_INGEST_SQL))
     out.append(("streaming_hourly_takings", streaming_takings.streaming_hourly_takings, streaming_takings.STREAMING_HOURLY_TAKINGS_SQL))
