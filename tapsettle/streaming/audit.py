@@ -1,214 +1,103 @@
 """The card balance audit as a stream over the transactions table.
 
 Rows arrive in download order, so a late row can land anywhere in its card's
-history and change the finding of the row after it. State is kept per
-*card group and calendar month of the tap* (``applyInPandasWithState``): a
-card group is a hash bucket of card ids, sized so that a few cards share an
-entry, and a very busy card's history is split over months. Each entry holds
-the sorted month histories of its cards. Each time an entry receives rows,
-the findings of the cards in them are recomputed and emitted as a new version,
-together with a summary of each card-month's first row and last new balance.
-The current findings are the latest version of every card-month, plus the checks
-of each month's first row against the last balance of the card's previous
-month, made when reading (a window over one summary row per card-month).
-Only entries touched by a micro-batch are loaded from the state store.
+history and change the finding of the row after it. The state holds one entry
+for each card and day of the tap: the day's rows in history order. A late row
+therefore reads and rewrites its own day and nothing else of the card, and a
+busy card's days spread over all tasks.
+
+A day that received rows is emitted anew with the findings inside it, its first
+row and its last balance. The current findings are those of every day's
+latest version, plus the checks of each day's first row against the last
+balance of the card's day before, made when reading: a window over one row for
+each card and day. All of it is column expressions; no Python runs on the rows.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tapsettle.operators.audit import NO_BALANCE
 from tapsettle.session import configure, new_work_folder
-from tapsettle.sources.once import completed, write_batch_once
-from tapsettle.sources.schemas import MONEY
-from tapsettle.sources.tables import table_path
+from tapsettle.sources.once import write_batch_once
 from tapsettle.streaming.sources import read_stream, run_to_end
 
-NO_BALANCE = Decimal("-1.00")
-
-STATE_SCHEMA = StructType([StructField("history", StringType()), StructField("version", LongType())])
-
-OUTPUT_SCHEMA = StructType(
-    [
-        StructField("card_group", LongType()),
-        StructField("bucket", StringType()),
-        StructField("version", LongType()),
-        StructField("card_id", StringType()),
-        StructField("finding", StringType()),
-        StructField("transaction_nr", LongType()),
-        StructField("transaction_ts", TimestampNTZType()),
-        StructField("card_old_value", MONEY),
-        StructField("amount", MONEY),
-        StructField("card_new_value", MONEY),
-        StructField("last_new_value", MONEY),
+#: Columns that order a card's history, NULLs last in each; True for falling values.
+_ORDER = {
+    "transaction_ts": False,
+    "transaction_nr": False,
+    "card_old_value": True,
+    "card_new_value": True,
+    "amount": False,
+    "terminal_id": False,
+    "download_ts": False,
+}
+_DETAILS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value"]
+
+
+def _entry() -> Column:
+    """A row as a struct that sorts in history order."""
+    keys = []
+    for name, falling in _ORDER.items():
+        keys += [F.col(name).isNull().alias(f"no_{name}"), (-F.col(name) if falling else F.col(name)).alias(f"by_{name}")]
+    return F.struct(*keys, *[F.col(c) for c in _DETAILS])
+
+
+def _breaks(row: Column, prev: Column) -> list[Column]:
+    """Names of the checks that ``row`` fails after the balance ``prev``, NULL for those it passes."""
+    old, amount, new = row["card_old_value"], row["amount"], row["card_new_value"]
+    checked = F.coalesce(prev != F.lit(NO_BALANCE), F.lit(False))
+    return [
+        F.when(checked & (old != prev), F.lit("continuity")),
+        F.when(checked & (old - amount != new), F.lit("arithmetic")),
     ]
-)
-
-#: Bucket of rows without a tap time: they sort after every dated row.
-UNDATED_BUCKET = "9999-12"
-SUMMARY = "_summary"
-#: Cards per state entry the group count aims for.
-CARDS_PER_GROUP = 32
-
-_FIELDS = ["transaction_nr", "transaction_ts", "card_old_value", "amount", "card_new_value", "terminal_id", "download_ts"]
 
 
-def _money(v) -> str | None:
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
+def _finding(kind: Column, row: Column) -> Column:
+    return F.when(kind.isNotNull(), F.struct(kind.alias("finding"), *[row[c].alias(c) for c in _DETAILS]))
 
 
-def _history_key(row: list) -> tuple:
-    nr, ts, old, amount, new, terminal, downloaded = row
-
-    def d(v):
-        return Decimal(v) if v is not None else Decimal(0)
-
-    return (
-        ts is None, ts or "",
-        nr is None, nr if nr is not None else 0,
-        old is None, -d(old),
-        new is None, -d(new),
-        amount is None, d(amount),
-        terminal is None, terminal or "",
-        downloaded is None, downloaded or "",
+def audit_stream(transactions: DataFrame) -> DataFrame:
+    """For each card and tap day that received rows: its first row, last balance and inner findings."""
+    days = (
+        transactions.where("card_id IS NOT NULL")
+        .groupBy("card_id", F.to_date("transaction_ts").alias("day"))
+        .agg(F.sort_array(F.collect_list(_entry())).alias("history"))
     )
-
-
-def card_findings(history: list[list]) -> list[tuple[str, list]]:
-    """Findings of one sorted history under the established rules (first row unchecked)."""
-    found = []
-    prev = None
-    for i, row in enumerate(history):
-        nr, ts, old, amount, new = row[:5]
-        if i > 0 and prev is not None and Decimal(prev) != NO_BALANCE:
-            if old is not None and Decimal(old) != Decimal(prev):
-                found.append(("continuity", row))
-            if old is not None and amount is not None and new is not None and Decimal(old) - Decimal(amount) != Decimal(new):
-                found.append(("arithmetic", row))
-        prev = new
-    return found
-
-
-def _text(value) -> str | None:
-    """Stored form of a timestamp or string: ISO-like text that sorts in time order."""
-    if value is None or value is pd.NaT or (isinstance(value, float) and pd.isna(value)):
-        return None
-    return str(value)
-
-
-def _row(nr, ts, old, amount, new, terminal, downloaded) -> list:
-    return [
-        None if nr is None or pd.isna(nr) else int(nr),
-        _text(ts),
-        _money(old),
-        _money(amount),
-        _money(new),
-        _text(terminal),
-        _text(downloaded),
-    ]
-
-
-def _audit_group_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    group, bucket = key
-    if state.exists:
-        histories_text, version = state.get
-        histories = json.loads(histories_text)
-    else:
-        histories, version = {}, 0
-    touched = set()
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in ["card_id", *_FIELDS]]
-        for card, *fields in zip(*columns):
-            histories.setdefault(card, []).append(_row(*fields))
-            touched.add(card)
-    for card in touched:
-        histories[card].sort(key=_history_key)
-    version += 1
-    state.update((json.dumps(histories), version))
-    out = []
-    for card in touched:
-        history = histories[card]
-        out.append((card, SUMMARY, history[0], history[-1][4]))
-        out.extend((card, kind, row, None) for kind, row in card_findings(history))
-    yield pd.DataFrame(
-        {
-            "card_group": [group] * len(out),
-            "bucket": [bucket] * len(out),
-            "version": [version] * len(out),
-            "card_id": [card for card, _, _, _ in out],
-            "finding": [kind for _, kind, _, _ in out],
-            "transaction_nr": pd.array([row[0] for _, _, row, _ in out], dtype="Int64"),
-            "transaction_ts": [None if row[1] is None else pd.Timestamp(row[1]) for _, _, row, _ in out],
-            "card_old_value": [None if row[2] is None else Decimal(row[2]) for _, _, row, _ in out],
-            "amount": [None if row[3] is None else Decimal(row[3]) for _, _, row, _ in out],
-            "card_new_value": [None if row[4] is None else Decimal(row[4]) for _, _, row, _ in out],
-            "last_new_value": [None if last is None else Decimal(last) for _, _, _, last in out],
-        }
+    inner = F.zip_with(
+        F.slice("history", F.lit(1), F.size("history") - 1), F.slice("history", F.lit(2), F.size("history")),
+        lambda before, row: F.array(*[_finding(kind, row) for kind in _breaks(row, before["card_new_value"])]),
     )
-
-
-def audit_stream(transactions: DataFrame, card_groups: int) -> DataFrame:
-    """Per (card group, month) findings versions from a stream of transaction rows.
-
-    ``card_groups`` must stay the same for the life of a checkpoint.
-    """
-    month = F.coalesce(F.date_format("transaction_ts", "yyyy-MM"), F.lit(UNDATED_BUCKET))
-    group = F.pmod(F.xxhash64("card_id"), F.lit(card_groups))
-    return (
-        transactions.filter(F.col("card_id").isNotNull())
-        # Numbers travel as text: a NULL among them would turn the others into floats.
-        .withColumn("transaction_nr", F.col("transaction_nr").cast("string"))
-        .select(group.alias("card_group"), month.alias("bucket"), "card_id", *_FIELDS)
-        .groupBy("card_group", "bucket")
-        .applyInPandasWithState(
-            _audit_group_month, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
+    first, last = F.element_at("history", 1), F.element_at("history", -1)
+    return days.select(
+        "card_id", "day", F.struct(*[first[c].alias(c) for c in _DETAILS]).alias("first"),
+        last["card_new_value"].alias("last_new_value"), F.array_compact(F.flatten(inner)).alias("findings"),
     )
 
 
 def current_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Findings of the latest version of every card-month, plus month-boundary checks."""
-    rows = spark.read.parquet(folder).select(*[f.name for f in OUTPUT_SCHEMA.fields])
-    latest = rows.groupBy("card_id", "bucket").agg(F.max("version").alias("version"))
-    current = rows.join(latest, ["card_id", "bucket", "version"])
-    inner = current.filter(F.col("finding") != SUMMARY)
-    months = Window.partitionBy("card_id").orderBy("bucket")
-    firsts = current.filter(F.col("finding") == SUMMARY).withColumn(
-        "prev", F.lag("last_new_value").over(months)
-    )
-    checked = F.col("prev").isNotNull() & (F.col("prev") != F.lit(NO_BALANCE))
-    kinds = F.array(
-        F.when(checked & F.col("card_old_value").isNotNull() & (F.col("card_old_value") != F.col("prev")), F.lit("continuity")),
-        F.when(
-            checked & F.coalesce((F.col("card_old_value") - F.col("amount")) != F.col("card_new_value"), F.lit(False)),
-            F.lit("arithmetic"),
-        ),
+    """Findings of the latest version of every day, plus the checks between days."""
+    rows = spark.read.parquet(folder)
+    latest = F.max_by(F.struct("first", "last_new_value", "findings"), "batch").alias("latest")
+    days = rows.groupBy("card_id", "day").agg(latest).select("card_id", "day", "latest.*")
+    # Rows without a tap time come last in a card's history.
+    before = F.lag("last_new_value").over(Window.partitionBy("card_id").orderBy(F.asc_nulls_last("day")))
+    linked = days.withColumn("before", before)
+    between = F.array(*[_finding(kind, F.col("first")) for kind in _breaks(F.col("first"), F.col("before"))])
+    found = linked.select("card_id", F.explode(F.concat("findings", F.array_compact(between))).alias("found"))
+    return found.select(
+        "found.finding", "found.transaction_nr", "card_id",
+        *[f"found.{c}" for c in ("transaction_ts", "card_old_value", "amount", "card_new_value")],
     )
-    boundary = firsts.select(
-        F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("finding"),
-        "transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value",
-    )
-    columns = ["finding", "transaction_nr", "card_id", "transaction_ts", "card_old_value", "amount", "card_new_value"]
-    return inner.select(*columns).unionByName(boundary.select(*columns))
 
 
-def streaming_balance_audit(
-    spark: SparkSession, root: str, work: str | None = None, card_groups: int | None = None
-) -> DataFrame:
+def streaming_balance_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Audit ``loaded_txns`` as a stream; returns the findings over the whole stream.
 
-    The state layout is sized from the cards stored when the stream starts
-    (about 32 cards per entry) unless ``card_groups`` is given. It is stored
-    beside the checkpoint, and restarts keep it however the table has grown.
+    Called again with the same ``work`` folder, it goes on from its checkpoint.
     """
     configure(spark)
     work = work or new_work_folder(spark, "balance-audit")
@@ -217,16 +106,6 @@ def streaming_balance_audit(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, out, batch_id)
 
-    layout = os.path.join(work, "layout")
-    if not completed(spark, work):
-        cards = spark.read.parquet(table_path(root, "loaded_txns")).agg(F.approx_count_distinct("card_id")).first()[0]
-        groups = card_groups or max(1, int(cards or 0) // CARDS_PER_GROUP)
-        spark.createDataFrame([(groups,)], "card_groups long").coalesce(1).write.parquet(layout)
-    groups = spark.read.parquet(layout).first()["card_groups"]
-    writer = (
-        audit_stream(read_stream(spark, root, "loaded_txns"), groups)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-    )
+    writer = audit_stream(read_stream(spark, root, "loaded_txns")).writeStream.outputMode("update").foreachBatch(write)
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return current_findings(spark, out)

@@ -45,13 +45,11 @@ def hourly_takings_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def merchant_takings_stream(feed: DataFrame, owners: DataFrame) -> DataFrame:
-    """Rows and amount per merchant and tap date (stream-static join to owners)."""
+def daily_takings_stream(feed: DataFrame) -> DataFrame:
+    """Rows and amount per terminal and tap date."""
     return (
-        feed.filter(F.col("transaction_ts").isNotNull())
-        .select("terminal_id", "amount", F.to_date("transaction_ts").alias("tx_date"))
-        .join(owners, "terminal_id")
-        .groupBy("merchant_id", "tx_date")
+        feed.where("transaction_ts IS NOT NULL AND terminal_id IS NOT NULL")
+        .groupBy("terminal_id", F.to_date("transaction_ts").alias("tx_date"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(MONEY).alias("amount_total"))
     )
 
@@ -78,12 +76,20 @@ FROM txn_feed WHERE transaction_ts IS NOT NULL GROUP BY 1, 2
 
 
 def streaming_merchant_takings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Takings per merchant and tap date.
+
+    The stream sums by terminal, so a busy one costs a row per task; terminals
+    meet their owners when the sums are read, by the master data of that time.
+    """
     configure(spark)
     t = Tables(spark, root)
-    owners = settlement_owners(t.terminals, t.merchants).select("terminal_id", "merchant_id")
     work = work or new_work_folder(spark, "merchant-takings")
-    out = _run(spark, merchant_takings_stream(read_stream(spark, root, "txn_feed"), owners), work)
-    return latest_versions(spark, out, ["merchant_id", "tx_date"], ["rows", "amount_total"])
+    out = _run(spark, daily_takings_stream(read_stream(spark, root, "txn_feed")), work)
+    owners = settlement_owners(t.terminals, t.merchants).select("terminal_id", "merchant_id")
+    summed = latest_versions(spark, out, ["terminal_id", "tx_date"], ["rows", "amount_total"])
+    return summed.join(owners, "terminal_id").groupBy("merchant_id", "tx_date").agg(
+        F.sum("rows").alias("rows"), F.sum("amount_total").cast(MONEY).alias("amount_total")
+    )
 
 
 STREAMING_MERCHANT_TAKINGS_SQL = """

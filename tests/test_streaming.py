@@ -102,15 +102,27 @@ def test_stream_audit_resumes_from_its_checkpoint(spark, scratch):
     for rows in [DAY1, DAY2]:
         spark.createDataFrame([r + (None,) for r in rows], TABLES["loaded_txns"]).coalesce(1).write.mode("append").parquet(table)
         loaded += [r + (None,) for r in rows]
-    stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work, card_groups=2).collect()
+    stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work).collect()
     # The stream stops; a late download lands; the same checkpoint resumes.
     spark.createDataFrame([r + (None,) for r in DAY3], TABLES["loaded_txns"]).coalesce(1).write.mode("append").parquet(table)
     loaded += [r + (None,) for r in DAY3]
-    resumed = stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work, card_groups=2)
+    resumed = stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work)
     batch = audit.fraud_report(spark.createDataFrame(loaded, TABLES["loaded_txns"]))
     assert bag(resumed.collect()) == bag(batch.collect())
 
 
+def test_a_late_row_rewrites_only_its_own_day(spark, scratch):
+    table = os.path.join(scratch, "tx", "loaded_txns.parquet")
+    work = os.path.join(scratch, "audit")
+    for rows in [DAY1, DAY2, DAY3]:
+        spark.createDataFrame([r + (None,) for r in rows], TABLES["loaded_txns"]).coalesce(1).write.mode("append").parquet(table)
+        stream_audit.streaming_balance_audit(spark, os.path.join(scratch, "tx"), work)
+    versions = spark.read.parquet(os.path.join(work, "versions"))
+    last = versions.where(F.col("batch") == versions.agg(F.max("batch")).first()[0])
+    # Card K has rows on two days; the late one belongs to the first.
+    assert [(r["card_id"], r["day"]) for r in last.collect()] == [("K", dt.date(2025, 2, 28))]
+
+
 def test_takings_resume_without_counting_twice(spark, scratch):
     root = os.path.join(scratch, "in")
     _write_inputs(spark, root, [DAY1, DAY2], [])
