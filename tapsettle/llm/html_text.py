@@ -30,14 +30,16 @@ THRESHOLD = 0.4
 LONG, DENSE = 600, 0.02
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|iframe|svg|select|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+#: Elements left out with all they hold. The first ones reach to the end of the page where their end tag is missing.
+_RAW = frozenset("iframe script style textarea title".split())
+_LEFT_OUT = _RAW | frozenset("noscript object select svg template".split())
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 _INLINE = frozenset(
@@ -92,14 +94,15 @@ class _Block:
 
 def _stands_aside(tag: str, attributes: str, inside_article: bool) -> float:
     """0 for ordinary elements; for others the share of the article's text above which they are no aside (1: never)."""
-    if tag in _ASIDE or (tag == "header" and not inside_article) or _HIDDEN.search(attributes):
+    given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in given or given.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(given.get("style", ""))
+    if tag in _ASIDE or (tag == "header" and not inside_article) or hidden:
         return 1.0
     names: set[str] = set()
-    for m in _NAMES.findall(attributes):
-        for name in "".join(m).split():
-            parts = {part.lower() for part in _PART.findall(name)}
-            if parts <= _ASIDE_NAMES | _NEUTRAL:
-                names |= parts & _ASIDE_NAMES
+    for name in " ".join(given.get(a, "") for a in ("class", "id", "role")).split():
+        parts = {part.lower() for part in _PART.findall(name)}
+        if parts <= _ASIDE_NAMES | _NEUTRAL:
+            names |= parts & _ASIDE_NAMES
     if names & _LONG_ASIDES:
         return 0.9
     return 0.5 if names or tag in ("fieldset", "form") else 0.0
@@ -138,6 +141,29 @@ def _without_asides(elements: list[_Element], blocks: list[_Block]) -> list[_Blo
     return [b for b in blocks if b.inside not in asides]
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start and end of every piece of markup, with its tag, whether it is an end tag, and its attributes.
+
+    Comments and elements that are left out are one piece without a tag.
+    """
+    at, last, never_closed = 0, page.rfind(">") + 1, set()
+    while m := _MARKUP.search(page, at, last):
+        tag, closing, end = (m[2] or m[5] or "").lower(), (m[1] or m[4]) == "/", m.end()
+        attributes = m[3] or m[6] or ""
+        if tag in _LEFT_OUT:
+            if not closing and not (tag == "svg" and attributes.endswith("/")) and tag not in never_closed:
+                stop = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, end)
+                if stop:
+                    end = stop.end()
+                elif tag in _RAW:
+                    end = len(page)
+                else:
+                    never_closed.add(tag)
+            tag = ""
+        yield m.start(), end, tag, closing, attributes
+        at = end
+
+
 def _blocks(page: str) -> list[_Block]:
     """The page's text outside asides in blocks, one for each stretch inside one block element."""
     elements = [_Element("", "", None)]
@@ -157,11 +183,12 @@ def _blocks(page: str) -> list[_Block]:
             blocks.append(block)
         block, in_link = _Block(stack[-1]), False
 
-    for m in _MARKUP.finditer(page):
-        text(page[at : m.start()])
-        at = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        closing = (m[2] or m[5]) == "/"
+    # A comment without an end hides the rest.
+    unfinished = page.find("<!--", page.rfind(">") + 1)
+    page = page if unfinished < 0 else page[:unfinished]
+    for start, end, tag, closing, attributes in _markup(page):
+        text(page[at:start])
+        at = end
         if not tag:
             continue
         if tag in _INLINE:
@@ -183,7 +210,6 @@ def _blocks(page: str) -> list[_Block]:
                 stack.pop()
             top = stack[-1]
             inside = any(e.tag in ("article", "main") for e in stack)
-            attributes = m[4] or m[7] or ""
             needs = 0.0 if tag in ("html", "body") else _stands_aside(tag, attributes, inside)
             stack.append(_Element(tag, f"{top.path}/{tag}", top, needs))
             elements.append(stack[-1])
@@ -261,7 +287,7 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
 def with_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every row of ``pages``.
 
-    Rows repeat as given; a NULL page has an empty text.
+    Rows repeat as given; a NULL page has an empty text; an empty table gives an empty result.
     """
 
     @F.pandas_udf("string")

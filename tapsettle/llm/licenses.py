@@ -12,6 +12,7 @@ so that "GNU Lesser General Public License" is not also reported as the GPL.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,7 +124,7 @@ RULES = [
 
 
 def _wording(sentence: str) -> re.Pattern:
-    """The pattern of a sentence's words in a lower-cased text."""
+    """The pattern of a sentence's words in a lower-cased text; "..." stands for up to 3,000 bytes of anything."""
     words = sentence.replace("'", " ").replace("license", "licen[sc]e").split()
     parts = []
     for i, word in enumerate(words):
@@ -160,9 +161,16 @@ def detections(lowered: bytes) -> list[tuple[int, int, str, float]]:
         for m in rule.pattern.finditer(lowered)
     ]
     kept: list[tuple[int, int, str, float]] = []
+    # Kept detections that lie in no other one; both their starts and their ends rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, _, start, end, rule in sorted(found, key=lambda f: f[:4]):
-        if not any(s <= start and end <= e for s, e, _, _ in kept):
-            kept.append((start, end, rule.label, rule.confidence))
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append((start, end, rule.label, rule.confidence))
+        covered = bisect_right(ends, end, lo=at)
+        starts[at:covered], ends[at:covered] = [start], [end]
     return sorted(kept)
 
 

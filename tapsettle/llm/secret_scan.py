@@ -3,10 +3,10 @@
 Every text is scanned for assigned credentials, access keys and long runs of
 hexadecimal digits. Then its encoded parts are unwrapped: URL escapes, Unicode
 and character escapes, base64 (also wrapped over lines or inside a path) and
-compressed data of any size. Each new layer is scanned and unwrapped in turn
-until nothing new appears; a layer seen before is not taken again, so cycles
-end. What a layer holds is reported at the place in the original text it came
-from.
+compressed data of any size. Each layer is scanned and unwrapped in turn until
+nothing is left to unwrap; one that holds itself is not taken again, so cycles
+end. What a layer holds is remembered by its content and reported at every
+place in the original text where that content stands.
 """
 
 from __future__ import annotations
@@ -41,10 +41,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+#: An escaped escape mark, escaped any number of times; it says as much as the mark alone.
+_NESTED = re.compile(
+    r"%(?:25)+(?=[0-9A-Fa-f]{2})|&#(?:(?:0*38|[xX]0*26);#)+(?=[0-9xX])|\\(?:x5[cC]|u005[cC]|u\{0*5[cC]\})+(?=[xu])"
+)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The end of a line of wrapped base64, with the indent or quote mark of the next; also written as an escape.
 _BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>#*]*")
-_WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
+_WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)+={{0,2}}")
 _JOINT = re.compile(r"[/_-]+")
 #: Base64 characters by which a part of a run is judged before all of it is decoded.
 _SAMPLE = 16
@@ -212,6 +216,18 @@ def _readable_length(data: bytes) -> int:
     return good if bad is None else len(text[:bad].encode())
 
 
+def _readable_bytes(run: str, start: int, end: int) -> int:
+    """How many bytes of the base64 from ``start`` on are readable; only a little more than those is decoded."""
+    size = 4 * _SAMPLE
+    while True:
+        stop = min(end, start + size)
+        data = _from_base64(run[start : stop - ((stop - start) % 4 == 1)]) or b""
+        good = _readable_length(data)
+        if stop == end or good < len(data):
+            return good
+        size *= 4
+
+
 def _parts(run: str) -> Iterator[tuple[int, int]]:
     """Start and end of base64 tokens between the joints of a run, as in the path of a URL."""
     joints = [m.span() for m in _JOINT.finditer(run)]
@@ -225,7 +241,7 @@ def _parts(run: str) -> Iterator[tuple[int, int]]:
             yield start, len(run) - ((len(run.rstrip("=")) - start) % 4 == 1)
         elif _readable_length(sample) == len(sample):
             whole = len(run.rstrip("=")) - start
-            good = _readable_length(_from_base64(run[start : start + whole - (whole % 4 == 1)]) or b"")
+            good = _readable_bytes(run, start, start + whole)
             # A token of n characters holds n * 3 // 4 bytes.
             last = bisect_right(stops, start + (good * 4 + 3) // 3) - 1
             done = len(run) if good >= whole * 3 // 4 else stops[last] if last >= 0 else 0
@@ -308,17 +324,13 @@ def _decoded_layers(layer: _Layer) -> Iterator[_Layer]:
 def _inner_layers(layer: _Layer) -> Iterator[_Layer]:
     """Every text that one step of unwrapping finds in ``layer``."""
     yield from _decoded_layers(layer)
-    rewritten = []
-    if "%" in layer.text:
-        rewritten.append(layer.rewritten(_URL, _from_url))
-    if "\\" in layer.text or "&#" in layer.text:
-        rewritten.append(layer.rewritten(_ESCAPE, _from_escape))
-    # Escapes can be nested thousands deep; outer layers are let go before the inner ones are taken.
-    del layer
-    while rewritten:
-        if inner := rewritten.pop():
-            yield inner
-            del inner
+    if nested := layer.rewritten(_NESTED, lambda chain: "&#" if chain[0] == "&" else chain[0]):
+        yield nested
+        return
+    if "%" in layer.text and (inner := layer.rewritten(_URL, _from_url)):
+        yield inner
+    if ("\\" in layer.text or "&#" in layer.text) and (inner := layer.rewritten(_ESCAPE, _from_escape)):
+        yield inner
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -334,18 +346,26 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
         return sorted(spans, key=lambda s: (s[1], rank[s[0]], s[2]))
 
     base = list(scan_layer(text))
-    spans = set(base)
-    # Layers are made one at a time, so that only those around the present one are held.
-    work, seen = [_inner_layers(_Layer(text))], {_mark(text)}
-    while work:
-        layer = next(work[-1], None)
-        if layer is None:
+    #: Secrets of every content unwrapped so far, as places in it.
+    known: dict[bytes, set[tuple[str, int, int]]] = {}
+    # The present layer and those around it, each with its content's mark, its secrets and the layers inside still to come.
+    work = [(_Layer(text), _mark(text), set(base), _inner_layers(_Layer(text)))]
+    around = {work[0][1]}
+    while True:
+        layer, mark, spans, inside = work[-1]
+        inner = next(inside, None)
+        if inner is None:
+            known[mark] = spans
+            around.discard(mark)
             work.pop()
-        elif (mark := _mark(layer.text)) not in seen:
-            seen.add(mark)
-            spans.update((kind, *layer.origin(s, e)) for kind, s, e in scan_layer(layer.text))
-            work.append(_inner_layers(layer))
-    return ordered(base), ordered(spans)
+            if not work:
+                return ordered(base), ordered(spans)
+            work[-1][2].update((kind, *layer.origin(s, e)) for kind, s, e in spans)
+        elif (inner_mark := _mark(inner.text)) in known:
+            spans.update((kind, *inner.origin(s, e)) for kind, s, e in known[inner_mark])
+        elif inner_mark not in around:
+            around.add(inner_mark)
+            work.append((inner, inner_mark, set(scan_layer(inner.text)), _inner_layers(_Layer(inner.text))))
 
 
 def joined(spans: list[tuple[str, int, int]]) -> str:

@@ -134,9 +134,10 @@ class TokenTree:
         return None
 
 
-#: Personal data to mask: what a text must hold, the pattern, and what stands in its place.
+#: Personal data to mask: what a text must hold, the pattern, and what stands in its place. A pattern's group must take part:
+#: words are passed as a whole, so that a long one without "@" is read once.
 MASKS = [
-    ("@", re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "<EMAIL>"),
+    ("@", re.compile(r"[\w.+-]++(?:(@)[\w-]+(?:\.[\w-]+)+)?"), "<EMAIL>"),
     (".", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w.])"), "<IP>"),
     ("", re.compile(r"(?<![\w+])\+?\d[\d ()-]{7,}\d(?!\w)"), "<PHONE>"),
 ]
@@ -144,7 +145,10 @@ MASKS = [
 
 def masking_edits(text: str) -> list[tuple[int, int, str]]:
     """Edits that put placeholders over e-mail addresses, IP addresses and phone numbers."""
-    found = sorted((*m.span(), mask) for mark, pattern, mask in MASKS if mark in text for m in pattern.finditer(text))
+    found = sorted(
+        (*m.span(), mask) for mark, pattern, mask in MASKS if mark in text
+        for m in pattern.finditer(text) if m.lastindex or not pattern.groups
+    )
     edits: list[tuple[int, int, str]] = []
     for edit in found:
         if not edits or edit[0] >= edits[-1][1]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from random import Random
 
 import numpy as np
@@ -201,3 +202,33 @@ def test_training_reads_an_id_repeated_many_times_once(spark):
     once = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     often = spark.createDataFrame(rows + rows[:1] * 500, "doc_id long, text string, toxic int")
     assert np.array_equal(toxicity.train(once).weights, toxicity.train(often).weights)
+
+
+SENTENCES = "Long sentences, with marks, make up an article. " * 4
+
+
+@pytest.mark.parametrize("page", [
+    "<svg class='icon'/><p>{}</p>", "<svg-icon></svg-icon><p>{}</p>", "<select-box></select-box><p>{}</p>",
+    "<div title='The hidden life of trees'><p>{}</p></div>", "<div class='mt-4 hidden md:block'><p>{}</p></div>",
+    "<div data-style='display:none'><p>{}</p></div>", "<select><p>{}</p>", "<p>{}</p><script>var a = 1;", "<p>{}</p><!-- never closed",
+    "<svg><title>Icon</title><path d='M0'/></svg><p>{}</p>", "<div hidden><p>Not shown, at all.</p></div><p>{}</p>",
+])
+def test_articles_stay_whole(page):
+    assert main_text(page.format(SENTENCES)) == SENTENCES.strip()
+
+
+def test_odd_pages(spark):
+    schema = "page_id long, url string, html string, text string, n_chars string"
+    rows = [(1, "u", f"<p>{SENTENCES}</p>", "x", "x"), (1, "u", f"<p>{SENTENCES}</p>", "x", "x"), (2, None, None, None, None),
+            (None, "u", "", "x", "x"), (3, "u", f"<p>{SENTENCES}</p>" * 5000, "x", "x")]
+    found = with_main_text(spark.createDataFrame(rows, schema)).collect()
+    size = len(SENTENCES.strip())
+    assert sorted(r["n_chars"] for r in found) == [0, 0, size, size, 5000 * (size + 2) - 2]
+    assert with_main_text(spark.createDataFrame([], schema)).collect() == []
+
+
+@pytest.mark.parametrize("page", ["<a " * 50_000, f"<p>{SENTENCES}</p>" + "<a " * 50_000, "<select>" * 20_000, "<div>" * 3000])
+def test_broken_pages_take_little_time(page):
+    began = time.monotonic()
+    main_text(page)
+    assert time.monotonic() - began < 5

@@ -6,12 +6,17 @@ import base64
 import bz2
 import gzip
 import lzma
+import random
 import re
+import time
 from urllib.parse import quote
 
+import pytest
+
 from tapsettle.llm import secret_scan
 from tapsettle.llm.licenses import PHRASES, RULES, detections, rules_for, scan, scan_licenses
 from tapsettle.llm.secret_scan import find_secrets, scan_secrets
+from tapsettle.llm.token_counts import masking_edits
 from tests.llm.rows import no_docs, odd_docs
 
 KEY = "AKIA" + "ABCDEFGHIJKLMNOP"
@@ -162,3 +167,67 @@ def test_scans_of_odd_rows(spark):
         assert scan_all(no_docs(spark)).count() == 0
     blank = scan_licenses(odd_docs(spark)).where("doc_id = 3").first()
     assert blank["n_words"] == 0 and blank["first_word"] is None and blank["labels"] == ""
+
+
+def wrapped(pick: random.Random, secret: str) -> str:
+    """The made-up credential as it is, or behind one or two encodings."""
+    plain = f"password={secret}"
+    coded = base64.b64encode(plain.encode()).decode()
+    return pick.choice([plain, coded, quote(coded, safe=""), base64.b64encode(coded.encode()).decode(), quote(quote(plain, safe=""), safe="")])
+
+
+def test_every_place_of_an_encoded_secret_is_found():
+    pick = random.Random(2)
+    for _ in range(60):
+        secrets = ["zebra" + "".join(pick.choices("ghijk", k=10)) for _ in range(2)]
+        text, places = "", []
+        for _ in range(pick.randrange(1, 7)):
+            text += pick.choice(["some words, ", "line\n", "x; "])
+            piece = wrapped(pick, pick.choice(secrets))
+            places.append(("assign", len(text), len(text) + len(piece)))
+            text += piece + " "
+        found = find_secrets(text)[1]
+        assert [s for s in found if s[0] == "assign"] == places
+
+
+def test_content_that_holds_itself_ends(monkeypatch):
+    monkeypatch.setattr(secret_scan, "_inner_layers", lambda layer: iter([secret_scan._spread(layer.text, 0, len(layer.text))]))
+    assert find_secrets("password=zebrazebrazebra")[1] == [("assign", 0, 24)]
+
+
+@pytest.mark.parametrize("text", [
+    "%" + "25" * 50_000 + "41",
+    "&#38;" + "#38;" * 20_000 + "#65;",
+    "/".join(base64.b64encode(b"some words %05d here" % i).decode().strip("=") for i in range(4000)),
+    "a" * 1_000_000,
+])
+def test_long_encoded_texts_take_little_time(text):
+    began = time.monotonic()
+    find_secrets(text)
+    assert time.monotonic() - began < 5
+
+
+def test_many_licence_mentions_take_little_time():
+    text = b"under the mit license or the apache license 2.0, " * 20_000
+    began = time.monotonic()
+    found = detections(text)
+    assert time.monotonic() - began < 20
+    few = detections(text[:490])
+    assert found[: len(few)] == few
+
+
+def test_detections_inside_others_are_suppressed_as_by_comparing_all():
+    text = b"licensed under the apache license, version 2.0 (the license); mit license. license: mit\ngnu general public license version 3" * 5
+    found = [(r.priority, m.start() - m.end(), m.start(), m.end(), r) for r in rules_for(text) for m in r.pattern.finditer(text)]
+    kept = []
+    for _, _, start, end, rule in sorted(found, key=lambda f: f[:4]):
+        if not any(s <= start and end <= e for s, e, _, _ in kept):
+            kept.append((start, end, rule.label, rule.confidence))
+    assert detections(text) == sorted(kept)
+
+
+def test_a_long_word_beside_an_address_is_read_once():
+    text = "a" * 1_000_000 + " ann@example.org"
+    began = time.monotonic()
+    assert masking_edits(text) == [(1_000_001, 1_000_016, "<EMAIL>")]
+    assert time.monotonic() - began < 5
