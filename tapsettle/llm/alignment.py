@@ -18,10 +18,9 @@ import hashlib
 import os
 import pickle
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapsettle.llm.pieces import SPACE, read_model
+from tapsettle.llm.pieces import SPACE, _Codes, _gather, read_model
 from tapsettle.llm.tables import read_columns, settled
 
 #: Pairs in a bucket of the hash, and pairs looked up in one pass.
@@ -40,7 +39,11 @@ LOOKUP_PAIRS = 1 << 23
 #: Rows summed into one vector, and vectors summed into the next.
 _SUMMED_ROWS = 1 << 21
 _FAN_IN = 16
-_REMEMBERED = 300_000
+_REMEMBERED = 700_000
+#: Stretches aligned at once, characters encoded in one call, and links of a group counted by distinct ids beyond.
+_ALIGNED = 20_000
+_RUN_CHARS = 4000
+_MANY_LINKS = 4096
 _GATHERED = 1 << 22
 
 
@@ -94,6 +97,19 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Texts:
+    """Strings numbered from 0, kept in one array."""
+
+    def __init__(self, texts: list[bytes]):
+        self.length = np.array([len(t) for t in texts], dtype=np.int64)
+        self._start = np.cumsum(self.length) - self.length
+        self._bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of all strings in ``ids``, one after another."""
+        return self._bytes[_gather(self._start[ids], self.length[ids])]
+
+
 class Aligner:
     """Aligns texts by their stretches, which neither tokenizer's tokens cross; each is aligned once and remembered."""
 
@@ -107,78 +123,119 @@ class Aligner:
         self._second = sentencepiece.SentencePieceProcessor(model_proto=second)
         values = _byte_values()
         names = {i: name for name, i in self._first.get_vocab().items()}
-        self._first_bytes = [
+        self._first_bytes = _Texts([
             bytes(values[c] for c in names[i]) if all(c in values for c in names.get(i, " ")) else b""
             for i in range(max(names) + 1)
-        ]
+        ])
         self.size = self._second.get_piece_size()
-        self._second_bytes = [
+        self._second_bytes = _Texts([
             bytes([int(name[3:5], 16)]) if self._second.is_byte(i) else name.replace(SPACE, " ").encode()
             for i, name in ((i, self._second.id_to_piece(i)) for i in range(self.size))
-        ]
+        ])
+        self._shown = _Texts([b"%d," % i for i in range(max(self.size, max(names) + 1))])
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self.numbers = _Codes()
         #: Per stretch: tokens of both, groups, links, and whether both give back the text.
         self.counts = np.zeros((0, 5), dtype=np.int64)
-        self.groups: list[str] = []
+        #: Per stretch its groups as text, each with a semicolon behind it.
+        self.groups: list[bytes] = []
         #: Keys of the linked pairs of all stretches, how often each is linked, and where a stretch's pairs start.
         self.keys = np.zeros(0, dtype=np.int64)
         self.times = np.zeros(0, dtype=np.int64)
         self.starts = np.zeros(1, dtype=np.int64)
 
-    def _align(self, stretch: str, first: list[int], second: list[int], keys: list[int], times: list[int]):
-        first_bytes, second_bytes = [self._first_bytes[i] for i in first], [self._second_bytes[i] for i in second]
-        raw = stretch.encode("utf-8", "surrogatepass")
-        if b"".join(first_bytes) != raw or b"".join(second_bytes) != raw:
-            return (0, 0, 0, 0, 0), ""
-        second_ends = {end: i for i, end in enumerate(accumulate(map(len, second_bytes)), 1)}
-        shown, links, one, two = [], Counter(), 0, 0
-        for i, end in enumerate(accumulate(map(len, first_bytes)), 1):
-            if end in second_ends:
-                j = second_ends[end]
-                if i - one == 1 or j - two == 1:
-                    for a in first[one:i]:
-                        for b in second[two:j]:
-                            links[a * self.size + b] += 1
-                else:
-                    ours, theirs = Counter(first[one:i]), Counter(second[two:j])
-                    for a, n in ours.items():
-                        for b, m in theirs.items():
-                            links[a * self.size + b] += n * m
-                shown.append(",".join(map(str, first[one:i])) + "|" + ",".join(map(str, second[two:j])))
-                one, two = i, j
-        keys.extend(links)
-        times.extend(links.values())
-        return (len(first), len(second), len(shown), sum(links.values()), 1), ";".join(shown)
+    def _encoded(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for all stretches, which are put together to be encoded in fewer calls."""
+        runs, length, alone = [], 0, True
+        for stretch in stretches:
+            odd = stretch[-1].isspace() or SPACE in stretch
+            if alone or odd or length > _RUN_CHARS:
+                runs.append([])
+                length = 0
+            runs[-1].append(stretch)
+            length += len(stretch)
+            alone = odd
+        texts = ["".join(run) for run in runs]
+        first = chain.from_iterable(e.ids for e in self._first.encode_batch_fast(texts, add_special_tokens=False))
+        # The second tokenizer puts the space before a text itself.
+        second = chain.from_iterable(self._second.encode([text[1:] for text in texts], num_threads=1))
+        return np.fromiter(first, dtype=np.int64), np.fromiter(second, dtype=np.int64)
+
+    def _align(self, stretches: list[str]) -> None:
+        """Align new stretches and remember what comes out."""
+        raw = [s.encode("utf-8", "surrogatepass") for s in stretches]
+        first, second = self._encoded(stretches)
+        whole = np.frombuffer(b"".join(raw), dtype=np.uint8)
+        ends = np.cumsum([len(r) for r in raw])
+        first_ends, second_ends = np.cumsum(self._first_bytes.length[first]), np.cumsum(self._second_bytes.length[second])
+        same = np.array_equal(self._first_bytes.joined(first), whole) and np.array_equal(self._second_bytes.joined(second), whole)
+        if same:
+            cut = np.zeros(len(whole) + 1, dtype=np.int8)
+            cut[first_ends] += 1
+            cut[second_ends] += 1
+            same = bool((cut[ends] == 2).all())
+        if not same and len(stretches) > 1:
+            self._align(stretches[: len(stretches) // 2])
+            self._align(stretches[len(stretches) // 2 :])
+            return
+        if not same:
+            self.counts = np.concatenate([self.counts, np.zeros((1, 5), dtype=np.int64)])
+            self.groups.append(b"")
+            self.starts = np.append(self.starts, self.starts[-1])
+            return
+
+        # The group of every token, each group's tokens of both sides and where they start.
+        last_first, last_second = cut[first_ends] == 2, cut[second_ends] == 2
+        group_first, group_second = np.cumsum(last_first) - last_first, np.cumsum(last_second) - last_second
+        n_first, n_second = np.bincount(group_first), np.bincount(group_second)
+        from_first, from_second = np.cumsum(n_first) - n_first, np.cumsum(n_second) - n_second
+        stretch = np.searchsorted(ends, first_ends[last_first])
+
+        links = n_first * n_second
+        few = np.where(links > _MANY_LINKS, 0, links)
+        group = np.repeat(np.arange(len(few)), few)
+        at = np.arange(len(group)) - np.repeat(np.cumsum(few) - few, few)
+        keys = first[from_first[group] + at // n_second[group]] * self.size + second[from_second[group] + at % n_second[group]]
+        times = np.ones(len(keys), dtype=np.int64)
+        for g in np.flatnonzero(links > _MANY_LINKS):
+            ours, n = np.unique(first[from_first[g] : from_first[g] + n_first[g]], return_counts=True)
+            theirs, m = np.unique(second[from_second[g] : from_second[g] + n_second[g]], return_counts=True)
+            place = np.searchsorted(group, g)
+            keys = np.insert(keys, place, np.add.outer(ours * self.size, theirs).ravel())
+            times = np.insert(times, place, np.outer(n, m).ravel())
+            group = np.insert(group, place, np.full(len(ours) * len(theirs), g))
+
+        # Groups as text: ids of the first side, a bar, ids of the second side, a semicolon.
+        order = np.empty(len(first) + len(second), dtype=np.int64)
+        place_first = np.arange(len(first)) + from_second[group_first]
+        place_second = np.arange(len(second)) + (from_first + n_first)[group_second]
+        order[place_first], order[place_second] = first, second
+        text, text_ends = self._shown.joined(order), np.cumsum(self._shown.length[order])
+        text[text_ends[place_first[last_first]] - 1] = ord("|")
+        text[text_ends[place_second[last_second]] - 1] = ord(";")
+        n = len(stretches)
+        tokens = np.bincount(stretch, n_first, n).astype(np.int64), np.bincount(stretch, n_second, n).astype(np.int64)
+        bounds = np.concatenate([[0], text_ends[np.cumsum(tokens[0] + tokens[1]) - 1]]).tolist()
+        shown = text.tobytes()
+        self.groups.extend(shown[start:end] for start, end in zip(bounds, bounds[1:]))
+        counts = [*tokens, np.bincount(stretch, minlength=n), np.bincount(stretch, links, n).astype(np.int64), np.ones(n, np.int64)]
+        self.counts = np.concatenate([self.counts, np.stack(counts, axis=1)])
+        self.keys, self.times = np.concatenate([self.keys, keys]), np.concatenate([self.times, times])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.bincount(stretch[group], minlength=n))])
 
     def stretches(self, texts: list[str | None]) -> list[np.ndarray]:
         """Numbers of the stretches that make up each text, a space before it; NULL and empty texts have none."""
         if len(self.groups) > _REMEMBERED:
             self._forget()
-        numbers, new, split = self._numbers, [], []
+        known, split = len(self.groups), []
         for text in texts:
             parts = self._cut.split(" " + text) if text else []
-            for part in parts:
-                if part not in numbers:
-                    numbers[part] = len(numbers)
-                    new.append(part)
-            split.append(np.fromiter(map(numbers.__getitem__, parts), dtype=np.int64, count=len(parts)))
-        if new:
-            first = [e.ids for e in self._first.encode_batch_fast(new, add_special_tokens=False)]
-            # The second tokenizer puts the space before a text itself.
-            second = self._second.encode([part[1:] for part in new], num_threads=1)
-            keys, times, counts, ends = [], [], [], []
-            for part in zip(new, first, second):
-                count, shown = self._align(*part, keys, times)
-                counts.append(count)
-                self.groups.append(shown)
-                ends.append(len(keys))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.array(ends)])
-            self.keys = np.concatenate([self.keys, np.array(keys, dtype=np.int64)])
-            self.times = np.concatenate([self.times, np.array(times, dtype=np.int64)])
-            self.counts = np.concatenate([self.counts, np.array(counts)])
+            split.append(np.fromiter(map(self.numbers.__getitem__, parts), dtype=np.int64, count=len(parts)))
+        new = list(islice(self.numbers, known, None))
+        for start in range(0, len(new), _ALIGNED):
+            self._align(new[start : start + _ALIGNED])
         return [s if len(s) and self.counts[s, 4].all() else s[:0] for s in split]
 
 
@@ -193,7 +250,7 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _parts(texts: list[str | None], most: int = 1 << 22) -> Iterator[list[str | None]]:
+def _parts(texts: list[str | None], most: int = 1 << 21) -> Iterator[list[str | None]]:
     """Runs of texts with about ``most`` characters."""
     part, chars = [], 0
     for text in texts:
@@ -318,7 +375,10 @@ class PairTable:
             number = hash_(keys[at])
             hit = (number >= 0) & (known[number] == keys[at])
             counts[at[hit]] = docs[number[hit]]
-        return counts, (counts > 0) & (counts == self._best[keys // self._size])
+        # A task may remember stretches of other tables, whose pairs this one lacks.
+        best = counts > 0
+        best[best] = counts[best] == self._best[keys[best] // self._size]
+        return counts, best
 
 
 def _looked_up(docs: DataFrame, first: bytes, second: bytes, table) -> DataFrame:
@@ -333,8 +393,8 @@ def _looked_up(docs: DataFrame, first: bytes, second: bytes, table) -> DataFrame
             for texts in _parts(batch.column("text").to_pylist()):
                 found = aligner.stretches(texts)
                 # What a stretch's links add up to is worked out once, too.
-                if known is not aligner._numbers:
-                    sums, known = np.zeros((0, 2), dtype=np.int64), aligner._numbers
+                if known is not aligner.numbers:
+                    sums, known = np.zeros((0, 2), dtype=np.int64), aligner.numbers
                 begin = aligner.starts[len(sums)]
                 counts, best = table.value(aligner.keys[begin:])
                 times = aligner.times[begin:]
@@ -343,7 +403,7 @@ def _looked_up(docs: DataFrame, first: bytes, second: bytes, table) -> DataFrame
                 sums = np.concatenate([sums, np.diff(total[ends], axis=0)])
                 rows = [
                     (*aligner.counts[s, :4].sum(axis=0).tolist(), *sums[s].sum(axis=0).tolist(),
-                     hashlib.sha256(";".join(map(aligner.groups.__getitem__, s.tolist())).encode()).hexdigest() if len(s) else "")
+                     hashlib.sha256(b"".join(map(aligner.groups.__getitem__, s.tolist()))[:-1]).hexdigest() if len(s) else "")
                     for s in found
                 ]
                 columns = [pa.array(c) for c in zip(*rows)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -78,7 +79,7 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
 def test_groups_equal_those_of_whole_texts(texts):
     aligner = alignment._aligner(FIRST, SECOND)
     for text, found in zip(texts, aligner.stretches(texts)):
-        shown = ";".join(aligner.groups[s] for s in found)
+        shown = b"".join(aligner.groups[s] for s in found).decode().removesuffix(";")
         assert shown == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups_of(text))
 
 
@@ -96,6 +97,16 @@ def test_counts_equal_a_plain_count(spark, monkeypatch, bucket, lookup, summed):
     assert sorted(found) == sorted(expected)
 
 
+def test_pairs_of_other_tables_are_no_hindrance():
+    keys = np.array([5, 70, 71])
+    row = {"bucket": 0, "pairs": 1, "hash": pickle.dumps(alignment.PerfectHash(keys)), "counts": np.array([2, 2, 2]).tobytes()}
+    ordered = np.empty_like(keys)
+    ordered[alignment.PerfectHash(keys)(keys)] = keys
+    table = alignment.PairTable([row | {"keys": ordered.tobytes()}], np.array([2, 0, 0, 0, 0, 0, 0, 3]), 10)
+    counts, best = table(np.array([5, 6, 70, 99_999, 71]))
+    assert counts.tolist() == [2, 0, 2, 0, 2] and best.tolist() == [True, False, False, False, False]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 1000, 50_000])
 def test_perfect_hash_numbers_keys_without_gaps(n):
     keys = np.random.default_rng(n).choice(1 << 31, size=n, replace=False)
@@ -105,6 +116,23 @@ def test_perfect_hash_numbers_keys_without_gaps(n):
     assert ((strangers >= -1) & (strangers < max(n, 1))).all()
 
 
+def test_groups_with_many_links_are_counted_by_distinct_ids(monkeypatch):
+    text = "日本語の文字 " + "a" * 50 + " ünïcödé" * 3
+    few = alignment.Aligner(FIRST, SECOND)
+    few.stretches([text])
+    monkeypatch.setattr(alignment, "_MANY_LINKS", 1)
+    many = alignment.Aligner(FIRST, SECOND)
+    many.stretches([text])
+    assert many.counts.tolist() == few.counts.tolist()
+    for one in (few, many):
+        assert one.starts[-1] == len(one.keys) == len(one.times)
+    for start, end, other_start, other_end in zip(few.starts, few.starts[1:], many.starts, many.starts[1:]):
+        total = Counter()
+        for key, n in zip(many.keys[other_start:other_end], many.times[other_start:other_end]):
+            total[key] += n
+        assert total == Counter(few.keys[start:end].tolist())
+
+
 def test_odd_rows(spark):
     rows = alignment.aligned(odd_docs(spark), FIRST, SECOND).collect()
     assert len(rows) == 9
