@@ -278,3 +278,38 @@ def card_topups(tx: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(gap < 0, -gap)), F.lit(0)).cast(MONEY).alias("short_amount"),
         )
     )
+
+
+def cloned_card_taps(tx: DataFrame, terminals: DataFrame, seconds: int = 60) -> DataFrame:
+    """Pairs of taps of one card within ``seconds`` at terminals that share no merchant.
+
+    Taps meet by card and stretch of ``seconds``, the earlier one also in the
+    next stretch, so a busy card is spread over all the time it was used.
+    Repeated rows are one tap; taps at terminals without a merchant are left out.
+    """
+    at = F.col("transaction_ts").cast("timestamp").cast("long")
+    taps = (
+        tx.where("card_id IS NOT NULL AND terminal_id IS NOT NULL AND transaction_ts IS NOT NULL")
+        .select("card_id", F.floor(at / seconds).alias("stretch"), "terminal_id", "transaction_ts", at.alias("at"))
+        .distinct()
+    )
+    first = taps.select(
+        "card_id", F.explode(F.array("stretch", F.col("stretch") + 1)).alias("stretch"),
+        F.col("terminal_id").alias("first_terminal_id"), F.col("transaction_ts").alias("first_ts"), F.col("at").alias("first_at"),
+    )
+    second = taps.select(
+        "card_id", "stretch", F.col("terminal_id").alias("second_terminal_id"), F.col("transaction_ts").alias("second_ts"), "at"
+    )
+    apart = F.col("at") - F.col("first_at")
+    in_order = (F.col("first_ts") < F.col("second_ts")) | (
+        (F.col("first_ts") == F.col("second_ts")) & (F.col("first_terminal_id") < F.col("second_terminal_id"))
+    )
+    pairs = first.join(second, ["card_id", "stretch"]).where(
+        in_order & (apart <= seconds) & (F.col("first_terminal_id") != F.col("second_terminal_id"))
+    )
+    owners = distinct_owners(terminals).groupBy("terminal_id").agg(F.collect_set("merchant_id").alias("owners"))
+    for side in ("first", "second"):
+        pairs = pairs.join(owners.toDF(f"{side}_terminal_id", f"{side}_owners"), f"{side}_terminal_id")
+    return pairs.where(~F.arrays_overlap("first_owners", "second_owners")).select(
+        "card_id", "first_terminal_id", "first_ts", "second_terminal_id", "second_ts", apart.cast("int").alias("seconds_apart")
+    )

@@ -872,6 +872,28 @@ GROUP BY o.merchant_id
 """
 
 
+def cloned_card_taps(spark: SparkSession, root: str) -> DataFrame:
+    """Cards tapped at two different merchants within a minute, a sign of a cloned card."""
+    t = _tables(spark, root)
+    return audit.cloned_card_taps(t.loaded_txns, t.terminals)
+
+
+CLONED_CARD_TAPS_SQL = """
+WITH t AS (
+  SELECT card_id, x.terminal_id, transaction_ts, list(DISTINCT merchant_id) AS owners
+  FROM (SELECT DISTINCT card_id, terminal_id, transaction_ts FROM loaded_txns WHERE card_id IS NOT NULL AND transaction_ts IS NOT NULL) x
+  JOIN terminals m ON x.terminal_id = m.terminal_id AND m.merchant_id IS NOT NULL
+  GROUP BY ALL)
+SELECT a.card_id, a.terminal_id AS first_terminal_id, a.transaction_ts AS first_ts,
+       b.terminal_id AS second_terminal_id, b.transaction_ts AS second_ts,
+       date_diff('second', a.transaction_ts, b.transaction_ts)::INT AS seconds_apart
+FROM t a JOIN t b ON a.card_id = b.card_id
+ AND b.transaction_ts BETWEEN a.transaction_ts AND a.transaction_ts + INTERVAL 60 SECOND
+ AND (a.transaction_ts < b.transaction_ts OR a.terminal_id < b.terminal_id)
+WHERE NOT list_has_any(a.owners, b.owners)
+"""
+
+
 # -- feed ingest (writes to a store) -------------------------------------------------
 
 

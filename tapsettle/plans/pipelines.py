@@ -25,13 +25,14 @@ from tapsettle.operators.settle import (
     SettlementConfigError,
     assign_lodge_refs,
     highest_counter,
+    merchant_totals,
     run_minimum,
     settle_merchants,
     stamp_map,
     stamp_transactions,
 )
 from tapsettle.session import shared_work_dir
-from tapsettle.sources.schemas import SETTLEMENTS
+from tapsettle.sources.schemas import MONEY, SETTLEMENTS
 from tapsettle.sources.store import Attempt, SettlementStore, whole_seconds
 
 #: Fixed minimum and counter width of the month-to-date settlement variant.
@@ -204,6 +205,28 @@ def settle_with_restart(
     return published_payments(store, now.date())
 
 
+def resettle_rejected(
+    store: SettlementStore, rejected: dt.date | str, now: dt.datetime, on_stage: StageHook = _noop
+) -> DataFrame:
+    """Withdraw a day's payments, which the bank rejected, and pay their transactions in ``now``'s settlement.
+
+    Returns the payments of the run with ``repaid_amount``, the part that comes
+    from freed transactions. The withdrawal is published before the run: if the
+    run stops, or is blocked, the transactions stay open, and calling this again
+    goes on from there.
+    """
+    store.withdraw_payments(as_date(rejected))
+    on_stage("withdrawn")
+    freed = store.freed_transactions().withColumn("lodge_ref", F.lit(None).cast("string"))
+    payments = daily_settlement(store, now, on_stage).payments
+    repaid = merchant_totals(freed, store.inputs.terminals, store.inputs.merchants).select(
+        F.col("merchant_id").alias("owner"), F.col("merchant_name").alias("owner_name"), F.col("total_amount").alias("repaid")
+    )
+    same = (F.col("merchant_id") == F.col("owner")) & F.col("merchant_name").eqNullSafe(F.col("owner_name"))
+    return payments.join(repaid, same, "left").select(
+        *payments.columns, F.coalesce("repaid", F.lit(0)).cast(MONEY).alias("repaid_amount")
+    )
+
 
 def banking_files(
     store: SettlementStore,

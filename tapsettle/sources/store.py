@@ -31,6 +31,10 @@ that grows with the logarithm of the runs, and a row is rewritten as rarely.
 Archiving is a commit that splits the stamped rows: those of long-paid
 references into the archive, the rest into a new working part. Readers see both
 or neither, and numbers in the archive still count as loaded.
+
+Withdrawing payments is a commit that lists them and writes their transactions
+among the open rows. Stamped history is not rewritten: readers leave out the rows
+stamped with a withdrawn reference, which no later payment is given again.
 """
 
 from __future__ import annotations
@@ -57,6 +61,8 @@ EMPTIED_KIND = "emptied"
 #: Kinds of the commits that gather earlier runs' stamped rows and payments, and that archive stamped rows.
 MERGED_KIND = "merged"
 ARCHIVED_KIND = "archived"
+#: Kind of the commits that take payments back.
+WITHDRAWN_KIND = "withdrawn"
 #: So many runs, or folders of equally many runs, are merged into one folder.
 MERGED_RUNS = 30
 
@@ -230,12 +236,25 @@ class SettlementStore:
     def _stamped(self, log: list, emptied: bool) -> DataFrame:
         parts, all_covered = self._history(log)
         settled = self._input("loaded_txns", emptied or all_covered).filter(F.col("lodge_ref").isNotNull())
-        return settled.unionByName(self.read_rows([self._attempt(r) for r in parts], "settled")) if parts else settled
+        if parts:
+            settled = settled.unionByName(self.read_rows([self._attempt(r) for r in parts], "settled"))
+        return self._without_withdrawn(settled, log, "lodge_ref")
 
     def archived(self) -> DataFrame:
         """Stamped rows that were moved out of the transactions table."""
         log, _ = self._current_log()
-        return self.read_rows([self._attempt(r) for r in log if r["kind"] == ARCHIVED_KIND], "archived")
+        rows = self.read_rows([self._attempt(r) for r in log if r["kind"] == ARCHIVED_KIND], "archived")
+        return self._without_withdrawn(rows, log, "lodge_ref")
+
+    def _withdrawals(self, log: list) -> tuple[Attempt, ...]:
+        return tuple(self._attempt(r) for r in log if r["kind"] == WITHDRAWN_KIND)
+
+    def _without_withdrawn(self, rows: DataFrame, log: list, *keys: str) -> DataFrame:
+        withdrawals = self._withdrawals(log)
+        if not withdrawals:
+            return rows
+        taken_back = self._read(SETTLEMENTS, "withdrawn", withdrawals).select(*keys).distinct()
+        return rows.join(taken_back, list(keys), "left_anti").select(*rows.columns)
 
     def loaded_numbers(self) -> DataFrame:
         """``transaction_nr`` of every row ever taken in, archived ones included."""
@@ -261,13 +280,25 @@ class SettlementStore:
     def settlements(self, ever: bool = False) -> DataFrame:
         """Settlement history plus the payments of every published attempt.
 
-        ``ever`` includes those made before the tables were emptied, whose
-        references the bank has seen.
+        ``ever`` includes those withdrawn and those made before the tables were
+        emptied, whose references the bank has seen.
         """
         log, emptied = (self.commit_log(), False) if ever else self._current_log()
-        history = self._input("settlement_history", emptied)
+        payments = self._input("settlement_history", emptied)
         paying = [self._attempt(r) for r in self._history(log)[0]]
-        return history.unionByName(self.read_settlements(*paying)) if paying else history
+        if paying:
+            payments = payments.unionByName(self.read_settlements(*paying))
+        return payments if ever else self._without_withdrawn(payments, log, "settle_date", "lodge_ref")
+
+    def withdrawn_payments(self) -> DataFrame:
+        """Payments that were taken back, as they had been made."""
+        return self._read(SETTLEMENTS, "withdrawn", self._withdrawals(self._current_log()[0]))
+
+    def freed_transactions(self) -> DataFrame:
+        """Transactions freed by withdrawals since the last settlement run, still with their old reference."""
+        log, _ = self._current_log()
+        runs = [i for i, r in enumerate(log) if r["writes_open"] and r["kind"] != WITHDRAWN_KIND]
+        return self._read(TRANSACTIONS, "freed", self._withdrawals(log[runs[-1] + 1 :] if runs else log))
 
     def run_ledger(self) -> DataFrame:
         """The input run ledger plus the entries of published runs."""
@@ -282,6 +313,26 @@ class SettlementStore:
             return base
         return base.unionByName(self.spark.createDataFrame(entries, RUN_LEDGER))
 
+    # -- taking payments back --------------------------------------------------
+
+    def withdraw_payments(self, settle_date: dt.date) -> None:
+        """Take back the payments of one day: they stay on record as withdrawn, and their transactions are open again.
+
+        A payment is withdrawn once, so calling this again after a stop is safe.
+        """
+        rejected = self.settlements().where((F.col("settle_date") == F.lit(settle_date)) & F.col("lodge_ref").isNotNull())
+        if rejected.isEmpty():
+            return
+        attempt = self.new_attempt(WITHDRAWN_KIND)
+        self.write_stage(attempt, "withdrawn", rejected)
+        references = self._read(SETTLEMENTS, "withdrawn", (attempt,)).select("lodge_ref").distinct()
+        stamped = self._stamped(*self._current_log()).unionByName(self.archived())
+        self.write_stage(attempt, "freed", stamped.join(references, "lodge_ref", "left_semi").select(*TRANSACTIONS.names))
+        freed = self._read(TRANSACTIONS, "freed", (attempt,)).withColumn("lodge_ref", F.lit(None).cast("string"))
+        self.write_stage(attempt, "rows/row_state=open", self.open_transactions().unionByName(freed))
+        self.write_stage(attempt, "settlements", self.spark.createDataFrame([], SETTLEMENTS))
+        self.publish(attempt, writes_open=True)
+
     # -- keeping the store small ----------------------------------------------
 
     def _due_for_merging(self) -> list:

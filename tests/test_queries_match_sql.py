@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tapsettle.plans import banking, jobs, records
+from tapsettle.plans import banking, jobs, payments, records
 from tapsettle.streaming import ingest as streaming_ingest
 from tapsettle.streaming import takings as streaming_takings
 from tests.conftest import duck_views
@@ -17,7 +17,7 @@ TIE_NUMBERED = {"transactions_by_card": "seq", "card_history": "seq", "number_ne
 
 def _cases():
     out = []
-    for module in (jobs, banking, records):
+    for module in (jobs, banking, payments, records):
         for attr in dir(module):
             name = attr.removesuffix("_SQL").lower()
             if attr.endswith("_SQL") and getattr(getattr(module, name, None), "__module__", None) == module.__name__:
