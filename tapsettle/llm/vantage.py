@@ -29,7 +29,8 @@ NEIGHBOURS = 20
 #: Every so many ids is a query.
 QUERY_STEP = 20
 SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+#: A tree travels once for every block of so many queries, so blocks are as large as shards.
+QUERY_ROWS = 8192
 LEAF_ROWS = 128
 EXACTNESS = 0.85
 _ROUNDING = 1e-9
