@@ -39,12 +39,12 @@ LOOKUP_PAIRS = 1 << 23
 #: Rows summed into one vector, and vectors summed into the next.
 _SUMMED_ROWS = 1 << 21
 _FAN_IN = 16
-_REMEMBERED = 700_000
+_REMEMBERED = 300_000
 #: Stretches aligned at once, characters encoded in one call, and links of a group counted by distinct ids beyond.
 _ALIGNED = 20_000
 _RUN_CHARS = 4000
 _MANY_LINKS = 4096
-_GATHERED = 1 << 22
+_GATHERED = 1 << 21
 
 
 class PerfectHash:
@@ -250,7 +250,7 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _parts(texts: list[str | None], most: int = 1 << 21) -> Iterator[list[str | None]]:
+def _parts(texts: list[str | None], most: int = 1 << 20) -> Iterator[list[str | None]]:
     """Runs of texts with about ``most`` characters."""
     part, chars = [], 0
     for text in texts:
