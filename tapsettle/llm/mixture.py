@@ -1,19 +1,20 @@
 """Mixing sources to target weights by drawing fixed-length token blocks.
 
 The texts of each source are laid end to end and packed into blocks of a fixed
-number of words. The mix is a row of output shards with a fixed number of
-slots. Each shard draws how many of its slots every source fills; a source's
-slots then run through its blocks in a pseudorandom order, once round after
-another, so that every block is taken before any is taken again. Joining the
-drawn blocks to the documents in them tells how many words of each document
-the mix takes.
+number of words. The mix is a row of output shards, and every source has as
+many slots in it as its target needs. The slots fall on the shards at random,
+so each shard holds a multinomial draw from the slots of all sources, while
+the whole mix meets its targets. A source's slots run through its blocks in a
+pseudorandom order, once round after another, so that every block is taken
+before any is taken again. Joining the drawn blocks to the documents in them
+tells how many words of each document the mix takes.
+
+Sources stay in a table throughout, as a crawl may have one for every site.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tapsettle.functions.numbering import with_sequence
 from tapsettle.llm.tables import read_columns, settled
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,65 +31,46 @@ WEIGHTS = (5, 2, 1)
 #: No source, block or document is taken more often than this.
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
+#: Slots of an output shard, on average.
 SHARD_SLOTS = 1 << 16
 #: Slots that one task turns into blocks.
 TASK_SLOTS = 1 << 20
-#: Drawn blocks after which a frame is passed on.
-FRAME_BLOCKS = 1 << 14
+#: Rows after which a task passes a frame on.
+FRAME_ROWS = 1 << 14
 #: Parts into which each source is split to lay its documents end to end.
 PARTS = 1024
+#: What names a source: NULL is one of its own, told from the empty name.
+SOURCE = ("unnamed", "source")
 
 
-@dataclass(frozen=True)
-class Source:
-    """One source of the mix: its words, the words wanted of it, and how often its blocks are taken."""
+def with_targets(sources: DataFrame, most: float = MOST_REPEATS) -> DataFrame:
+    """Add ``target``: the sum of all ``source_size`` shared out by ``weight``, none above ``most`` times its size.
 
-    name: str | None
-    size: int
-    target: float
-
-    @property
-    def blocks(self) -> int:
-        return -(-self.size // BLOCK_WORDS)
-
-
-def share_out(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:
-    """Split the sum of ``sizes`` by ``weights``, no part above ``most`` times its size.
-
-    What a capped part cannot take is shared among the others by weight, until none is above its cap.
+    What a capped source cannot take is shared among the others by weight,
+    until none is above its cap. Each pass is one aggregate over the sources.
     """
-    total, capped = float(sum(sizes)), set()
+    level, capped = 0.0, None
+    over = lambda: F.col("weight") * level > F.col("source_size") * most
     while True:
-        left = total - sum(most * sizes[i] for i in capped)
-        weight = sum(w for i, w in enumerate(weights) if i not in capped)
-        level = left / weight if weight else 0.0
-        over = {i for i, w in enumerate(weights) if i not in capped and level * w > most * sizes[i]}
-        if not over:
-            return [float(most * s) if i in capped else level * w for i, (s, w) in enumerate(zip(sizes, weights))]
-        capped |= over
-
-
-def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> list[Source]:
-    """Every source with its total size and target, in code-point order, NULL last."""
-    found = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
-    sizes = [r["size"] for r in found]
-    targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(found))])
-    return [Source(r["source"], s, t) for r, s, t in zip(found, sizes, targets)]
-
-
-def shard_counts(wanted: np.ndarray, slots: int, seed: int) -> np.ndarray:
-    """How many of a shard's ``slots`` each source fills.
-
-    Whole expected counts are given out; the slots that remain are drawn from
-    a multinomial over the fractions, which keeps small mixes near their targets.
-    """
-    expected = slots * wanted / wanted.sum()
-    counts = np.floor(expected).astype(np.int64)
-    rest = expected - counts
-    missing = slots - int(counts.sum())
-    if missing > 0:
-        counts += np.random.default_rng(seed).multinomial(missing, rest / rest.sum())
-    return counts
+        found = sources.agg(
+            F.count_if(over()).alias("capped"),
+            F.sum(F.when(over(), 0).otherwise(F.col("weight"))).alias("weight"),
+            (F.sum("source_size") - most * F.sum(F.when(over(), F.col("source_size")).otherwise(0))).alias("left"),
+        ).first()
+        if found["capped"] == capped:
+            return sources.withColumn("target", F.least(F.col("weight") * level, F.col("source_size") * float(most)))
+        capped = found["capped"]
+        level = float(found["left"]) / found["weight"] if found["weight"] else 0.0
+
+
+def shard_counts(slots: int, shards: int, seed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The shards on which a source's ``slots`` fall, each equally likely, and how many fall there."""
+    draw = np.random.default_rng(seed)
+    if slots < shards:
+        return np.unique(draw.integers(shards, size=slots), return_counts=True)
+    counts = draw.multinomial(slots, np.full(shards, 1 / shards))
+    held = np.flatnonzero(counts)
+    return held, counts[held]
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -112,73 +95,66 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _laid_out(sized: DataFrame) -> DataFrame:
-    """Each non-empty document with the position of its first word in its source."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
-    parted = sized.where("size > 0").select("doc_id", "source", "size", part)
-    sums = parted.groupBy("source", "part").agg(F.sum("size").alias("words"))
-    before = sums.select(
-        "source",
-        "part",
-        (F.sum("words").over(Window.partitionBy("source").orderBy("part")) - F.col("words")).alias("before"),
-    )
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = parted.withColumn("until", F.sum("size").over(within))
-    p, b = placed.alias("p"), before.alias("b")
-    return p.join(b, F.col("p.source").eqNullSafe(F.col("b.source")) & (F.col("p.part") == F.col("b.part"))).select(
-        "p.doc_id", "p.source", "p.size", (F.col("before") + F.col("until") - F.col("p.size")).alias("first")
-    )
+def _frames(columns: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Frames of at least ``FRAME_ROWS`` rows (the last may be shorter), as many sources have few rows each."""
+    waiting, rows = [], 0
+    for part in columns:
+        waiting.append(part)
+        rows += len(part["source_no"])
+        if rows >= FRAME_ROWS:
+            yield pd.DataFrame({name: np.concatenate([w[name] for w in waiting]) for name in part})
+            waiting, rows = [], 0
+    if waiting:
+        yield pd.DataFrame({name: np.concatenate([w[name] for w in waiting]) for name in waiting[0]})
 
 
-def _drawn_blocks(spark: SparkSession, sources: list[Source], seed: int) -> DataFrame:
-    """``source_no``, ``block`` and how many slots of the mix take that block."""
-    # A source's slots are counted in its own blocks, of which the last may be short.
-    wanted = np.array([s.blocks * s.target / s.size if s.size else 0.0 for s in sources])
-    blocks = [s.blocks for s in sources]
-    keys = [zlib.crc32(repr(s.name).encode()) for s in sources]
-    slots = int(round(wanted.sum()))
-    shards = -(-slots // SHARD_SLOTS)
+def drawn_blocks(sources: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The mix itself: one row per slot with its ``shard``, ``source_no`` and ``block``.
+
+    Takes ``source_no``, ``source_size`` and ``target``. A fraction of a slot
+    becomes a whole one with that probability.
+    """
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    luck = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    # Slots are counted in a source's own blocks, of which the last may be short.
+    wanted = F.floor(blocks * F.col("target") / F.col("source_size") + luck)
+    filled = sources.where("source_size > 0").select(
+        "source_no", blocks.alias("blocks"), F.least(wanted, blocks * MOST_REPEATS).alias("slots")
+    )
+    total = filled.agg(F.sum("slots")).first()[0] or 0
+    shards = -(-total // shard_slots)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch["id"]:
-                size = min(SHARD_SLOTS, slots - shard * SHARD_SLOTS)
-                counts = shard_counts(wanted, size, seed + shard)
-                held = np.flatnonzero(counts)
-                yield pd.DataFrame({"shard": shard, "source_no": held, "slots": counts[held]})
+        def each() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for source, size, slots in zip(batch["source_no"], batch["blocks"], batch["slots"]):
+                    shard, count = shard_counts(slots, shards, (seed, source))
+                    first = np.cumsum(count) - count
+                    yield {
+                        "source_no": np.full(len(shard), source), "blocks": np.full(len(shard), size),
+                        "shard": shard, "first": first, "slots": count,
+                    }
+
+        return _frames(each())
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Many sources with few blocks each share a frame.
-        drawn: list[tuple[np.ndarray, np.ndarray]] = []
-        held = 0
-
-        def frame() -> pd.DataFrame:
-            source_no, block = (np.concatenate(column) for column in zip(*drawn))
-            drawn.clear()
-            return pd.DataFrame({"source_no": source_no, "block": block})
-
-        for batch in batches:
-            for source, first, count in zip(batch["source_no"], batch["first"], batch["slots"]):
-                slot = np.arange(first, first + count)
-                turn, index = np.divmod(slot, blocks[source])
-                for t in np.unique(turn[turn < MOST_REPEATS]):
-                    block = permuted(index[turn == t], blocks[source], keys[source] + int(t))
-                    drawn.append((np.full(len(block), source), block))
-                    held += len(block)
-                    if held >= FRAME_BLOCKS:
-                        yield frame()
-                        held = 0
-        if drawn:
-            yield frame()
-
-    ordered = Window.partitionBy("source_no").orderBy("shard")
-    counts = spark.range(shards).mapInPandas(draw, "shard long, source_no long, slots long")
-    starts = counts.withColumn("first", F.sum("slots").over(ordered) - F.col("slots"))
+        def each() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    turn, index = np.divmod(np.arange(row.first, row.first + row.slots), row.blocks)
+                    for t in np.unique(turn):
+                        block = permuted(index[turn == t], row.blocks, MOST_REPEATS * row.source_no + int(t))
+                        yield {
+                            "shard": np.full(len(block), row.shard), "source_no": np.full(len(block), row.source_no), "block": block,
+                        }
+
+        return _frames(each())
+
     return (
-        starts.repartition(slots // TASK_SLOTS + 1, "source_no", "shard")
-        .mapInPandas(place, "source_no long, block long")
-        .groupBy("source_no", "block")
-        .agg(F.count(F.lit(1)).alias("draws"))
+        filled.where("slots > 0")
+        .mapInPandas(draw, "source_no long, blocks long, shard long, first long, slots long")
+        .repartition(total // TASK_SLOTS + 1, "source_no", "shard")
+        .mapInPandas(place, "shard long, source_no long, block long")
     )
 
 
@@ -192,36 +168,50 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     seed give the same mix. NULL is a source of its own, after all others.
     Sources without words have target 0; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     sized = settled(
-        docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+        docs.select(
+            "doc_id",
+            F.col("source").isNull().alias("unnamed"),
+            F.coalesce("source", F.lit("")).alias("source"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"),
+            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        )
+    )
+    parts = settled(sized.groupBy(*SOURCE, "part").agg(F.sum("size").alias("words")))
+    sizes = parts.groupBy(*SOURCE).agg(F.sum("words").alias("source_size"))
+    in_turn = F.array(*(F.lit(float(w)) for w in weights))
+    numbered = with_sequence(sizes, [F.col(c) for c in SOURCE], "source_no", start=0).withColumn(
+        "weight", F.get(in_turn, F.pmod("source_no", F.lit(len(weights))).cast("int"))
+    )
+    sources = with_targets(settled(numbered))
+
+    # Where each part of a source starts; a busy source is joined and laid out in parts.
+    before = F.sum("words").over(Window.partitionBy(*SOURCE).orderBy("part")) - F.col("words")
+    starts = parts.withColumn("before", before).drop("words").join(sources.drop("weight"), [*SOURCE])
+    within = Window.partitionBy(*SOURCE, "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (
+        sized.where("size > 0")
+        .withColumn("until", F.sum("size").over(within))
+        .join(starts, [*SOURCE, "part"])
+        .withColumn("first", F.col("before") + F.col("until") - F.col("size"))
     )
-    sources = source_targets(sized, weights)
-    rows = [(i, s.name, s.size, s.target) for i, s in enumerate(sources)]
-    table = spark.createDataFrame(rows, "source_no long, name string, source_size long, target double")
-    named = F.col("source").eqNullSafe(F.col("name"))
     last = F.floor((F.col("first") + F.col("size") - 1) / BLOCK_WORDS)
-    held = (
-        _laid_out(sized)
-        .join(table, named)
-        .select(
-            "doc_id", "size", "source_size", "target", "source_no", "first",
-            F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), last)).alias("block"),
-        )
+    of_source = ("doc_id", "size", "source_size", "target")
+    held = placed.select(
+        *of_source, "source_no", "first", F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), last)).alias("block")
     )
     start = F.greatest("first", F.col("block") * BLOCK_WORDS)
     end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    draws = drawn_blocks(sources, seed).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("draws"))
     taken = (
         held.withColumn("words", end - start)
-        # The draws come from a few shard numbers, so their size is underestimated; they must not be broadcast.
-        .join(_drawn_blocks(spark, sources, seed).hint("merge"), ["source_no", "block"], "left")
-        .groupBy("doc_id", "size", "source_size", "target", "source_no", "first")
+        # The draws come from a short table of sources, so their size is underestimated; they must not be broadcast.
+        .join(draws.hint("merge"), ["source_no", "block"], "left")
+        .groupBy(*of_source, "source_no", "first")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("draws")), F.lit(0)).alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
-    )
-    empty = sized.where("size = 0").join(table, named).select(
-        "doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken")
+        .select(*of_source, "taken")
     )
+    empty = sized.where("size = 0").join(starts, [*SOURCE, "part"]).select(*of_source, F.lit(0).cast("long").alias("taken"))
     return taken.unionByName(empty)
 
 

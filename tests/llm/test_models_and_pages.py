@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tapsettle.llm import toxicity
 from tapsettle.llm.html_text import main_text, with_main_text
-from tapsettle.llm.mixture import mix_sources, permuted, share_out
+from tapsettle.llm.mixture import BLOCK_WORDS, drawn_blocks, mix_sources, permuted, with_targets
 from tapsettle.llm.toxicity import ToxicityModel, document_toxicity, fit, toxic_sentences, with_toxicity
 from tapsettle.llm.vantage import nearest
 from tests.llm.rows import DOCS, no_docs, odd_docs
@@ -119,10 +119,43 @@ def test_nearest_of_nothing(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-def test_targets_stop_at_three_times_the_size():
-    assert share_out([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
-    assert share_out([10, 100, 100], [5, 2, 1]) == [30.0, 120.0, 60.0]
-    assert share_out([], []) == [] and share_out([0, 0], [5, 2]) == [0.0, 0.0]
+def plain_targets(sizes, weights):
+    """Raise everyone's share together; whoever reaches three times its size stops there."""
+    targets, left, growing = [0.0] * len(sizes), float(sum(sizes)), {i for i, s in enumerate(sizes) if s}
+    while growing and left > 1e-9:
+        room = min((3 * sizes[i] - targets[i]) / weights[i] for i in growing)
+        step = min(room, left / sum(weights[i] for i in growing))
+        for i in growing:
+            targets[i] += step * weights[i]
+        left -= step * sum(weights[i] for i in growing)
+        growing = {i for i in growing if 3 * sizes[i] - targets[i] > 1e-9}
+    return targets
+
+
+def test_targets_stop_at_three_times_the_size(spark):
+    draw = Random(8)
+    tables = [[100, 100, 100], [10, 100, 100], [0, 0], [], [10**i for i in range(9)]]
+    tables += [[draw.choice((0, 1, 7, 90, 5000)) for _ in range(draw.randint(1, 12))] for _ in range(4)]
+    for sizes in tables:
+        weights = [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sizes))]
+        rows = list(zip(range(len(sizes)), sizes, weights))
+        found = with_targets(spark.createDataFrame(rows, "source_no long, source_size long, weight double")).orderBy("source_no").collect()
+        assert [r["target"] for r in found] == pytest.approx(plain_targets(sizes, weights))
+
+
+def test_shards_are_random_draws_that_add_up_to_the_targets(spark):
+    rows = [(0, 640_000, 1_280_000.0), (1, 640_000, 320_000.0), (2, 64, 192.0)]
+    sources = spark.createDataFrame(rows, "source_no long, source_size long, target double")
+    mix = drawn_blocks(sources, shard_slots=1000).toPandas()
+    assert mix.groupby("source_no").size().tolist() == [20_000, 5_000, 3]
+    # Every block is taken as often as any other of its source, give or take once.
+    assert set(mix[mix["source_no"] == 0].groupby("block").size()) == {2}
+    assert set(mix[mix["source_no"] == 1].groupby("block").size()) == {1}
+    assert mix["block"].max() < 640_000 / BLOCK_WORDS
+    shares = mix.assign(first=mix["source_no"] == 0).groupby("shard")["first"].agg(["mean", "size"])
+    assert len(shares) == 26 and shares["mean"].between(0.72, 0.88).all() and shares["size"].between(800, 1130).all()
+    # A draw of about 1,000 slots with four in five from one source spreads by 0.0126.
+    assert 0.006 < shares["mean"].std() < 0.022
 
 
 def test_permutation_takes_every_index_once():
