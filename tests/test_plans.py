@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tapsettle.operators import audit
 from tapsettle.plans import jobs
+from tapsettle.sources.tables import read_table
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -49,6 +51,9 @@ def test_unsettled_filter_reaches_the_scan(spark, sf001, capsys):
     assert "ReadSchema: struct<terminal_id:string,amount:decimal(18,2),lodge_ref:string>" in plan
 
 
-def test_card_audit_has_no_card_partitioned_window(spark, sf001, capsys):
-    plan = _plan(jobs.fraud_report(spark, sf001), capsys)
-    assert "Window" not in plan
+def test_card_audit_windows_are_short_blocks(spark, sf001, capsys):
+    """A window by card would put a busy card's whole history into one task."""
+    tx = read_table(spark, sf001, "loaded_txns")
+    plan = _plan(audit.fraud_report(tx), capsys)
+    assert "Window" in plan and "hashpartitioning(_block" in plan
+    assert "hashpartitioning(card_id" not in plan
