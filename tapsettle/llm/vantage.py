@@ -133,8 +133,8 @@ def nearest(
     Takes ``vec_id`` and ``embedding``; returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, ties to the smaller ``vec_id``. A query never
     finds itself. NULL, zero and non-finite vectors take no part; vectors of
-    another length never meet. Fewer candidates give fewer rows, an empty
-    table none.
+    another length never meet. A repeated ``vec_id`` counts once, with the
+    smallest of its vectors. Fewer candidates give fewer rows, an empty table none.
     """
     spark = vectors.sparkSession
     usable = settled(usable_vectors(vectors).withColumn("width", F.size("vector")))

@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import duckdb
+import xxhash
 from pyspark.sql import functions as F
 
 from tapsettle.llm.components import connected_components
@@ -55,6 +56,24 @@ def test_fingerprint_of_known_texts():
     assert simhash("É a b") != simhash("é a b")
 
 
+def plain_fingerprint(text):
+    """Count every bit of every three-word shingle, one at a time."""
+    words = text.translate({c: c + 32 for c in range(65, 91)}).translate({c: 32 for c in range(9, 14)}).split(" ")
+    words = [w for w in words if w]
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_a_bit_by_bit_count():
+    draw = Random(11)
+    words = ["a", "The", "É", "日本", "x\u00a0y", "word", "Ünder", "no.", "7"]
+    for length in (1, 2, 3, 4, 5, 40, 301):
+        text = "".join(draw.choice(words) + draw.choice((" ", "\n", "\t ", "\r\n")) for _ in range(length))
+        assert simhash(text) == plain_fingerprint(text)
+    assert simhash("one two") == xxhash.xxh64_intdigest(b"one two", seed=42)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = simhash_groups(odd_docs(spark)).collect()
     assert len(rows) == 9

@@ -39,6 +39,18 @@ def test_toxicity_generalises_and_finds_the_sentence(spark):
     assert [r["sentence"] for r in toxic_sentences(docs, model).collect()] == ["gronkest you w4"]
 
 
+def test_scores_are_a_plain_noisy_or_over_sentences():
+    draw = np.random.default_rng(4)
+    model = ToxicityModel(draw.normal(0, 0.7, toxicity.BUCKETS), -2.0)
+    parts = [["one", "two", "two"], ["three"], ["one", "two", "two"], ["four", "five", "six", "one"]]
+    for count in range(1, 5):
+        clean = 1.0
+        for words in parts[:count]:
+            evidence = sum(model.weights[f] for w in set(words) for f in toxicity.word_features(w))
+            clean *= 1 - 1 / (1 + np.exp(-(evidence - 2.0)))
+        assert model.score(". ".join(map(" ".join, parts[:count]))) == pytest.approx(1 - clean)
+
+
 def test_held_out_documents_are_classified(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
@@ -115,6 +127,25 @@ def test_nearest_is_exact_at_exactness_one(spark, spread):
     assert set(got) == set(range(0, 900, 20))
 
 
+def test_relaxed_search_finds_nine_in_ten_of_the_nearest(spark):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(30, 32))
+    points = centres[draw.integers(30, size=4000)] + draw.normal(scale=0.4, size=(4000, 32))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest(table, k=20).collect()}
+    score = points[::20] @ points.T
+    score[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = {(q * 20, int(v)) for q, line in enumerate(score) for v in np.argsort(-line)[:20]}
+    assert len(found) == 4000 and len(found & best) >= 0.9 * len(best)
+
+
+def test_repeated_ids_and_clashing_columns_do_not_disturb_the_search(spark):
+    rows = [(0, [1.0, 0.0], "a", 1), (1, [0.9, 0.1], "b", 2), (1, [0.9, 0.1], "b", 2), (2, [0.1, 0.9], None, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string, rank int")
+    found = sorted((r["rank"], r["vec_id"]) for r in nearest(table, k=2).collect() if r["query_id"] == 0)
+    assert found == [(1, 1), (2, 2)]
+
+
 def test_nearest_of_nothing(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
