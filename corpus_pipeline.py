@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes the documents the step before
 kept and returns those it keeps, with the same columns; the last returns token
-ids. ``run`` applies them all, writing every step's result to the shared work
+ids. Without documents every step returns an empty table. ``run`` applies them all, writing every step's result to the shared work
 folder, so a step never repeats earlier ones.
 """
 
@@ -24,7 +24,10 @@ from tapsettle.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below 0.3, by a model learned from the labels table."""
+    """Documents whose toxicity score stays below 0.3, by a model learned from the labels table.
+
+    NULL and blank texts have nothing toxic in them and stay.
+    """
     model = trained_on(docs, read_columns(spark, sf_dir, "labels", "doc_id", "toxic"))
     return docs.where(toxicity_of(model)(F.coalesce("text", F.lit(""))) < THRESHOLD)
 
@@ -64,6 +67,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The part of a document's words beyond whole repeats decides by a hash of
     its id and text whether one more copy is taken, so the sources keep their shares.
+    NULL and blank texts add no words to a mix and go.
     """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0)
@@ -74,7 +78,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; a NULL or empty text has none."""
     return encode_texts(docs, read_model())
 
 
