@@ -2,8 +2,9 @@
 
 ``STAGES`` lists the steps in order. Each takes the documents the step before
 kept and returns those it keeps, with the same columns; the last returns token
-ids. Without documents every step returns an empty table. ``run`` applies them all, writing every step's result to the shared work
-folder, so a step never repeats earlier ones.
+ids. Without documents every step returns an empty table. ``run`` applies them
+all, writing every step's result to the shared work folder, so a step never
+repeats earlier ones.
 """
 
 from __future__ import annotations
