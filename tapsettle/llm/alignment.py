@@ -4,12 +4,12 @@ Both tokenizers encode a text; wherever tokens of both end at the same byte,
 the text is cut into groups, and tokens that share a group are linked. How
 many documents link a pair of ids tells how firmly they belong together.
 
-The first pass over the documents yields the pairs and, per task, how many
-documents link them. The distinct pairs get a minimal perfect hash, built in
-buckets, that numbers them without gaps. Each bucket's counts are then plain
-vectors indexed by that number and summed in a tree. The second pass aligns
-the documents again and looks their pairs up, comparing the stored pair
-because the hash gives unknown pairs a number too.
+Every document is aligned once, and its pairs are kept beside its groups'
+digest. They yield, per task, how many documents link each pair. The distinct
+pairs get a minimal perfect hash, built in buckets, that numbers them without
+gaps. Each bucket's counts are then plain vectors indexed by that number and
+summed in a tree. Last, the kept pairs are looked up, comparing the stored
+pair because the hash gives unknown pairs a number too.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import hashlib
 import os
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -45,6 +45,9 @@ _ALIGNED = 20_000
 _RUN_CHARS = 4000
 _MANY_LINKS = 4096
 _GATHERED = 1 << 21
+#: Characters of texts aligned together, and bytes of kept pairs handled at once.
+_TEXT_CHARS = 1 << 20
+_KEPT_BYTES = 1 << 22
 
 
 class PerfectHash:
@@ -250,17 +253,27 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _parts(texts: list[str | None], most: int = 1 << 20) -> Iterator[list[str | None]]:
-    """Runs of texts with about ``most`` characters."""
-    part, chars = [], 0
-    for text in texts:
-        part.append(text)
-        chars += len(text or "")
-        if chars > most:
-            yield part
-            part, chars = [], 0
-    if part:
-        yield part
+def _parts(lengths: Iterable[int], most: int) -> Iterator[slice]:
+    """Runs of rows whose ``lengths`` add up to about ``most``."""
+    start, total, end = 0, 0, 0
+    for end, length in enumerate(lengths, 1):
+        total += length
+        if total > most:
+            yield slice(start, end)
+            start, total = end, 0
+    if end > start:
+        yield slice(start, end)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on, each in as few bytes as the largest takes."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+
+
+def _unpacked(rows: list[bytes], sizes: list[int]) -> np.ndarray:
+    """The numbers of all ``rows``, which hold ``sizes`` numbers each."""
+    parts = [np.frombuffer(row, dtype=f"u{len(row) // size}") for row, size in zip(rows, sizes) if size]
+    return np.concatenate([np.zeros(0, np.uint8), *parts], dtype=np.int64, casting="unsafe")
 
 
 def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -268,31 +281,67 @@ def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def _linked_documents(aligner: Aligner, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs linked in ``texts`` and the number of texts that link each."""
-    found = aligner.stretches(texts)
+def _linked(aligner: Aligner, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs linked in each text of the stretches ``found``, how often each is, and where a text's pairs start."""
     text = np.repeat(np.arange(len(found)), [len(s) for s in found])
-    once = np.unique(text << 40 | np.concatenate(found)) if found else np.zeros(0, np.int64)
+    once, repeated = np.unique(text << 40 | np.concatenate(found), return_counts=True)
     text, stretch = once >> 40, once & (1 << 40) - 1
     length = np.diff(aligner.starts)[stretch]
-    at = np.repeat(aligner.starts[stretch] - np.cumsum(length) + length, length) + np.arange(length.sum())
-    pairs = np.unique(np.repeat(text, length) << 40 | aligner.keys[at])
-    return np.unique(pairs & (1 << 40) - 1, return_counts=True)
+    at = _gather(aligner.starts[stretch], length)
+    pairs = np.repeat(text, length) << 40 | aligner.keys[at]
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    new = np.flatnonzero(np.diff(pairs, prepend=-1))
+    times = np.add.reduceat((aligner.times[at] * np.repeat(repeated, length))[order], new)
+    pairs = pairs[new]
+    return pairs & (1 << 40) - 1, times, np.searchsorted(pairs, np.arange(len(found) + 1) << 40)
+
+
+def linked_pairs(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
+    """Alignment of every document: its counts, its groups' digest and its ``pairs`` distinct pairs.
 
+    ``keys`` holds the pairs in order (first id times the second vocabulary's
+    size, plus the second id) and ``times`` how often each is linked.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "keys", "times"]
 
-def pair_counts(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
-    """Pairs per task: ``key`` (first id times the second vocabulary's size, plus the second id) and ``docs``."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(first, second)
+        for batch in batches:
+            every = batch.column("text").to_pylist()
+            for part in _parts((len(text or "") for text in every), _TEXT_CHARS):
+                found = aligner.stretches(every[part])
+                keys, times, starts = _linked(aligner, found)
+                rows = [
+                    (*aligner.counts[s, :4].sum(axis=0).tolist(),
+                     hashlib.sha256(b"".join(map(aligner.groups.__getitem__, s.tolist()))[:-1]).hexdigest() if len(s) else "",
+                     end - start, _packed(keys[start:end]), _packed(times[start:end]))
+                    for s, start, end in zip(found, starts.tolist(), starts[1:].tolist())
+                ]
+                ids = batch.column("doc_id").slice(part.start, len(found))
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in zip(*rows))], names=names)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        align,
+        f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs long, keys binary, times binary",
+    )
+
+
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """Pairs of the aligned documents per task: ``key``, and in ``docs`` how many documents link it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, keys, counts = _aligner(first, second), [], []
+        keys, counts = [], []
         rows = 0
 
         def merged() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(a) for a in _added(keys, counts)], names=["key", "docs"])
 
         for batch in batches:
-            for texts in _parts(batch.column("text").to_pylist()):
-                key, docs = _linked_documents(aligner, texts)
+            kept, sizes = batch.column("keys").to_pylist(), batch.column("pairs").to_pylist()
+            for part in _parts(map(len, kept), _KEPT_BYTES):
+                key, docs = np.unique(_unpacked(kept[part], sizes[part]), return_counts=True)
                 keys.append(key)
                 counts.append(docs)
                 rows += len(key)
@@ -306,7 +355,7 @@ def pair_counts(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
         if keys:
             yield merged()
 
-    return docs.select("text").mapInArrow(count, "key long, docs long")
+    return linked.select("pairs", "keys").mapInArrow(count, "key long, docs long")
 
 
 def summed_counts(pairs: DataFrame) -> DataFrame:
@@ -375,44 +424,32 @@ class PairTable:
             number = hash_(keys[at])
             hit = (number >= 0) & (known[number] == keys[at])
             counts[at[hit]] = docs[number[hit]]
-        # A task may remember stretches of other tables, whose pairs this one lacks.
+        # A document also has pairs of other tables, which this one lacks.
         best = counts > 0
         best[best] = counts[best] == self._best[keys[best] // self._size]
         return counts, best
 
 
-def _looked_up(docs: DataFrame, first: bytes, second: bytes, table) -> DataFrame:
-    """Alignment of every document with the counts that ``table`` (a broadcast pair table) holds."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _looked_up(linked: DataFrame, table) -> DataFrame:
+    """Aligned documents with the counts that ``table`` (a broadcast pair table) holds for their pairs."""
+    same = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first, second)
-        sums, known = np.zeros((0, 2), dtype=np.int64), None
         for batch in batches:
-            start = 0
-            for texts in _parts(batch.column("text").to_pylist()):
-                found = aligner.stretches(texts)
-                # What a stretch's links add up to is worked out once, too.
-                if known is not aligner.numbers:
-                    sums, known = np.zeros((0, 2), dtype=np.int64), aligner.numbers
-                begin = aligner.starts[len(sums)]
-                counts, best = table.value(aligner.keys[begin:])
-                times = aligner.times[begin:]
-                total = np.concatenate([[[0, 0]], np.cumsum(np.stack([times * best, times * counts], axis=1), axis=0)])
-                ends = aligner.starts[len(sums) :] - begin
-                sums = np.concatenate([sums, np.diff(total[ends], axis=0)])
-                rows = [
-                    (*aligner.counts[s, :4].sum(axis=0).tolist(), *sums[s].sum(axis=0).tolist(),
-                     hashlib.sha256(b"".join(map(aligner.groups.__getitem__, s.tolist()))[:-1]).hexdigest() if len(s) else "")
-                    for s in found
-                ]
-                columns = [pa.array(c) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), *columns], names=names)
-                start += len(texts)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    return docs.select("doc_id", "text").mapInArrow(
-        look_up, f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:-1]) + ", groups_sha256 string"
+            kept, often, sizes = (batch.column(name).to_pylist() for name in ("keys", "times", "pairs"))
+            for part in _parts(map(len, kept), _KEPT_BYTES):
+                counts, best = table.value(_unpacked(kept[part], sizes[part]))
+                times = _unpacked(often[part], sizes[part])
+                ends = np.cumsum([0, *sizes[part]])
+                sums = [np.diff(np.cumsum(np.append(0, times * of))[ends]) for of in (best, counts)]
+                rows = batch.slice(part.start, part.stop - part.start)
+                columns = [*(rows.column(name) for name in same), *map(pa.array, sums), rows.column("groups_sha256")]
+                yield pa.RecordBatch.from_arrays(columns, names=[*same, "n_best", "count_sum", "groups_sha256"])
+
+    kind = linked.schema["doc_id"].dataType.simpleString()
+    return linked.mapInArrow(
+        look_up,
+        f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string",
     )
 
 
@@ -431,11 +468,14 @@ def aligned(docs: DataFrame, first: bytes, second: bytes, lookup_pairs: int = LO
     byte, have zeros and an empty digest. Repeated rows count as documents of
     their own. An empty table gives an empty result.
 
-    The tables of counts are sent to the tasks, at most ``lookup_pairs`` pairs
-    at a time; more pairs take more passes over the documents.
+    Texts are read and aligned once; what comes out is kept in the shared
+    checkpoint folder. The tables of counts are sent to the tasks, at most
+    ``lookup_pairs`` pairs at a time; more pairs take more passes over what is
+    kept.
     """
     spark = docs.sparkSession
-    tables = summed_counts(pair_counts(docs, first, second))
+    linked = settled(linked_pairs(docs, first, second))
+    tables = summed_counts(pair_counts(linked))
     size = sentencepiece.SentencePieceProcessor(model_proto=second).get_piece_size()
 
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -459,7 +499,7 @@ def aligned(docs: DataFrame, first: bytes, second: bytes, lookup_pairs: int = LO
     passes = []
     for some in slices:
         rows = tables.where(F.col("bucket").between(some[0], some[-1])).collect() if some else []
-        passes.append(_looked_up(docs, first, second, spark.sparkContext.broadcast(PairTable(rows, best, size))))
+        passes.append(_looked_up(linked, spark.sparkContext.broadcast(PairTable(rows, best, size))))
     if len(passes) == 1:
         return passes[0]
     every = passes[0]

@@ -97,6 +97,22 @@ def test_counts_equal_a_plain_count(spark, monkeypatch, bucket, lookup, summed):
     assert sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("lookup", [1 << 23, 48])
+def test_texts_are_read_and_aligned_once(spark, monkeypatch, lookup):
+    monkeypatch.setattr(alignment, "BUCKET_PAIRS", 16)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = ["the thing and the other thing", "over there, 12 more things", None, "the thing"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = alignment.aligned(docs.mapInArrow(counted, docs.schema), FIRST, SECOND, lookup_pairs=lookup).collect()
+    assert len(found) == read.value == len(texts)
+
+
 def test_pairs_of_other_tables_are_no_hindrance():
     keys = np.array([5, 70, 71])
     row = {"bucket": 0, "pairs": 1, "hash": pickle.dumps(alignment.PerfectHash(keys)), "counts": np.array([2, 2, 2]).tobytes()}
