@@ -239,7 +239,9 @@ def hard_negatives(vectors: DataFrame, anchor_step: int = ANCHOR_STEP, label: Co
     anchors = rows.where(is_anchor).select("vec_id", "label", "vector", "width", dealt(blocks).alias("block"))
 
     def met(anchors: DataFrame, find, schema: str) -> DataFrame:
-        return sharded.cogroup(anchors.select("*", copied(shards).alias("shard")).groupBy(*tile)).applyInArrow(find, schema)
+        # The anchors come from the same rows; without names of their own, Spark drops their columns when results are only counted.
+        own = anchors.select(*(F.col(name).alias(name) for name in anchors.columns), copied(shards).alias("shard"))
+        return sharded.cogroup(own.groupBy(*tile)).applyInArrow(find, schema)
 
     def ranked(found: DataFrame, by: list[str], score: str, other: str, most: int) -> DataFrame:
         order = Window.partitionBy(*by).orderBy(F.desc(score), other)

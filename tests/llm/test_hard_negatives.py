@@ -72,3 +72,9 @@ def test_odd_rows(spark):
     found = mining.hard_negatives(spark.createDataFrame(rows, VECTORS)).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2, 65536, 58880)]
     assert mining.hard_negatives(spark.createDataFrame([], VECTORS)).collect() == []
+
+
+def test_results_can_be_counted_without_reading_them(spark):
+    rows = [(i, i % 2, [1.0, i / 1000]) for i in range(0, 300, 10)]
+    found = mining.hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    assert found.count() == len(found.collect())
